@@ -58,7 +58,7 @@ def group_count_window(df: DataFrame, keys: Sequence[str] = MART_KEYS, name: str
 
 
 def mart_from_latest(latest: DataFrame, as_of=None, keys: Sequence[str] = MART_KEYS,
-                     type_col: str = "client_type") -> DataFrame:
+                     type_col: str = "client_type", keep_type: bool = False) -> DataFrame:
     """Daily billing rows from latest versions.
 
     One row per (date, client, type, insertdate); ``stt_count`` is the size of
@@ -67,6 +67,7 @@ def mart_from_latest(latest: DataFrame, as_of=None, keys: Sequence[str] = MART_K
 
     Plan: one hash aggregation over the latest rows, then a window over the
     aggregated rows (small) to spread the group count over insertdate splits.
+    With ``keep_type`` the hidden type is kept as a column after ``client_code``.
     """
     grouped = latest.groupBy(*keys, "insertdate").agg(
         F.count(F.lit(1)).alias("__n"),
@@ -74,7 +75,7 @@ def mart_from_latest(latest: DataFrame, as_of=None, keys: Sequence[str] = MART_K
     )
     group_total = F.sum("__n").over(Window.partitionBy(*keys))
     return grouped.select(
-        "date", "client_code",
+        "date", "client_code", *([type_col] if keep_type else []),
         group_total.cast("bigint").alias("stt_count"),
         value_when(type_col, DEBIT_TYPE, "__total").cast("bigint").alias("debit"),
         value_when(type_col, CREDIT_TYPE, "__total").cast("bigint").alias("credit"),
