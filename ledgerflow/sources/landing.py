@@ -28,8 +28,10 @@ def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*") -> D
     base = root.rstrip("/")
     raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
            .option("pathGlobFilter", pattern).load(base))
-    prefix = F.regexp_replace(F.col("path"), r"^.*?" + _regex_quote(base.split("://")[-1]) + "/", "")
-    path = F.url_decode(F.regexp_replace(prefix, r"\+", "%2B"))
+    local = base.split("://", 1)[-1]
+    if local.startswith("file:"):
+        local = local[len("file:"):]
+    path = F.regexp_replace(F.col("path"), r"^.*?\Q" + local + r"\E/", "")
     return raw.select(
         path.alias("file_path"),
         F.element_at(F.split(path, "/"), -1).alias("file_name"),
@@ -39,10 +41,6 @@ def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*") -> D
     )
 
 
-def _regex_quote(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\-" else ch for ch in text)
-
-
 def below(folder: str) -> Column:
     """The part of ``file_path`` below ``folder/``, or NULL for files outside it."""
     prefix = folder.rstrip("/") + "/"
