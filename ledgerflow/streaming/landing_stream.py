@@ -10,9 +10,10 @@ Staging query (``start_staging_stream``)
     earlier batch, parses them with the batch parsers into the fixed staging
     schema, and writes three outputs under its batch id: staged rows,
     quarantined rows (incomplete, with their missing columns) and the paths it
-    staged. Earlier paths are looked up by broadcasting the batch's own paths
-    (bounded by the trigger size) against the path log, so file bytes are
-    never shuffled. Outputs are written with dynamic partition overwrite
+    staged. Earlier paths are looked up by joining the batch's own paths
+    against the path log (broadcast when the batch holds at most
+    ``BROADCAST_PATHS`` paths, shuffled otherwise), so file bytes are never
+    shuffled. Outputs are written with dynamic partition overwrite
     keyed by batch id, so a batch replayed after a failure replaces its own
     output and nothing is lost or repeated.
 
@@ -105,18 +106,27 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+# Largest number of distinct paths in one micro-batch that is broadcast for the
+# lookup of already staged paths; larger batches use a shuffled join of paths.
+BROADCAST_PATHS = 200_000
+
+
 def _new_files(batch: DataFrame, layout: StreamLayout, batch_id: int, folder: str) -> DataFrame:
+    """Readable files of the batch whose path no earlier batch staged, each path once."""
     spark = batch.sparkSession
     files = readable(batch, folder)
     paths = files.select("file_path")
-    if paths.groupBy("file_path").count().where(F.col("count") > 1).limit(1).count():
+    stats = paths.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("file_path").alias("d")).first()
+    if stats["n"] > stats["d"]:
         files = files.dropDuplicates(["file_path"])
-    if _exists(spark, layout.staged_paths):
-        earlier = spark.read.parquet(layout.staged_paths).where(F.col("batch_id") < batch_id)
-        batch_paths = F.broadcast(paths.distinct())
-        already = earlier.join(batch_paths, "file_path", "left_semi").select("file_path").distinct()
-        files = files.join(F.broadcast(already), "file_path", "left_anti")
-    return files
+    if not _exists(spark, layout.staged_paths):
+        return files
+    small = stats["d"] <= BROADCAST_PATHS
+    batch_paths = paths.distinct()
+    earlier = spark.read.parquet(layout.staged_paths).where(F.col("batch_id") < batch_id)
+    already = earlier.join(F.broadcast(batch_paths) if small else batch_paths, "file_path", "left_semi") \
+        .select("file_path").distinct()
+    return files.join(F.broadcast(already) if small else already, "file_path", "left_anti")
 
 
 def start_staging_stream(files_stream: DataFrame, layout: StreamLayout, folder: str = "landing",
