@@ -109,19 +109,22 @@ def run_tag_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- inventories ------------------------------------------------------------
 
+def header_text() -> F.Column:
+    """A file's header as its names in file order joined by commas."""
+    return F.concat_ws(",", F.transform("header", lambda h: F.coalesce(h, F.lit(""))))
+
+
 def header_inventory(files: DataFrame, folder: str = LANDING) -> DataFrame:
     """Distinct headers (names in file order, joined by commas) with their files and data rows.
 
-    Rows per file come from a count over parsed records; header-only files
-    join in with zero rows.
+    One parse of the files; a file without data rows contributes a marker row,
+    so it is counted with zero rows. Both aggregations combine map-side.
     """
-    heads = staging.landing_headers(files, folder).select(
-        "file_path", F.concat_ws(",", F.transform("header", lambda h: F.coalesce(h, F.lit("")))).alias("header"))
-    rows = staging.landing_records(files, folder).groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"))
-    per_file = heads.join(rows, "file_path", "left")
+    records = staging.landing_records(files, folder, keep_empty=True)
+    per_file = records.groupBy("file_path", header_text().alias("header")).agg(F.count("row_no").alias("rows"))
     return per_file.groupBy("header").agg(
         F.count(F.lit(1)).alias("files"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("data_rows"))
+        F.sum("rows").cast("bigint").alias("data_rows"))
 
 
 def run_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,18 +133,18 @@ def run_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_per_file(files: DataFrame, folder: str = LANDING) -> DataFrame:
-    """For every file staging reads: data rows, and how many are complete after token nulling."""
-    columns = list(BUSINESS_COLUMNS)
-    text = normalize_missing(staging.scan_landing_text(files, folder, columns), skip=(SOURCE_FILE,))
-    counts = text.groupBy(SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(complete_condition(text, BUSINESS_COLUMNS)).alias("complete"))
-    listed = landing.readable(files.select("file_path", "file_name"), folder).select(
-        F.col("file_name").alias(SOURCE_FILE))
-    return listed.join(counts, SOURCE_FILE, "left").select(
-        SOURCE_FILE,
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("complete", F.lit(0)).cast("bigint").alias("complete"))
+    """For every file staging reads: data rows, and how many are complete after token nulling.
+
+    One parse of the files; a header-only file contributes a marker row and
+    appears with zero rows.
+    """
+    records = staging.landing_records(files, folder, keep_empty=True)
+    text = normalize_missing(staging.bind_columns(records, BUSINESS_COLUMNS, keep=("row_no",)),
+                             skip=(SOURCE_FILE,))
+    is_row = F.col("row_no").isNotNull()
+    return text.groupBy(SOURCE_FILE).agg(
+        F.count("row_no").alias("rows"),
+        F.count_if(is_row & complete_condition(text, BUSINESS_COLUMNS)).alias("complete"))
 
 
 def run_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

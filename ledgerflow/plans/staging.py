@@ -4,13 +4,14 @@ Combine every top-level CSV and Excel file of the landing folder into one
 snapshot that records each row's source file:
 
 1. select the readable files (top level, not hidden, ``.csv`` / ``.xlsx``);
-2. find the distinct headers with a light pass over the first record of
-   each file, and collect only those (a handful of short arrays) to fix the
-   output columns: the union of header names;
-3. parse every file (CSV in Spark SQL, workbooks in ``mapInArrow``), bind each
-   value to its own file's header name, turn missing-value tokens into NULL,
-   and write these text rows once to the shared checkpoint folder;
-4. choose each column's type in one aggregation over the written rows;
+2. parse every file once (CSV in Spark SQL, workbooks in ``mapInArrow``) into
+   records that carry their file's header, and write them to the shared
+   checkpoint folder; the same write gathers the distinct headers (a handful
+   of short arrays) as an observed metric, which fixes the output columns:
+   the union of header names;
+3. bind each value to its own file's header name and turn missing-value
+   tokens into NULL;
+4. choose each column's type in one aggregation over the written records;
 5. cast and write the snapshot beside the old one, then swap it in.
 
 Nothing in these steps groups or sorts: every stage is narrow, so the job
@@ -19,6 +20,7 @@ scales with the number of input partitions and never shuffles file bytes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -50,15 +52,20 @@ def _is_xlsx():
 BOTH = ("csv", "excel")
 
 
-def landing_records(files: DataFrame, folder: str = "landing", formats: Sequence[str] = BOTH) -> DataFrame:
+def landing_records(files: DataFrame, folder: str = "landing", formats: Sequence[str] = BOTH,
+                    keep_empty: bool = False) -> DataFrame:
     """Data records of every readable landing file: file_path, file_name, row_no, header,
-    fields, format ('csv' or 'excel')."""
+    fields, format ('csv' or 'excel').
+
+    With ``keep_empty`` a file without data rows gives one marker row whose
+    row_no and fields are NULL.
+    """
     chosen = readable(files, folder)
     parts = []
     if "csv" in formats:
-        parts.append(csv_records(chosen.where(_is_csv())).withColumn("format", F.lit("csv")))
+        parts.append(csv_records(chosen.where(_is_csv()), keep_empty).withColumn("format", F.lit("csv")))
     if "excel" in formats:
-        parts.append(excel_records(chosen.where(_is_xlsx())).withColumn("format", F.lit("excel")))
+        parts.append(excel_records(chosen.where(_is_xlsx()), keep_empty).withColumn("format", F.lit("excel")))
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
@@ -98,20 +105,21 @@ def discover_columns(files: DataFrame, folder: str = "landing",
     return order_columns(names)
 
 
-def bind_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def bind_columns(records: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Text rows: each value under its own file's header name, NULL where the file
-    lacks the column, plus ``source_file``, the file's base name.
+    lacks the column, plus ``source_file``, the file's base name, and the record
+    columns named in ``keep``.
 
     A CSV record with more fields than its header fails the query.
     """
     lowered = F.transform("header", lambda h: F.lower(h))
-    too_wide = (F.col("format") == "csv") & (F.size("fields") > F.size("header"))
+    too_wide = F.coalesce((F.col("format") == "csv") & (F.size("fields") > F.size("header")), F.lit(False))
     fields = F.when(~too_wide, F.col("fields")).otherwise(F.raise_error(F.concat(
         F.lit("more fields than header names in "), F.col("file_name"),
         F.lit(" data row "), F.col("row_no").cast("string"))))
     values = [F.get(fields, F.array_position(lowered, F.lit(c.lower())).cast("int") - 1).alias(c)
               for c in columns]
-    return records.select(*values, F.col("file_name").alias(SOURCE_FILE))
+    return records.select(*values, F.col("file_name").alias(SOURCE_FILE), *keep)
 
 
 def scan_landing_text(files: DataFrame, folder: str = "landing",
@@ -125,9 +133,9 @@ def scan_landing_text(files: DataFrame, folder: str = "landing",
 def _persist(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
-    This cuts the lineage to the file bytes: later passes read compact text
-    rows instead of decoding files again, and a lost executor costs a re-read
-    of written rows, not a re-parse.
+    This cuts the lineage to the file bytes: later passes read compact parsed
+    records instead of decoding files again, and a lost executor costs a
+    re-read of written rows, not a re-parse.
     """
     path = f"{run_folder(df.sparkSession, label)}"
     df.write.mode("errorifexists").parquet(path)
@@ -140,6 +148,44 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+@dataclass
+class ParsedLanding:
+    """Parsed records of the readable landing files, written once to the checkpoint folder."""
+    records: DataFrame
+    path: str
+    columns: list[str]
+
+    def data(self) -> DataFrame:
+        """The data records (marker rows of files without data are left out)."""
+        return self.records.where(F.col("row_no").isNotNull())
+
+
+def parse_landing(files: DataFrame, folder: str = "landing", formats: Sequence[str] = BOTH) -> ParsedLanding | None:
+    """Parse every readable landing file once, or return None when there is none.
+
+    The records (one marker row for a file without data) are written to the
+    checkpoint folder; the distinct headers are gathered by an observed
+    ``collect_set`` during that same write, so the file bytes are read by one
+    job only and just the distinct headers reach the driver.
+    """
+    from pyspark.sql import Observation
+    names = readable(files.select("file_path", "file_name"), folder)
+    wanted = F.lit(False)
+    if "csv" in formats:
+        wanted = wanted | _is_csv()
+    if "excel" in formats:
+        wanted = wanted | _is_xlsx()
+    if not names.where(wanted).limit(1).count():
+        return None
+    seen = Observation(f"landing_headers_{uuid.uuid4().hex[:8]}")
+    records = landing_records(files, folder, formats, keep_empty=True)
+    observed = records.observe(seen, F.collect_set("header").alias("headers"))
+    written, path = _persist(observed, "staging-records")
+    headers = seen.get["headers"] or []
+    columns = order_columns([n for h in headers for n in (h or [])])
+    return ParsedLanding(written, path, columns)
+
+
 @dataclass
 class StageReport:
     """What a staging run did."""
@@ -154,17 +200,15 @@ class StageReport:
 def stage_rows(files: DataFrame, folder: str = "landing", keep_text: Sequence[str] = DEFAULT_KEEP_TEXT,
                columns: Sequence[str] | None = None,
                formats: Sequence[str] = BOTH) -> tuple[DataFrame, str] | None:
-    """Typed staging rows of the landing files and the transient folder holding their text.
+    """Typed staging rows of the landing files and the transient folder holding their records.
 
     Returns None when no file is readable. The caller removes the folder when done.
     """
-    if columns is None:
-        columns = discover_columns(files, folder, formats)
-        if columns is None:
-            return None
-    text = normalize_missing(scan_landing_text(files, folder, columns, formats), skip=(SOURCE_FILE,))
-    written, path = _persist(text, "staging-text")
-    return infer_column_types(written, keep_text=tuple(keep_text) + (SOURCE_FILE,)), path
+    parsed = parse_landing(files, folder, formats)
+    if parsed is None:
+        return None
+    text = normalize_missing(bind_columns(parsed.data(), columns or parsed.columns), skip=(SOURCE_FILE,))
+    return infer_column_types(text, keep_text=tuple(keep_text) + (SOURCE_FILE,)), parsed.path
 
 
 def stage_folder(files: DataFrame, snapshot_path: str, folder: str = "landing",

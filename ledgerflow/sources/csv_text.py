@@ -43,12 +43,13 @@ def record_fields(record: Column) -> Column:
     return F.transform(raw, _unquote)
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Data records of CSV files with their file's header.
 
     Output: file_path, file_name, row_no (1 for the first data record), header
-    (array of names), fields (array of texts). A header-only file gives no rows.
-    Files whose quotes do not pair up fail the query.
+    (array of names), fields (array of texts). A header-only file gives no rows,
+    or with ``keep_empty`` one marker row whose row_no and fields are NULL, so
+    that its header still counts. Files whose quotes do not pair up fail the query.
     """
     text = file_text(F.col("content"))
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
@@ -60,12 +61,13 @@ def csv_records(files: DataFrame) -> DataFrame:
         records.alias("__records"),
     ).select(
         "file_path", "file_name",
-        record_fields(F.col("__records")[0]).alias("header"),
+        record_fields(F.get("__records", 0)).alias("header"),
         F.slice("__records", 2, F.greatest(F.size("__records") - 1, F.lit(0))).alias("__data"),
     )
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     exploded = with_records.select(
         "file_path", "file_name", "header",
-        F.posexplode("__data").alias("__pos", "__record"))
+        explode("__data").alias("__pos", "__record"))
     return exploded.select(
         "file_path", "file_name",
         (F.col("__pos") + 1).cast("bigint").alias("row_no"),

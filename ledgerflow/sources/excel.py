@@ -131,10 +131,12 @@ def _cell_text(cell, shared: list[str]) -> str | None:
     return format_number(value)
 
 
-def workbook_rows(content: bytes, header_only: bool = False) -> Iterator[tuple[int, list, list]]:
+def workbook_rows(content: bytes, header_only: bool = False,
+                  keep_empty: bool = False) -> Iterator[tuple[int | None, list, list | None]]:
     """(row_no, header, fields) for each data row of the first sheet of one workbook.
 
     With ``header_only`` a single (0, header, []) is produced after the first row.
+    With ``keep_empty`` a workbook without data rows gives one (None, header, None).
     """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         sheet = _first_sheet(zf)
@@ -163,9 +165,11 @@ def workbook_rows(content: bytes, header_only: bool = False) -> Iterator[tuple[i
                 yield row_no, header, values
         if header is None and header_only:
             yield 0, [], []
+        elif keep_empty and row_no == 0:
+            yield None, header or [], None
 
 
-def _decode_batches(batches, header_only: bool):
+def _decode_batches(batches, header_only: bool, keep_empty: bool = False):
     import pyarrow as pa
     schema = pa.schema([("file_path", pa.string()), ("file_name", pa.string()), ("row_no", pa.int64()),
                         ("header", pa.list_(pa.string())), ("fields", pa.list_(pa.string()))])
@@ -180,7 +184,7 @@ def _decode_batches(batches, header_only: bool):
     for batch in batches:
         cols = batch.to_pydict()
         for path, name, content in zip(cols["file_path"], cols["file_name"], cols["content"]):
-            for row_no, header, fields in workbook_rows(content, header_only):
+            for row_no, header, fields in workbook_rows(content, header_only, keep_empty):
                 buf["file_path"].append(path)
                 buf["file_name"].append(name)
                 buf["row_no"].append(row_no)
@@ -196,13 +200,22 @@ def _rows(batches):
     return _decode_batches(batches, header_only=False)
 
 
+def _rows_and_empty(batches):
+    return _decode_batches(batches, header_only=False, keep_empty=True)
+
+
 def _headers(batches):
     return _decode_batches(batches, header_only=True)
 
 
-def excel_records(files: DataFrame) -> DataFrame:
-    """Data rows of .xlsx files: file_path, file_name, row_no, header, fields."""
-    return files.select("file_path", "file_name", "content").mapInArrow(_rows, ROWS_SCHEMA)
+def excel_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Data rows of .xlsx files: file_path, file_name, row_no, header, fields.
+
+    With ``keep_empty`` a workbook without data rows gives one marker row whose
+    row_no and fields are NULL.
+    """
+    return files.select("file_path", "file_name", "content").mapInArrow(
+        _rows_and_empty if keep_empty else _rows, ROWS_SCHEMA)
 
 
 def excel_headers(files: DataFrame) -> DataFrame:
