@@ -90,8 +90,11 @@ def cast_whole_amount(c, data_type: T.DataType | None = None) -> Column:
         return col.cast("int")
     if isinstance(data_type, T.StringType):
         # Text must already be a whole number: '12.5' fails, as ANSI casting does.
-        return F.when(col.isNull() | col.rlike(r"^\s*[+-]?\d+\s*$"), col.cast("long").cast("int")
-                      ).otherwise(F.raise_error(F.concat(F.lit("not a whole amount: "), col)))
+        whole = F.when(col.isNull() | col.rlike(r"^\s*[+-]?\d+\s*$"), col.try_cast("decimal(38,0)")
+                       ).otherwise(F.raise_error(F.concat(F.lit("not a whole amount: "), col)))
+        return (F.when(whole.isNull(), F.lit(None).cast("int"))
+                .when(whole.between(F.lit(INT_MIN), F.lit(INT_MAX)), whole.cast("int"))
+                .otherwise(F.raise_error(F.concat(F.lit("amount out of 32-bit range: "), col))).cast("int"))
     rounded = whole_amount(col, data_type)
     in_range = rounded.between(F.lit(INT_MIN), F.lit(INT_MAX))
     return (F.when(rounded.isNull(), F.lit(None).cast("int"))

@@ -250,3 +250,28 @@ def run_arrival_order_conflicts(spark: SparkSession, data_dir: str, as_of=REPORT
         raise RuntimeError("no usable landing file")
     rows, _ = staged_rows
     return arrival_order_conflicts(refine_transactions(rows, as_of), files)
+
+
+def late_landing_files(files: DataFrame, max_days: int = 7, folder: str = LANDING) -> DataFrame:
+    """Readable files that arrived more than ``max_days`` days after the latest
+    transaction date among their rows, with that date and the delay.
+
+    Such files rewrite billing days that may already be published. Dates are
+    read as refinement reads them; unreadable or missing dates are ignored.
+    One parse of the files, one aggregation per file.
+    """
+    from ledgerflow.functions.casts import parse_date
+    text = normalize_missing(staging.scan_landing_text(files, folder, ["date"]), skip=(SOURCE_FILE,))
+    latest = text.groupBy(SOURCE_FILE).agg(
+        F.max(parse_date("date")).alias("latest_date"), F.count(F.lit(1)).alias("rows"))
+    arrivals = landing.readable(files.select("file_path", "file_name", "modified_at"), folder).select(
+        F.col("file_name").alias(SOURCE_FILE), F.col("modified_at").alias("arrived_at"))
+    joined = latest.join(arrivals, SOURCE_FILE)
+    delay = F.datediff(F.to_date("arrived_at"), F.col("latest_date"))
+    return joined.select(SOURCE_FILE, "arrived_at", "latest_date", delay.alias("days_late"), "rows").where(
+        F.col("days_late") > max_days)
+
+
+def run_late_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files that arrived more than a week after the latest date they carry."""
+    return late_landing_files(landing_store(spark, data_dir))

@@ -204,3 +204,15 @@ def test_read_landing_folder(spark, scratch):
     assert sorted(r.file_path for r in files.collect()) == ["landing/a b+c%.csv", "landing/old/z.csv"]
     rows = staging.scan_landing_text(files).collect()
     assert [(r.number, r.source_file) for r in rows] == [("A1", "a b+c%.csv")]
+
+
+def test_late_landing_files(spark):
+    rows = [
+        ("landing/on_time.csv", "number,date\nA1,2025-12-01\nA2,12/3/2025\n", dt.datetime(2025, 12, 5, 9, 0)),
+        ("landing/late.csv", "number,date\nB1,2025-11-20\nB2,bad\nB3,NA\n", dt.datetime(2025, 12, 5, 9, 0)),
+        ("landing/old/late.csv", "number,date\nC1,2025-01-01\n", dt.datetime(2025, 12, 5, 9, 0)),
+    ]
+    files = spark.createDataFrame(
+        [(p, p.rsplit("/", 1)[-1], len(c), m, bytearray(c.encode())) for p, c, m in rows], LANDING_FILE_SCHEMA)
+    got = [(r.source_file, r.latest_date, r.days_late, r.rows) for r in landing_jobs.late_landing_files(files).collect()]
+    assert got == [("late.csv", dt.date(2025, 11, 20), 15, 3)]

@@ -64,6 +64,7 @@ CASES = {
     "top_clients_by_debit": (reports.run_top_clients_by_debit, reports.TOP_CLIENTS_BY_DEBIT_SQL),
     "unbilled_type_rows": (reports.run_unbilled_type_rows, reports.UNBILLED_TYPE_ROWS_SQL),
     "approx_client_heavy_hitters": (reports.run_approx_client_heavy_hitters, reports.APPROX_CLIENT_HEAVY_HITTERS_SQL),
+    "near_miss_client_types": (reports.run_near_miss_client_types, reports.NEAR_MISS_CLIENT_TYPES_SQL),
 }
 
 
