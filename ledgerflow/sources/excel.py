@@ -9,7 +9,10 @@ so a skipped cell is NULL. Rows with no value at all are skipped.
 
 Cells are returned as text: string cells (inline or shared) give their text,
 numeric cells the shortest decimal text of their value without a trailing
-``.0`` (12500, 2.5, -3.25), booleans ``True``/``False``.
+``.0`` (12500, 2.5, -3.25), booleans ``True``/``False``. Numeric cells whose
+style has a date format are day serials and give ISO text
+(``2025-12-01``, or ``2025-12-01 08:30:00`` with a time of day), counted from
+the workbook's epoch (1900 or 1904).
 
 The decoding runs inside ``mapInArrow``: Spark hands each task Arrow batches
 of files and gets Arrow batches of rows back, so workbooks are decoded in
@@ -24,6 +27,7 @@ import re
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -77,6 +81,50 @@ def _text_of(elem) -> str:
     return "".join(parts)
 
 
+# Built-in number formats that show a date or time (ECMA-376 part 1, 18.8.30).
+BUILTIN_DATE_FORMATS = frozenset({14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47})
+_QUOTED_OR_BRACKETED = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
+_EPOCH_1900 = datetime(1899, 12, 30)
+_EPOCH_1904 = datetime(1904, 1, 1)
+
+
+def _is_date_format(code: str) -> bool:
+    return bool(re.search(r"[dmyhs]", _QUOTED_OR_BRACKETED.sub("", code.lower())))
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Indexes of the cell styles whose number format shows a date or time."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    root = ET.fromstring(zf.read("xl/styles.xml"))
+    custom = {int(e.get("numFmtId")): e.get("formatCode", "")
+              for e in root.iter() if _local(e.tag) == "numFmt" and e.get("numFmtId") is not None}
+    xfs = next((e for e in root.iter() if _local(e.tag) == "cellXfs"), None)
+    dated = set()
+    for index, xf in enumerate([] if xfs is None else [x for x in xfs if _local(x.tag) == "xf"]):
+        fmt = int(xf.get("numFmtId", "0"))
+        if fmt in BUILTIN_DATE_FORMATS or (fmt in custom and _is_date_format(custom[fmt])):
+            dated.add(index)
+    return dated
+
+
+def serial_to_text(value: str, epoch: datetime) -> str:
+    """ISO text of a day serial: the date, plus the time of day when it is not midnight."""
+    moment = epoch + timedelta(days=float(value))
+    moment = moment.replace(microsecond=0) + timedelta(seconds=round(moment.microsecond / 1e6))
+    if moment.hour == moment.minute == moment.second == 0:
+        return moment.strftime("%Y-%m-%d")
+    return moment.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _epoch(zf: zipfile.ZipFile) -> datetime:
+    workbook = ET.fromstring(zf.read("xl/workbook.xml"))
+    for e in workbook.iter():
+        if _local(e.tag) == "workbookPr" and e.get("date1904", "0").lower() in ("1", "true"):
+            return _EPOCH_1904
+    return _EPOCH_1900
+
+
 def _first_sheet(zf: zipfile.ZipFile) -> str:
     workbook = ET.fromstring(zf.read("xl/workbook.xml"))
     sheets = [e for e in workbook.iter() if _local(e.tag) == "sheet"]
@@ -114,7 +162,8 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _cell_text(cell, shared: list[str]) -> str | None:
+def _cell_text(cell, shared: list[str], dated: set[int] = frozenset(),
+               epoch: datetime = _EPOCH_1900) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         holder = next((c for c in cell if _local(c.tag) == "is"), None)
@@ -128,6 +177,8 @@ def _cell_text(cell, shared: list[str]) -> str | None:
         return "True" if value.strip() == "1" else "False"
     if kind in ("str", "e", "d"):
         return value
+    if dated and int(cell.get("s", "0")) in dated:
+        return serial_to_text(value, epoch)
     return format_number(value)
 
 
@@ -141,6 +192,8 @@ def workbook_rows(content: bytes, header_only: bool = False,
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         sheet = _first_sheet(zf)
         shared = _shared_strings(zf)
+        dated = _date_styles(zf)
+        epoch = _epoch(zf)
         header: list | None = None
         row_no = 0
         with zf.open(sheet) as fh:
@@ -149,7 +202,7 @@ def workbook_rows(content: bytes, header_only: bool = False,
                     continue
                 cells: dict[int, str | None] = {}
                 for pos, cell in enumerate(c for c in elem if _local(c.tag) == "c"):
-                    cells[_column_index(cell.get("r"), pos)] = _cell_text(cell, shared)
+                    cells[_column_index(cell.get("r"), pos)] = _cell_text(cell, shared, dated, epoch)
                 elem.clear()
                 width = max(cells) + 1 if cells else 0
                 values = [cells.get(i) for i in range(width)]

@@ -18,14 +18,19 @@ EXCEL = "excel"
 UNSUPPORTED = "unsupported"
 
 
-def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*", folder: str = "landing") -> DataFrame:
     """Every file under ``root`` as a landing-store table (paths relative to ``root``).
 
     ``binaryFile`` lists files in parallel and reads each file's bytes on an
-    executor. Spark's file listing skips names starting with ``_`` or ``.``;
-    the latter are hidden files anyway.
+    executor. Spark's file listing skips names starting with ``_`` or ``.``.
+    Dot files are hidden and never staged, but a data file named ``_*.csv`` or
+    ``_*.xlsx`` directly in ``folder`` would silently lose billing rows, so
+    such names fail the call instead.
     """
     base = root.rstrip("/")
+    blocked = underscore_data_files(spark, f"{base}/{folder}")
+    if blocked:
+        raise ValueError(f"data files whose names start with '_' cannot be read: {', '.join(blocked[:10])}")
     raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
            .option("pathGlobFilter", pattern).load(base))
     local = base.split("://", 1)[-1]
@@ -41,6 +46,16 @@ def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*") -> D
     )
 
 
+def underscore_data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of .csv / .xlsx files directly in ``folder`` that start with '_' (a filesystem glob)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/_*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    names = [st.getPath().getName() for st in found if st.isFile()]
+    return sorted(n for n in names if n.lower().endswith((".csv", ".xlsx")))
+
+
 def below(folder: str) -> Column:
     """The part of ``file_path`` below ``folder/``, or NULL for files outside it."""
     prefix = folder.rstrip("/") + "/"

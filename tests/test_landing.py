@@ -19,7 +19,7 @@ from ledgerflow.sources import landing
 from ledgerflow.sources.csv_text import csv_records
 from ledgerflow.sources.excel import excel_records
 
-from tests.xlsx_writer import build_workbook
+from tests.xlsx_writer import DateCell, build_workbook
 
 ARRIVED = dt.datetime(2025, 12, 1, 8, 0)
 
@@ -216,3 +216,22 @@ def test_late_landing_files(spark):
         [(p, p.rsplit("/", 1)[-1], len(c), m, bytearray(c.encode())) for p, c, m in rows], LANDING_FILE_SCHEMA)
     got = [(r.source_file, r.latest_date, r.days_late, r.rows) for r in landing_jobs.late_landing_files(files).collect()]
     assert got == [("late.csv", dt.date(2025, 11, 20), 15, 3)]
+
+
+def test_workbook_date_styled_cells(spark):
+    # 45992 is 2025-12-01 in the 1900 date system; .25 adds six hours.
+    sheet = [["number", "date"], ["A1", DateCell(45992)], ["A2", DateCell(45992.25)], ["A3", 45992]]
+    files = file_table(spark, {"landing/d.xlsx": build_workbook([sheet])})
+    got = sorted((r.row_no, list(r.fields)) for r in excel_records(files).collect())
+    assert got == [(1, ["A1", "2025-12-01"]), (2, ["A2", "2025-12-01 06:00:00"]), (3, ["A3", "45992"])]
+    files = file_table(spark, {"landing/e.xlsx": build_workbook([sheet[:2]], date1904=True)})
+    assert [list(r.fields) for r in excel_records(files).collect()] == [["A1", "2029-12-02"]]
+
+
+def test_read_landing_folder_refuses_underscore_data_files(spark, scratch):
+    root = os.path.join(scratch, "underscore")
+    os.makedirs(os.path.join(root, "landing"))
+    with open(os.path.join(root, "landing", "_x.csv"), "w") as fh:
+        fh.write("number\nA1\n")
+    with pytest.raises(ValueError, match="_x.csv"):
+        landing.read_landing_folder(spark, root)

@@ -129,3 +129,18 @@ def test_group_operators(spark):
 def test_nan_is_not_a_value(spark):
     df = spark.createDataFrame([("A", "d", "c", math.nan, "C", "f")], STAGED)
     assert filter_required(df).count() == 0
+
+
+def test_attach_group_count_keeps_unmatched_and_null_keys(spark):
+    left = spark.createDataFrame([("A1", "K1"), ("A2", "K9"), ("A3", None)], "number string, client_code string")
+    counts = spark.createDataFrame([("K1", 4), (None, 7)], "client_code string, n long")
+    got = {r.number: r.n for r in attach_group_count(left, counts, keys=("client_code",), name="n").collect()}
+    assert got == {"A1": 4, "A2": None, "A3": None}
+
+
+def test_refine_drops_bad_dates_in_incomplete_rows(spark):
+    from ledgerflow.plans.refine import refine_transactions
+    df = spark.createDataFrame([("A1", "2025-02-30", "K1", None, "C", "f.csv"),
+                                ("A2", "2025-12-01", "K1", 2.5, "C", "f.csv")], STAGED)
+    got = [(r.number, r.amount) for r in refine_transactions(df, "2025-12-01T18:00:00Z").collect()]
+    assert got == [("A2", 2)]

@@ -19,10 +19,14 @@ def _col(i: int) -> str:
     return out
 
 
-def build_workbook(sheets: list[list[list]], shared: bool = True) -> bytes:
+class DateCell(float):
+    """A day serial stored with a date style (style 1: built-in format 14)."""
+
+
+def build_workbook(sheets: list[list[list]], shared: bool = True, date1904: bool = False) -> bytes:
     """Workbook bytes. Each sheet is a list of rows; a row is a list of cell values
-    (str, int, float or None for a skipped cell). Strings alternate between shared
-    and inline storage when ``shared`` is true."""
+    (str, int, float, DateCell or None for a skipped cell). Strings alternate
+    between shared and inline storage when ``shared`` is true."""
     strings: list[str] = []
     sheet_xml = []
     for rows in sheets:
@@ -39,6 +43,8 @@ def build_workbook(sheets: list[list[list]], shared: bool = True) -> bytes:
                         parts.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
                     else:
                         parts.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>')
+                elif isinstance(value, DateCell):
+                    parts.append(f'<c r="{ref}" s="1"><v>{float(value)!r}</v></c>')
                 else:
                     parts.append(f'<c r="{ref}"><v>{value!r}</v></c>')
             parts.append("</row>")
@@ -48,7 +54,11 @@ def build_workbook(sheets: list[list[list]], shared: bool = True) -> bytes:
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         zf.writestr("[Content_Types].xml", '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>')
         sheets_decl = "".join(f'<sheet name="S{i + 1}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i in range(len(sheets)))
-        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{_NS}" xmlns:r="{_R}"><sheets>{sheets_decl}</sheets></workbook>')
+        pr = '<workbookPr date1904="1"/>' if date1904 else ""
+        zf.writestr("xl/workbook.xml",
+                    f'<workbook xmlns="{_NS}" xmlns:r="{_R}">{pr}<sheets>{sheets_decl}</sheets></workbook>')
+        zf.writestr("xl/styles.xml", f'<styleSheet xmlns="{_NS}"><cellXfs count="2"><xf numFmtId="0"/>'
+                                     f'<xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>')
         rels = "".join(
             f'<Relationship Id="rId{i + 1}" Type="{_R}/worksheet" Target="worksheets/sheet{i + 1}.xml"/>'
             for i in range(len(sheets)))
