@@ -160,15 +160,25 @@ class ParsedLanding:
         return self.records.where(F.col("row_no").isNotNull())
 
 
+def parse_records(records: DataFrame) -> ParsedLanding:
+    """Write parsed records once to the checkpoint folder, gathering the distinct
+    headers by an observed ``collect_set`` during that same write, so the file
+    bytes are read by one job only and just the distinct headers reach the driver."""
+    from pyspark.sql import Observation
+    seen = Observation(f"landing_headers_{uuid.uuid4().hex[:8]}")
+    observed = records.observe(seen, F.collect_set("header").alias("headers"))
+    written, path = _persist(observed, "staging-records")
+    headers = seen.get["headers"] or []
+    columns = order_columns([n for h in headers for n in (h or [])])
+    return ParsedLanding(written, path, columns)
+
+
 def parse_landing(files: DataFrame, folder: str = "landing", formats: Sequence[str] = BOTH) -> ParsedLanding | None:
     """Parse every readable landing file once, or return None when there is none.
 
-    The records (one marker row for a file without data) are written to the
-    checkpoint folder; the distinct headers are gathered by an observed
-    ``collect_set`` during that same write, so the file bytes are read by one
-    job only and just the distinct headers reach the driver.
+    The records (one marker row for a file without data) go to the checkpoint
+    folder through ``parse_records``.
     """
-    from pyspark.sql import Observation
     names = readable(files.select("file_path", "file_name"), folder)
     wanted = F.lit(False)
     if "csv" in formats:
@@ -177,13 +187,38 @@ def parse_landing(files: DataFrame, folder: str = "landing", formats: Sequence[s
         wanted = wanted | _is_xlsx()
     if not names.where(wanted).limit(1).count():
         return None
-    seen = Observation(f"landing_headers_{uuid.uuid4().hex[:8]}")
-    records = landing_records(files, folder, formats, keep_empty=True)
-    observed = records.observe(seen, F.collect_set("header").alias("headers"))
-    written, path = _persist(observed, "staging-records")
-    headers = seen.get["headers"] or []
-    columns = order_columns([n for h in headers for n in (h or [])])
-    return ParsedLanding(written, path, columns)
+    return parse_records(landing_records(files, folder, formats, keep_empty=True))
+
+
+# CSV files larger than this are read in parallel blocks rather than as one value.
+DEFAULT_SPLIT_BYTES = 256 * 1024 * 1024
+
+
+def parse_landing_folder(spark: SparkSession, root: str, folder: str = "landing",
+                         split_bytes: int = DEFAULT_SPLIT_BYTES) -> ParsedLanding | None:
+    """Parse the readable files of a landing folder on any filesystem Spark reads.
+
+    Workbooks and CSV files up to ``split_bytes`` are parsed whole from their
+    bytes; larger CSV files are split into blocks by Spark's line reader
+    (``split_csv_records``), so one very large file is spread over many tasks.
+    Only the names of the large files reach the driver; there are at most
+    total size / ``split_bytes`` of them.
+    """
+    from ledgerflow.sources.csv_split import split_csv_records
+    from ledgerflow.sources.landing import read_landing_folder, relative_path
+    files = read_landing_folder(spark, root, folder=folder)
+    names = readable(files.select("file_path", "file_name", "size_bytes"), folder)
+    if not names.limit(1).count():
+        return None
+    large = names.where(_is_csv() & (F.col("size_bytes") > F.lit(split_bytes)))
+    large_paths = [r["file_path"] for r in large.select("file_path").collect()]
+    whole = files.where(~(_is_csv() & (F.col("size_bytes") > F.lit(split_bytes))))
+    records = landing_records(whole, folder, keep_empty=True)
+    if large_paths:
+        base = root.rstrip("/")
+        split = split_csv_records(spark, [f"{base}/{p}" for p in large_paths], relative_path(F.col("path"), base))
+        records = records.unionByName(split.withColumn("format", F.lit("csv")))
+    return parse_records(records)
 
 
 @dataclass
@@ -197,6 +232,13 @@ class StageReport:
     replaced: str | None = None
 
 
+def typed_rows(parsed: ParsedLanding, keep_text: Sequence[str] = DEFAULT_KEEP_TEXT,
+               columns: Sequence[str] | None = None) -> DataFrame:
+    """Staging rows of parsed records: bound by header name, tokens nulled, types inferred."""
+    text = normalize_missing(bind_columns(parsed.data(), columns or parsed.columns), skip=(SOURCE_FILE,))
+    return infer_column_types(text, keep_text=tuple(keep_text) + (SOURCE_FILE,))
+
+
 def stage_rows(files: DataFrame, folder: str = "landing", keep_text: Sequence[str] = DEFAULT_KEEP_TEXT,
                columns: Sequence[str] | None = None,
                formats: Sequence[str] = BOTH) -> tuple[DataFrame, str] | None:
@@ -207,8 +249,17 @@ def stage_rows(files: DataFrame, folder: str = "landing", keep_text: Sequence[st
     parsed = parse_landing(files, folder, formats)
     if parsed is None:
         return None
-    text = normalize_missing(bind_columns(parsed.data(), columns or parsed.columns), skip=(SOURCE_FILE,))
-    return infer_column_types(text, keep_text=tuple(keep_text) + (SOURCE_FILE,)), parsed.path
+    return typed_rows(parsed, keep_text, columns), parsed.path
+
+
+def _replace_snapshot(rows: DataFrame, transient: str, snapshot_path: str, listing: DataFrame,
+                      folder: str) -> StageReport:
+    report = sinks.write_parquet_snapshot(rows, snapshot_path)
+    files_read = readable(listing, folder).count()
+    files_skipped = skipped_files(listing, folder).count()
+    remove_own_folder(rows.sparkSession, transient)
+    return StageReport(snapshot_path, report.rows_written, rows.columns, files_read, files_skipped,
+                       report.replaced)
 
 
 def stage_folder(files: DataFrame, snapshot_path: str, folder: str = "landing",
@@ -216,20 +267,26 @@ def stage_folder(files: DataFrame, snapshot_path: str, folder: str = "landing",
     """Replace the staging snapshot at ``snapshot_path`` with the rows of the landing files.
 
     Returns None, leaving the old snapshot in place, when no file is usable.
-    Unsupported, hidden and subfolder files are skipped and listed in the report.
+    Unsupported, hidden and subfolder files are skipped and counted in the report.
     """
-    spark = files.sparkSession
     staged = stage_rows(files, folder, keep_text)
     if staged is None:
         return None
     rows, transient = staged
-    report = sinks.write_parquet_snapshot(rows, snapshot_path)
-    listing = files.select("file_path", "file_name", "size_bytes")
-    files_read = readable(listing, folder).count()
-    files_skipped = skipped_files(listing, folder).count()
-    remove_own_folder(spark, transient)
-    return StageReport(snapshot_path, report.rows_written, rows.columns, files_read, files_skipped,
-                       report.replaced)
+    return _replace_snapshot(rows, transient, snapshot_path,
+                             files.select("file_path", "file_name", "size_bytes"), folder)
+
+
+def stage_landing_folder(spark: SparkSession, root: str, snapshot_path: str, folder: str = "landing",
+                         keep_text: Sequence[str] = DEFAULT_KEEP_TEXT,
+                         split_bytes: int = DEFAULT_SPLIT_BYTES) -> StageReport | None:
+    """``stage_folder`` for a landing folder on a filesystem, splitting large CSV files."""
+    from ledgerflow.sources.landing import read_landing_folder
+    parsed = parse_landing_folder(spark, root, folder, split_bytes)
+    if parsed is None:
+        return None
+    listing = read_landing_folder(spark, root, folder=folder).select("file_path", "file_name", "size_bytes")
+    return _replace_snapshot(typed_rows(parsed, keep_text), parsed.path, snapshot_path, listing, folder)
 
 
 def new_snapshot_path(spark: SparkSession) -> str:

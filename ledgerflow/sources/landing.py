@@ -33,10 +33,7 @@ def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*", fold
         raise ValueError(f"data files whose names start with '_' cannot be read: {', '.join(blocked[:10])}")
     raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
            .option("pathGlobFilter", pattern).load(base))
-    local = base.split("://", 1)[-1]
-    if local.startswith("file:"):
-        local = local[len("file:"):]
-    path = F.regexp_replace(F.col("path"), r"^.*?\Q" + local + r"\E/", "")
+    path = relative_path(F.col("path"), base)
     return raw.select(
         path.alias("file_path"),
         F.element_at(F.split(path, "/"), -1).alias("file_name"),
@@ -46,6 +43,14 @@ def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*", fold
     )
 
 
+def relative_path(path: Column, root: str) -> Column:
+    """The part of an absolute file path after ``root/`` (any scheme prefix ignored)."""
+    local = root.rstrip("/").split("://", 1)[-1]
+    if local.startswith("file:"):
+        local = local[len("file:"):]
+    return F.regexp_replace(path, r"^.*?\Q" + local + r"\E/", "")
+
+
 def underscore_data_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of .csv / .xlsx files directly in ``folder`` that start with '_' (a filesystem glob)."""
     jvm = spark.sparkContext._jvm

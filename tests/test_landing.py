@@ -235,3 +235,41 @@ def test_read_landing_folder_refuses_underscore_data_files(spark, scratch):
         fh.write("number\nA1\n")
     with pytest.raises(ValueError, match="_x.csv"):
         landing.read_landing_folder(spark, root)
+
+
+def test_large_csv_files_are_split_into_blocks(spark, scratch):
+    from ledgerflow.sources.csv_split import split_csv_records
+    root = os.path.join(scratch, "split_folder")
+    os.makedirs(os.path.join(root, "landing"))
+    # Made-up rows: quoted commas, doubled quotes, line breaks and blank lines inside quotes.
+    text = "﻿number,note,amount\n"
+    for i in range(400):
+        if i % 7 == 0:
+            text += f'A{i},"multi\nline ""{i}""\n\nend",{i}\n'
+        elif i % 11 == 0:
+            text += f'A{i},"a,b",{i}\n\n'
+        else:
+            text += f"A{i},plain {i},{i}\n"
+    with open(os.path.join(root, "landing", "big.csv"), "w", newline="") as fh:
+        fh.write(text)
+    with open(os.path.join(root, "landing", "small.csv"), "w", newline="") as fh:
+        fh.write("number,amount\nS1,1\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        parsed = staging.parse_landing_folder(spark, root, split_bytes=1024)
+        got = sorted((r.file_path, r.row_no, tuple(r.fields)) for r in parsed.data().collect())
+        lines = spark.read.text(os.path.join(root, "landing", "big.csv")).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert lines > 10
+    records = [r for r in csv.reader(io.StringIO(text[1:], newline="")) if r]
+    want = sorted([("landing/big.csv", i + 1, tuple(r)) for i, r in enumerate(records[1:])]
+                  + [("landing/small.csv", 1, ("S1", "1"))])
+    assert got == want
+    assert set(parsed.columns) == {"number", "note", "amount"}
+    bad = os.path.join(root, "bad.csv")
+    with open(bad, "w") as fh:
+        fh.write('number,note\nA1,"open\nA2,x\n')
+    with pytest.raises(ValueError, match="unbalanced quotes"):
+        split_csv_records(spark, [bad])
