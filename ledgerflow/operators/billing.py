@@ -52,11 +52,6 @@ def attach_group_count(df: DataFrame, counts: DataFrame, keys: Sequence[str] = M
     return df.join(counts.select(*keys, name), list(keys), "left")
 
 
-def group_count_window(df: DataFrame, keys: Sequence[str] = MART_KEYS, name: str = "group_count") -> DataFrame:
-    """Each row with the number of rows sharing its group, via a window instead of a join."""
-    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-
-
 def mart_from_latest(latest: DataFrame, as_of=None, keys: Sequence[str] = MART_KEYS,
                      type_col: str = "client_type", keep_type: bool = False) -> DataFrame:
     """Daily billing rows from latest versions.

@@ -4,6 +4,14 @@ Versions are ordered per key by the version column descending, then by the
 tie-break columns descending, in byte order for text (Spark's default binary
 collation). The order is total over distinct rows, so the result does not
 depend on row order or partitioning.
+
+Ranking every version needs all versions of a key in order. A key with more
+than ``HOT_KEY_ROWS`` rows is not ranked in one window task: its rows are
+range-partitioned by (key, version order, random salt), so the key spreads
+over many sorted partitions, and each row's rank is its position in its
+partition plus the rows of the same key in earlier partitions. The salt only
+orders rows that are identical in every ranked column, which are
+interchangeable.
 """
 
 from __future__ import annotations
@@ -15,6 +23,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.schema import SOURCE_FILE, VERSION_TIEBREAK
 
+# Keys with more rows than this are ranked by a distributed sort, not in one task.
+HOT_KEY_ROWS = 2_000_000
+# Largest number of hot keys broadcast to split the rows; more are joined by shuffle.
+BROADCAST_HOT_KEYS = 100_000
+
 
 def _order(df: DataFrame, version: str, tiebreak: Sequence[str], collation: str | None) -> list[Column]:
     def key(name: str) -> Column:
@@ -30,12 +43,53 @@ def version_window(df: DataFrame, key: str = "number", version: str = SOURCE_FIL
     return Window.partitionBy(key).orderBy(*_order(df, version, tiebreak, collation))
 
 
+def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
+    """Keys holding more than ``threshold`` rows (counted with map-side combining)."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > threshold).select(key)
+
+
+def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
+    """Rank rows of hot keys with a range-partitioned sort and per-partition offsets."""
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(key).asc_nulls_first()] + order + [F.col("__salt").asc()]
+    laid = (df.withColumn("__salt", F.rand(17)).repartitionByRange(parts, *sort_cols)
+            .sortWithinPartitions(*sort_cols)
+            .withColumn("__pid", F.spark_partition_id())
+            .withColumn("__id", F.monotonically_increasing_id()))
+    # Fix row positions once: the offsets below and the final join read the same layout.
+    laid = laid.checkpoint(eager=True)
+    counts = laid.groupBy("__pid", key).agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (partition, hot key): bounded by partitions x hot keys.
+    offsets = counts.withColumn("__start", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    joined = laid.join(F.broadcast(offsets), (laid["__pid"] == offsets["__pid"])
+                       & laid[key].eqNullSafe(offsets[key])).select(laid["*"], "__first", "__start")
+    rank = (F.col("__id") - F.col("__first") + 1 + F.col("__start")).cast("bigint")
+    return joined.withColumn(name, rank).drop("__salt", "__pid", "__id", "__first", "__start")
+
+
 def rank_versions(df: DataFrame, key: str = "number", version: str = SOURCE_FILE,
                   tiebreak: Sequence[str] = VERSION_TIEBREAK, collation: str | None = None,
-                  name: str = "rn") -> DataFrame:
-    """Number each key's versions 1, 2, 3 ... latest first."""
-    w = version_window(df, key, version, tiebreak, collation)
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+                  name: str = "rn", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Number each key's versions 1, 2, 3 ... latest first.
+
+    Keys up to ``hot_rows`` rows are ranked with a window per key; larger keys
+    are split over many tasks (see the module notes). Finding the hot keys is
+    one aggregation over the key column.
+    """
+    order = _order(df, version, tiebreak, collation)
+    w = Window.partitionBy(key).orderBy(*order)
+    hot = hot_keys(df, key, hot_rows)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    hot = F.broadcast(hot) if n_hot <= BROADCAST_HOT_KEYS else hot
+    is_hot = df[key].eqNullSafe(hot[key])
+    cool = df.join(hot, is_hot, "left_anti")
+    warm = df.join(hot, is_hot, "left_semi")
+    return (cool.withColumn(name, F.row_number().over(w).cast("bigint"))
+            .unionByName(_rank_spread(warm, key, order, name)))
 
 
 def latest_per_key(df: DataFrame, key: str = "number", version: str = SOURCE_FILE,
@@ -46,20 +100,21 @@ def latest_per_key(df: DataFrame, key: str = "number", version: str = SOURCE_FIL
     before the shuffle (``WindowGroupLimit``): a key with very many versions is
     cut down on the map side and only its per-partition winners cross the network.
     """
-    ranked = rank_versions(df, key, version, tiebreak, collation, name="__rn")
-    return ranked.where(F.col("__rn") == 1).drop("__rn")
+    w = version_window(df, key, version, tiebreak, collation)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def superseded_versions(df: DataFrame, key: str = "number", version: str = SOURCE_FILE,
-                        tiebreak: Sequence[str] = VERSION_TIEBREAK) -> DataFrame:
+                        tiebreak: Sequence[str] = VERSION_TIEBREAK, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every version that is not the latest, with ``winning_file``, the latest version's file.
 
-    The winner's file name is the first value of the same window, so no join is needed.
+    The ranks come from ``rank_versions`` (hot keys spread over many tasks);
+    the winner per key comes from ``latest_per_key`` and is joined back on the
+    key, one row per key on that side.
     """
-    w = version_window(df, key, version, tiebreak)
-    ranked = (df.withColumn("__rn", F.row_number().over(w))
-              .withColumn("winning_file", F.first(F.col(version)).over(w)))
-    return ranked.where(F.col("__rn") > 1).drop("__rn")
+    ranked = rank_versions(df, key, version, tiebreak, name="__rn", hot_rows=hot_rows)
+    winners = latest_per_key(df, key, version, tiebreak).select(key, F.col(version).alias("winning_file"))
+    return ranked.where(F.col("__rn") > 1).drop("__rn").join(winners, key)
 
 
 def version_history(df: DataFrame, key: str = "number", version: str = SOURCE_FILE) -> DataFrame:

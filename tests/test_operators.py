@@ -144,3 +144,17 @@ def test_refine_drops_bad_dates_in_incomplete_rows(spark):
                                 ("A2", "2025-12-01", "K1", 2.5, "C", "f.csv")], STAGED)
     got = [(r.number, r.amount) for r in refine_transactions(df, "2025-12-01T18:00:00Z").collect()]
     assert got == [("A2", 2)]
+
+
+def test_hot_keys_rank_like_a_window(spark):
+    # Made-up versions: N0 is a hot key with repeated identical rows, others are small.
+    rows = [("N0", "K1", i % 5, "C", f"f{i % 9}.csv") for i in range(300)]
+    rows += [("N0", "K1", 1, "C", "f1.csv")] * 40
+    rows += [(f"N{i}", "K2", i, "V", "g.csv") for i in range(1, 30)]
+    df = _refined(spark, rows).repartition(5)
+    base = sorted(tuple(r) for r in rank_versions(df, hot_rows=10**9).collect())
+    spread = sorted(tuple(r) for r in rank_versions(df, hot_rows=50).collect())
+    assert spread == base
+    lost_base = sorted(tuple(r) for r in superseded_versions(df, hot_rows=10**9).collect())
+    lost_spread = sorted(tuple(r) for r in superseded_versions(df, hot_rows=50).collect())
+    assert lost_spread == lost_base and len(lost_base) == len(rows) - 30
