@@ -273,3 +273,16 @@ def test_large_csv_files_are_split_into_blocks(spark, scratch):
         fh.write('number,note\nA1,"open\nA2,x\n')
     with pytest.raises(ValueError, match="unbalanced quotes"):
         split_csv_records(spark, [bad])
+
+
+def test_stage_landing_folder_writes_the_snapshot(spark, scratch):
+    root = os.path.join(scratch, "stage_root")
+    os.makedirs(os.path.join(root, "landing", "old"))
+    for rel, text in GOLDEN.items():
+        with open(os.path.join(root, rel), "w", newline="") as fh:
+            fh.write(text)
+    snapshot = os.path.join(scratch, "stage_root_out", "stt_staged")
+    report = staging.stage_landing_folder(spark, root, snapshot, split_bytes=120)
+    assert report.rows_written == 16 and report.files_read == 4 and report.files_skipped == 2
+    mart = billing_mart(refine_transactions(spark.read.parquet(snapshot), "2025-12-01T18:00:00Z"))
+    assert mart.count() == 7
