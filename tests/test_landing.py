@@ -34,7 +34,7 @@ def file_table(spark, files: dict[str, bytes | str]):
 
 def python_csv(content: bytes) -> tuple[list, list]:
     text = content.decode("utf-8")
-    if text.startswith("﻿"):
+    if text.startswith("\ufeff"):
         text = text[1:]
     records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     return (records[0] if records else []), records[1:]
@@ -56,7 +56,7 @@ def test_csv_parser_matches_python_csv(spark, data_root, folder):
 
 def test_csv_edge_cases(spark):
     # Made-up file contents exercising the CSV dialect.
-    content = ('﻿number,note,amount\r\n'
+    content = ('\ufeffnumber,note,amount\r\n'
                'A1,"a""b,c",1\r\n'
                'A2,"line one\r\nline two",2\r\n'
                '\r\n'
@@ -242,7 +242,7 @@ def test_large_csv_files_are_split_into_blocks(spark, scratch):
     root = os.path.join(scratch, "split_folder")
     os.makedirs(os.path.join(root, "landing"))
     # Made-up rows: quoted commas, doubled quotes, line breaks and blank lines inside quotes.
-    text = "﻿number,note,amount\n"
+    text = "\ufeffnumber,note,amount\n"
     for i in range(400):
         if i % 7 == 0:
             text += f'A{i},"multi\nline ""{i}""\n\nend",{i}\n'
