@@ -167,9 +167,13 @@ def _track_latest(key, frames, state):
     best = tuple(state.get) if state.exists else None
     start = best
     for pdf in frames:
-        for row in pdf[names].itertuples(index=False, name=None):
-            if best is None or row > best:
-                best = row
+        if pdf.empty:
+            continue
+        # The greatest version of this chunk: one sort over the chunk's columns.
+        top = pdf[names].sort_values(names, ascending=False, kind="mergesort").iloc[0]
+        candidate = tuple(top[n].item() if hasattr(top[n], "item") else top[n] for n in names)
+        if best is None or candidate > best:
+            best = candidate
     if best is not None and best != start:
         state.update(best)
         old = start if start is not None else (None,) * len(names)

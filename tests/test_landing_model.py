@@ -20,7 +20,6 @@ from ledgerflow.session import read_table
 from ledgerflow.sources.excel import workbook_rows
 
 BUSINESS = ("number", "date", "client_code", "amount", "client_type")
-WIDTHS = {"number": 256, "client_code": 20, "client_type": 10, "source_file": 256}
 
 
 def model_files(data_dir):
