@@ -27,6 +27,8 @@ from ledgerflow.schema import SOURCE_FILE, VERSION_TIEBREAK
 HOT_KEY_ROWS = 2_000_000
 # Largest number of hot keys broadcast to split the rows; more are joined by shuffle.
 BROADCAST_HOT_KEYS = 100_000
+# Rows per sorted partition when hot keys are spread.
+ROWS_PER_SPREAD_PARTITION = 1_000_000
 
 
 def _order(df: DataFrame, version: str, tiebreak: Sequence[str], collation: str | None) -> list[Column]:
@@ -44,14 +46,15 @@ def version_window(df: DataFrame, key: str = "number", version: str = SOURCE_FIL
 
 
 def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
-    """Keys holding more than ``threshold`` rows (counted with map-side combining)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > threshold).select(key)
+    """Keys holding more than ``threshold`` rows, with their row count ``__n``
+    (counted with map-side combining)."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > threshold)
 
 
-def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
-    """Rank rows of hot keys with a range-partitioned sort and per-partition offsets."""
+def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str, rows: int) -> DataFrame:
+    """Rank the ``rows`` rows of hot keys with a range-partitioned sort and per-partition offsets."""
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_SPREAD_PARTITION))
     sort_cols = [F.col(key).asc_nulls_first()] + order + [F.col("__salt").asc()]
     laid = (df.withColumn("__salt", F.rand(17)).repartitionByRange(parts, *sort_cols)
             .sortWithinPartitions(*sort_cols)
@@ -81,15 +84,16 @@ def rank_versions(df: DataFrame, key: str = "number", version: str = SOURCE_FILE
     order = _order(df, version, tiebreak, collation)
     w = Window.partitionBy(key).orderBy(*order)
     hot = hot_keys(df, key, hot_rows)
-    n_hot = hot.count()
-    if n_hot == 0:
+    stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("__n").alias("rows")).first()
+    if stats["keys"] == 0:
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-    hot = F.broadcast(hot) if n_hot <= BROADCAST_HOT_KEYS else hot
+    hot = hot.select(key)
+    hot = F.broadcast(hot) if stats["keys"] <= BROADCAST_HOT_KEYS else hot
     is_hot = df[key].eqNullSafe(hot[key])
     cool = df.join(hot, is_hot, "left_anti")
     warm = df.join(hot, is_hot, "left_semi")
     return (cool.withColumn(name, F.row_number().over(w).cast("bigint"))
-            .unionByName(_rank_spread(warm, key, order, name)))
+            .unionByName(_rank_spread(warm, key, order, name, int(stats["rows"]))))
 
 
 def latest_per_key(df: DataFrame, key: str = "number", version: str = SOURCE_FILE,
