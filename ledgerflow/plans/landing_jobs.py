@@ -190,17 +190,26 @@ def run_ingest_to_refined(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF
     return ingest_to_refined(spark, landing_store(spark, data_dir), staging.new_snapshot_path(spark), as_of)
 
 
-def append_new_files(snapshot: DataFrame, files: DataFrame, folder: str = LANDING) -> tuple[DataFrame, str | None]:
-    """The snapshot plus the staged rows of readable files whose name it does not hold yet.
+def new_landing_files(snapshot: DataFrame, files: DataFrame, folder: str = LANDING) -> DataFrame:
+    """Readable landing files whose base name is no ``source_file`` of the snapshot.
 
     Known names are found with a left-anti join of the files on the snapshot's
-    distinct ``source_file`` values (one per file, so small). Columns that the
-    snapshot keeps as text stay text in the new rows, so identifiers keep
-    their leading zeros. Returns the combined rows and the transient folder
-    to remove after they are written (None when nothing is new).
+    distinct ``source_file`` values (one per file, so small); this is also the
+    report of the files an append adds.
     """
     known = snapshot.select(F.col(SOURCE_FILE).alias("file_name")).distinct()
-    new_files = files.join(known, "file_name", "left_anti")
+    return landing.readable(files, folder).join(known, "file_name", "left_anti")
+
+
+def append_new_files(snapshot: DataFrame, files: DataFrame, folder: str = LANDING) -> tuple[DataFrame, str | None]:
+    """The snapshot plus the staged rows of readable files whose name it does not hold yet.
+
+    Columns that the snapshot keeps as text stay text in the new rows, so
+    identifiers keep their leading zeros; other columns are widened as in
+    ``union_by_name``. Returns the combined rows and the transient folder to
+    remove after they are written (None when nothing is new).
+    """
+    new_files = new_landing_files(snapshot, files, folder)
     text_cols = tuple(f.name for f in snapshot.schema.fields if f.dataType.simpleString() == "string")
     staged_rows = staging.stage_rows(new_files, folder, keep_text=text_cols)
     if staged_rows is None:

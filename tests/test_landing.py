@@ -286,3 +286,11 @@ def test_stage_landing_folder_writes_the_snapshot(spark, scratch):
     assert report.rows_written == 16 and report.files_read == 4 and report.files_skipped == 2
     mart = billing_mart(refine_transactions(spark.read.parquet(snapshot), "2025-12-01T18:00:00Z"))
     assert mart.count() == 7
+
+
+def test_new_landing_files_reports_the_appended_files(spark, scratch):
+    files = file_table(spark, GOLDEN)
+    snapshot = os.path.join(scratch, "append_report", "stt_staged")
+    staging.stage_folder(file_table(spark, {k: v for k, v in GOLDEN.items() if "stt_1.csv" in k}), snapshot)
+    names = sorted(r.file_name for r in landing_jobs.new_landing_files(spark.read.parquet(snapshot), files).collect())
+    assert names == ["stt_10.csv", "stt_2.CSV", "stt_3.csv"]
