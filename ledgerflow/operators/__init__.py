@@ -1,0 +1 @@
+"""DataFrame operators: filters, type handling, version ordering and group aggregations."""

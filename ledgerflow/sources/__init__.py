@@ -1,0 +1 @@
+"""Readers and writers: landing files (CSV, workbooks), snapshots, catalog tables, exports, JDBC."""

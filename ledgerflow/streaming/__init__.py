@@ -1,0 +1 @@
+"""Structured Streaming versions of staging, quarantine, latest versions and billing."""
