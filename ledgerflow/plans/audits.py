@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.casts import parse_date
-from ledgerflow.operators.billing import mart_from_latest
+from ledgerflow.operators.billing import mart_from_latest, sort_report
 from ledgerflow.operators.clean import complete_condition, filter_required, quarantine_incomplete
 from ledgerflow.operators.versions import latest_per_key, superseded_versions, version_history
 from ledgerflow.plans.mart import billing_mart, mart_sql
@@ -228,31 +228,33 @@ FROM t, s, c
 """
 
 
-def _metric(df: DataFrame, name: str, value) -> DataFrame:
-    return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-
 def mart_balance_check(refined_rows: DataFrame, as_of=None) -> DataFrame:
     """One row checking that the mart counts every latest transaction once and bills
     every C and V amount once.
 
-    The mart is built with its hidden type kept, so a group split by insertdate
-    is counted once. The scalars are computed as tagged one-row aggregates,
-    appended, and folded into one row, so no join is needed.
+    Three aggregations, each over one pass: distinct numbers of the refined
+    table; C and V totals of the latest versions; and the mart (built with its
+    hidden type kept, so a group split by insertdate is counted once) summed
+    per group, then overall. Their one-row results are appended and folded
+    into one row, so no join is needed.
     """
     latest = latest_per_key(refined_rows)
     mart = mart_from_latest(latest, as_of, keep_type=True)
-    groups = mart.groupBy("date", "client_code", "client_type").agg(F.max("stt_count").alias("n"))
-    metrics = (_metric(refined_rows.select("number").distinct(), "transactions", F.count(F.lit(1)))
-               .unionByName(_metric(groups, "counted", F.sum("n")))
-               .unionByName(_metric(latest, "c_total", F.sum(F.when(F.col("client_type") == DEBIT_TYPE,
-                                                                      F.col("amount").cast("bigint")))))
-               .unionByName(_metric(latest, "v_total", F.sum(F.when(F.col("client_type") == CREDIT_TYPE,
-                                                                      F.col("amount").cast("bigint")))))
-               .unionByName(_metric(mart, "debit_total", F.sum("debit")))
-               .unionByName(_metric(mart, "credit_total", F.sum("credit"))))
+    amount = F.col("amount").cast("bigint")
+    transactions = refined_rows.agg(F.count_distinct("number").cast("bigint").alias("transactions"))
+    totals = latest.agg(F.sum(F.when(F.col("client_type") == DEBIT_TYPE, amount)).alias("c_total"),
+                        F.sum(F.when(F.col("client_type") == CREDIT_TYPE, amount)).alias("v_total"))
+    groups = mart.groupBy("date", "client_code", "client_type").agg(
+        F.max("stt_count").alias("n"), F.sum("debit").alias("d"), F.sum("credit").alias("c"))
+    billed = groups.agg(F.sum("n").cast("bigint").alias("counted"), F.sum("d").cast("bigint").alias("debit_total"),
+                        F.sum("c").cast("bigint").alias("credit_total"))
     names = ["transactions", "counted", "c_total", "debit_total", "v_total", "credit_total"]
-    row = metrics.agg(*[F.max(F.when(F.col("metric") == n, F.col("value"))).alias(n) for n in names])
+
+    def widen(df: DataFrame) -> DataFrame:
+        return df.select(*[(F.col(n) if n in df.columns else F.lit(None)).cast("bigint").alias(n) for n in names])
+
+    row = widen(transactions).unionByName(widen(totals)).unionByName(widen(billed)).agg(
+        *[F.max(n).alias(n) for n in names])
     ok = ((F.col("transactions") == F.col("counted")) & F.col("c_total").eqNullSafe(F.col("debit_total"))
           & F.col("v_total").eqNullSafe(F.col("credit_total")))
     return row.select(*names, ok.alias("ok"))
@@ -322,20 +324,23 @@ UNION ALL SELECT 'mart', count(*) FROM ({mart_sql('r')})
 
 
 def load_row_count(staged_rows: DataFrame, as_of=None) -> DataFrame:
-    """Rows per layer of a billing run: staged, refined, deduplicated and mart, as four rows."""
+    """Rows per layer of a billing run: staged, refined, deduplicated and mart, as four rows.
+
+    Staged and refined counts come from one pass over the snapshot; the
+    deduplicated count is the number of latest versions (one per distinct
+    number), which the mart is built from, so that subtree is shared.
+    """
     ref = refine_transactions(staged_rows, as_of)
-    mart = billing_mart(ref, as_of)
-    parts = [
-        staged_rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("staged").alias("layer"), "rows"),
-        ref.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("refined").alias("layer"), "rows"),
-        ref.select("number").distinct().agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("deduplicated").alias("layer"), "rows"),
-        mart.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("mart").alias("layer"), "rows"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    latest = latest_per_key(ref)
+    mart = sort_report(mart_from_latest(latest, as_of))
+    counts = staged_rows.agg(F.count(F.lit(1)).alias("staged"),
+                             F.count_if(complete_condition(staged_rows)).alias("refined"))
+    layers = counts.select(F.explode(F.array(
+        F.struct(F.lit("staged").alias("layer"), F.col("staged").alias("rows")),
+        F.struct(F.lit("refined").alias("layer"), F.col("refined").alias("rows")))).alias("m")).select("m.*")
+    deduplicated = latest.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("deduplicated").alias("layer"), "rows")
+    marts = mart.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("mart").alias("layer"), "rows")
+    return layers.unionByName(deduplicated).unionByName(marts)
 
 
 def run_load_row_count(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
