@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.casts import parse_date
-from ledgerflow.operators.billing import mart_from_latest, sort_report
+from ledgerflow.operators.billing import mart_from_latest
 from ledgerflow.operators.clean import complete_condition, filter_required, quarantine_incomplete
 from ledgerflow.operators.versions import latest_per_key, superseded_versions, version_history
 from ledgerflow.plans.mart import billing_mart, mart_sql
@@ -332,7 +332,7 @@ def load_row_count(staged_rows: DataFrame, as_of=None) -> DataFrame:
     """
     ref = refine_transactions(staged_rows, as_of)
     latest = latest_per_key(ref)
-    mart = sort_report(mart_from_latest(latest, as_of))
+    mart = mart_from_latest(latest, as_of)
     counts = staged_rows.agg(F.count(F.lit(1)).alias("staged"),
                              F.count_if(complete_condition(staged_rows)).alias("refined"))
     layers = counts.select(F.explode(F.array(
