@@ -79,6 +79,16 @@ def mart_from_latest(latest: DataFrame, as_of=None, keys: Sequence[str] = MART_K
     )
 
 
-def sort_report(df: DataFrame, cols: Sequence[str] = ("date", "client_code")) -> DataFrame:
-    """Rows in ascending order of ``cols`` (text in byte order), NULLs last."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+def sort_report(df: DataFrame, cols: Sequence[str] = ("date", "client_code"),
+                collation: str | None = None) -> DataFrame:
+    """Rows in ascending order of ``cols``, NULLs last. Text compares in byte order
+    unless a ``collation`` such as ``UNICODE`` is named."""
+    types = dict(df.dtypes)
+
+    def key(name: str):
+        c = F.col(name)
+        if collation and types.get(name) == "string":
+            c = F.collate(c, collation)
+        return c.asc_nulls_last()
+
+    return df.orderBy(*[key(c) for c in cols])

@@ -36,7 +36,7 @@ MART_TABLE = "dmart.billing_mart"
 def billing_mart(refined_rows: DataFrame, as_of=None, collation: str | None = None) -> DataFrame:
     """Daily billing per client and hidden type, sorted by date then client code."""
     latest = latest_per_key(refined_rows, collation=collation)
-    return sort_report(mart_from_latest(latest, as_of))
+    return sort_report(mart_from_latest(latest, as_of), collation=collation)
 
 
 def mart_sql(source: str, stamp: str = REPORT_AS_OF_JAKARTA) -> str:
@@ -167,13 +167,54 @@ SELECT c.* FROM c LEFT JOIN b USING (number) WHERE b.number IS NULL OR b.source_
 """
 
 
+# Hash buckets of the latest-version state table; a batch rewrites only the buckets it touches.
+STATE_BUCKETS = 256
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("number"), F.lit(buckets)).cast("int")
+
+
+def write_latest_state(rows: DataFrame, state_path: str, buckets: int = STATE_BUCKETS) -> None:
+    """Write a latest-version state table from scratch, partitioned by hash bucket of ``number``."""
+    latest_per_key(rows).withColumn("bucket", _bucket(buckets)).write.mode("errorifexists") \
+        .partitionBy("bucket").parquet(state_path)
+
+
+def merge_into_latest_state(spark: SparkSession, state_path: str, batch: DataFrame,
+                            buckets: int = STATE_BUCKETS) -> int:
+    """Apply a batch of versions to the state table at ``state_path`` by key.
+
+    Only the hash buckets holding the batch's numbers are read (partition
+    pruning on the small set of touched buckets), merged with
+    ``merge_latest_versions``, staged once in the shared checkpoint folder
+    (a path being read cannot be overwritten in the same job) and written
+    back with dynamic partition overwrite, which replaces just those buckets.
+    Applying the same batch again changes nothing, so a rerun after a failure
+    converges. Returns the number of buckets rewritten.
+    """
+    from ledgerflow.session import run_folder
+    new = latest_per_key(batch).withColumn("bucket", _bucket(buckets))
+    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    if not touched:
+        return 0
+    current = spark.read.parquet(state_path).where(F.col("bucket").isin(touched)).drop("bucket")
+    merged = merge_latest_versions(current, new.drop("bucket")).withColumn("bucket", _bucket(buckets))
+    staged_at = run_folder(spark, "latest-state-merge")
+    merged.write.mode("errorifexists").partitionBy("bucket").parquet(staged_at)
+    (spark.read.parquet(staged_at).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(state_path))
+    return len(touched)
+
+
 def run_merge_latest_versions(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Upsert the refined staging snapshot into the latest versions of the refined table.
 
-    The state table is replaced by key-level merge output, written as one swap.
+    The state table is first built from the refined table's latest versions,
+    then updated by key with the refined snapshot; the state is read back.
     """
-    batch = refine_transactions(staged(spark, data_dir), as_of)
-    merged = merge_latest_versions(refined(spark, data_dir), batch)
-    target = "refine.stt_latest"
-    materialize_table(merged, target, layer_location(spark, "refine"))
-    return spark.table(target)
+    from ledgerflow.session import run_folder
+    state_path = f"{run_folder(spark, 'latest-state')}/stt_latest"
+    write_latest_state(refined(spark, data_dir), state_path)
+    merge_into_latest_state(spark, state_path, refine_transactions(staged(spark, data_dir), as_of))
+    return spark.read.parquet(state_path).drop("bucket")

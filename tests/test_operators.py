@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
@@ -158,3 +159,28 @@ def test_hot_keys_rank_like_a_window(spark):
     lost_base = sorted(tuple(r) for r in superseded_versions(df, hot_rows=10**9).collect())
     lost_spread = sorted(tuple(r) for r in superseded_versions(df, hot_rows=50).collect())
     assert lost_spread == lost_base and len(lost_base) == len(rows) - 30
+
+
+def test_sort_report_orders_bytes_or_collation(spark):
+    import datetime as dt
+    from ledgerflow.operators.billing import sort_report
+    d = dt.date(2025, 12, 1)
+    df = spark.createDataFrame([(d, "b"), (d, "B"), (d, "a"), (None, "z")], "date date, client_code string")
+    assert [r.client_code for r in sort_report(df).collect()] == ["B", "a", "b", "z"]
+    assert [r.client_code for r in sort_report(df, collation="UNICODE").collect()] == ["a", "b", "B", "z"]
+
+
+def test_latest_state_merge_by_key_is_idempotent(spark, scratch):
+    from ledgerflow.plans.mart import merge_into_latest_state, write_latest_state
+    state = os.path.join(scratch, "state", "latest")
+    current = _refined(spark, [("A1", "K1", 1, "C", "b.csv"), ("A2", "K1", 2, "C", "b.csv"),
+                               ("A3", "K1", 3, "C", "b.csv")])
+    write_latest_state(current, state, buckets=8)
+    batch = _refined(spark, [("A1", "K1", 10, "C", "c.csv"), ("A2", "K1", 20, "C", "a.csv"),
+                             ("A4", "K1", 40, "C", "a.csv")])
+    touched = merge_into_latest_state(spark, state, batch, buckets=8)
+    assert 1 <= touched <= 3
+    once = sorted((r.number, r.amount) for r in spark.read.parquet(state).collect())
+    assert once == [("A1", 10), ("A2", 2), ("A3", 3), ("A4", 40)]
+    merge_into_latest_state(spark, state, batch, buckets=8)
+    assert sorted((r.number, r.amount) for r in spark.read.parquet(state).collect()) == once
