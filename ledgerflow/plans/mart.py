@@ -102,7 +102,8 @@ def run_refresh_billing(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF)
 
 
 def upsert_published_mart(published_rows: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Published rows of dates the fresh mart does not cover, plus every fresh row.
+    """Published rows of dates the fresh mart does not cover, plus every fresh row
+    (as a query; ``upsert_published_by_date`` applies it to a stored table).
 
     Whole dates are replaced: a covered date loses all its published rows, even
     for clients missing from the fresh mart. The covered dates are found with a
@@ -122,17 +123,40 @@ SELECT * FROM billing_published WHERE date NOT IN (SELECT date FROM fresh)
 """
 
 
+def write_published_by_date(rows: DataFrame, path: str) -> None:
+    """Write a published mart as a new table partitioned by ``date``."""
+    rows.write.mode("errorifexists").partitionBy("date").parquet(path)
+
+
+def upsert_published_by_date(fresh: DataFrame, path: str) -> None:
+    """Replace, in the date-partitioned published mart at ``path``, exactly the dates of ``fresh``.
+
+    Dynamic partition overwrite stages the new files and swaps in only the
+    partitions of the fresh dates when the job commits; every other date is
+    left as it is, and a job that fails before committing changes nothing.
+    Running it again with the same rows gives the same table.
+    """
+    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(path))
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """A date-partitioned published mart with the mart's column order and types."""
+    from ledgerflow.schema import MART_SCHEMA
+    return spark.read.schema(MART_SCHEMA).parquet(path).select(*MART_SCHEMA.fieldNames())
+
+
 def run_upsert_published_mart(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Merge a fresh mart of the refined table into the published billing table.
 
-    The merged table replaces the published table as one swap; running the
-    merge again with the same inputs gives the same table.
+    The published table is kept partitioned by date; the fresh mart replaces
+    the partitions of the dates it covers and nothing else.
     """
-    fresh = billing_mart(refined(spark, data_dir), as_of)
-    merged = upsert_published_mart(published(spark, data_dir), fresh)
-    target = "dmart.billing_published"
-    materialize_table(merged, target, layer_location(spark, "dmart"))
-    return spark.table(target)
+    from ledgerflow.session import run_folder
+    path = f"{run_folder(spark, 'published')}/billing_published"
+    write_published_by_date(published(spark, data_dir), path)
+    upsert_published_by_date(billing_mart(refined(spark, data_dir), as_of), path)
+    return read_published(spark, path)
 
 
 def merge_latest_versions(current: DataFrame, batch: DataFrame) -> DataFrame:

@@ -184,3 +184,25 @@ def test_latest_state_merge_by_key_is_idempotent(spark, scratch):
     assert once == [("A1", 10), ("A2", 2), ("A3", 3), ("A4", 40)]
     merge_into_latest_state(spark, state, batch, buckets=8)
     assert sorted((r.number, r.amount) for r in spark.read.parquet(state).collect()) == once
+
+
+def test_upsert_replaces_only_covered_dates(spark, scratch):
+    import datetime as dt
+    from ledgerflow.plans.mart import read_published, upsert_published_by_date, upsert_published_mart, \
+        write_published_by_date
+    ts = dt.datetime(2025, 12, 2, 1)
+    schema = ("date date, client_code string, stt_count bigint, debit bigint, credit bigint, "
+              "insertdate timestamp_ntz, updatedate timestamp_ntz")
+    old = spark.createDataFrame([(dt.date(2025, 12, 1), "K1", 1, 5, None, ts, ts),
+                                 (dt.date(2025, 12, 1), "K2", 1, 6, None, ts, ts),
+                                 (dt.date(2025, 12, 2), "K1", 2, 7, None, ts, ts)], schema)
+    fresh = spark.createDataFrame([(dt.date(2025, 12, 1), "K1", 3, 9, None, ts, ts),
+                                   (dt.date(2025, 12, 3), "K9", 1, None, 4, ts, ts)], schema)
+    path = os.path.join(scratch, "published_by_date")
+    write_published_by_date(old, path)
+    untouched = sorted(os.listdir(os.path.join(path, "date=2025-12-02")))
+    upsert_published_by_date(fresh, path)
+    upsert_published_by_date(fresh, path)
+    got = sorted(tuple(r) for r in read_published(spark, path).collect())
+    assert got == sorted(tuple(r) for r in upsert_published_mart(old, fresh).collect())
+    assert sorted(os.listdir(os.path.join(path, "date=2025-12-02"))) == untouched
