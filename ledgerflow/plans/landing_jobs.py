@@ -6,6 +6,8 @@ per file with its bytes) from ``data_dir`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,14 +220,51 @@ def append_new_files(snapshot: DataFrame, files: DataFrame, folder: str = LANDIN
     return union_by_name([snapshot, rows]), transient
 
 
+@dataclass
+class AppendReport:
+    """What an append to the staging snapshot did."""
+    files_appended: int
+    rows_appended: int
+    rewritten: bool
+
+
+def append_to_snapshot(spark: SparkSession, snapshot_path: str, files: DataFrame,
+                       folder: str = LANDING) -> AppendReport:
+    """Add to the snapshot at ``snapshot_path`` the rows of landing files it does not hold yet.
+
+    When the new rows fit the snapshot's columns and types they are written
+    as additional files of the snapshot (appending commits all files of the
+    job or none); when a column must be added or widened, the combined rows
+    replace the snapshot through the side-by-side swap. Either way a failed
+    run leaves the old snapshot readable, and a second run adds nothing.
+    """
+    snapshot = spark.read.parquet(snapshot_path)
+    new_files = new_landing_files(snapshot, files, folder)
+    count = new_files.select("file_path").count()
+    if not count:
+        return AppendReport(0, 0, False)
+    text_cols = tuple(f.name for f in snapshot.schema.fields if f.dataType.simpleString() == "string")
+    staged_rows = staging.stage_rows(new_files, folder, keep_text=text_cols)
+    if staged_rows is None:
+        return AppendReport(0, 0, False)
+    rows, transient = staged_rows
+    fits = union_by_name([snapshot.limit(0), rows.limit(0)]).schema == snapshot.schema
+    if fits:
+        aligned = union_by_name([snapshot.limit(0), rows])
+        report = sinks.write_rows_appended(aligned, snapshot_path)
+    else:
+        old_rows = snapshot.count()
+        report = sinks.write_parquet_snapshot(union_by_name([snapshot, rows]), snapshot_path)
+        report.rows_written -= old_rows
+    staging.remove_own_folder(spark, transient)
+    return AppendReport(count, report.rows_written, not fits)
+
+
 def run_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend a copy of the staging snapshot with the rows of landing files it lacks."""
     path = staging.new_snapshot_path(spark)
     sinks.write_parquet_snapshot(staged(spark, data_dir), path)
-    combined, transient = append_new_files(spark.read.parquet(path), landing_store(spark, data_dir))
-    sinks.write_parquet_snapshot(combined, path)
-    if transient is not None:
-        staging.remove_own_folder(spark, transient)
+    append_to_snapshot(spark, path, landing_store(spark, data_dir))
     return spark.read.parquet(path)
 
 

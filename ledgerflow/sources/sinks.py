@@ -83,6 +83,13 @@ def write_parquet_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ..
     return WriteReport(path, int(obs.get["rows"]), replaced)
 
 
+def write_rows_appended(df: DataFrame, path: str) -> WriteReport:
+    """Add ``df`` to the Parquet folder ``path`` as new files; the job commits all of them or none."""
+    observed, obs = _count_while_writing(df, "append")
+    observed.write.mode("append").parquet(path)
+    return WriteReport(path, int(obs.get["rows"]))
+
+
 def ensure_layer(spark: SparkSession, layer: str, location: str | None = None) -> None:
     """Create the layer (a catalog database) if it is missing."""
     if not spark.catalog.databaseExists(layer):

@@ -294,3 +294,31 @@ def test_new_landing_files_reports_the_appended_files(spark, scratch):
     staging.stage_folder(file_table(spark, {k: v for k, v in GOLDEN.items() if "stt_1.csv" in k}), snapshot)
     names = sorted(r.file_name for r in landing_jobs.new_landing_files(spark.read.parquet(snapshot), files).collect())
     assert names == ["stt_10.csv", "stt_2.CSV", "stt_3.csv"]
+
+
+def test_append_to_snapshot_adds_files_once(spark, scratch):
+    files = file_table(spark, GOLDEN)
+    snapshot = os.path.join(scratch, "append_files", "stt_staged")
+    staging.stage_folder(file_table(spark, {k: v for k, v in GOLDEN.items() if "stt_2.CSV" in k}), snapshot)
+    before = sorted(os.listdir(snapshot))
+    report = landing_jobs.append_to_snapshot(spark, snapshot, files)
+    assert (report.files_appended, report.rows_appended) == (3, 11)
+    assert spark.read.parquet(snapshot).count() == 16
+    if not report.rewritten:
+        assert set(before) <= set(os.listdir(snapshot))
+    again = landing_jobs.append_to_snapshot(spark, snapshot, files)
+    assert (again.files_appended, again.rows_appended) == (0, 0)
+    assert spark.read.parquet(snapshot).count() == 16
+
+
+def test_append_to_snapshot_appends_files_when_the_schema_fits(spark, scratch):
+    first = {"landing/a.csv": "number,date,client_code,amount,client_type\nA1,2025-12-01,K1,1.5,C\n"}
+    later = dict(first, **{"landing/b.csv": "client_type,amount,number,date,client_code\nV,2,B1,2025-12-02,K2\n"})
+    snapshot = os.path.join(scratch, "append_fit", "stt_staged")
+    staging.stage_folder(file_table(spark, first), snapshot)
+    before = set(os.listdir(snapshot))
+    report = landing_jobs.append_to_snapshot(spark, snapshot, file_table(spark, later))
+    assert (report.files_appended, report.rows_appended, report.rewritten) == (1, 1, False)
+    assert before < set(os.listdir(snapshot))
+    got = sorted((r.number, r.amount, r.source_file) for r in spark.read.parquet(snapshot).collect())
+    assert got == [("A1", 1.5, "a.csv"), ("B1", 2.0, "b.csv")]
