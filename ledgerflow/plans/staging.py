@@ -36,8 +36,8 @@ from ledgerflow.sources.csv_text import csv_headers, csv_records
 from ledgerflow.sources.excel import excel_headers, excel_records
 from ledgerflow.sources.landing import readable, skipped_files
 
-# Known columns come first in this order; other names follow alphabetically and
-# the file name comes last.
+# The staging layer's standard columns, always present and in this order; other
+# header names follow alphabetically and the file name comes last.
 PREFERRED_ORDER = tuple(c for c in STAGED_COLUMNS if c != SOURCE_FILE)
 
 
@@ -80,16 +80,17 @@ def landing_headers(files: DataFrame, folder: str = "landing", formats: Sequence
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def order_columns(names: Sequence[str]) -> list[str]:
-    """Union of header names (case-insensitively unique), in the published order."""
+def order_columns(names: Sequence[str], standard: Sequence[str] = PREFERRED_ORDER) -> list[str]:
+    """The standard columns followed by the other header names (case-insensitively
+    unique, alphabetical), so that the staging schema does not depend on which
+    files happen to carry an optional column."""
     seen: dict[str, str] = {}
     for name in names:
         if name is None or name == "" or name.lower() == SOURCE_FILE:
             continue
         seen.setdefault(name.lower(), name)
-    known = [c for c in PREFERRED_ORDER if c in seen]
-    others = sorted(v for k, v in seen.items() if k not in PREFERRED_ORDER)
-    return known + others
+    others = sorted(v for k, v in seen.items() if k not in standard)
+    return list(standard) + others
 
 
 def discover_columns(files: DataFrame, folder: str = "landing",

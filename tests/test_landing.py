@@ -80,8 +80,11 @@ def test_more_fields_than_header_fails(spark):
 
 def test_values_bind_by_header_name(spark):
     files = file_table(spark, {"landing/a.csv": "x,y\n1,2\n", "landing/b.csv": "y,x,z\n3,4,5\n"})
-    got = sorted(tuple(r) for r in staging.scan_landing_text(files).collect())
+    text = staging.scan_landing_text(files)
+    assert text.columns[-4:] == ["x", "y", "z", "source_file"]
+    got = sorted(tuple(r) for r in text.select("x", "y", "z", "source_file").collect())
     assert got == [("1", "2", None, "a.csv"), ("4", "3", "5", "b.csv")]
+    assert text.select("number").distinct().collect()[0][0] is None
 
 
 def test_listing_and_routing(spark):
@@ -267,7 +270,7 @@ def test_large_csv_files_are_split_into_blocks(spark, scratch):
     want = sorted([("landing/big.csv", i + 1, tuple(r)) for i, r in enumerate(records[1:])]
                   + [("landing/small.csv", 1, ("S1", "1"))])
     assert got == want
-    assert set(parsed.columns) == {"number", "note", "amount"}
+    assert parsed.columns == list(staging.PREFERRED_ORDER)
     bad = os.path.join(root, "bad.csv")
     with open(bad, "w") as fh:
         fh.write('number,note\nA1,"open\nA2,x\n')
