@@ -80,6 +80,34 @@ class StreamLayout:
         return f"{self.root}/_checkpoints/{name}"
 
 
+def landing_file_stream(spark: SparkSession, root: str, folder: str = "landing",
+                        max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Files arriving in ``root/folder`` as a stream of landing-store rows.
+
+    Spark's file source remembers the files it has read in its checkpoint, so
+    each arriving file is delivered once; ``max_files_per_trigger`` bounds a
+    micro-batch. Only top-level files of ``folder`` are watched.
+    """
+    from ledgerflow.schema import LANDING_FILE_SCHEMA
+    from ledgerflow.sources.landing import relative_path
+    base = root.rstrip("/")
+    # The binaryFile source's own schema; streaming sources need it stated.
+    binary = T.StructType([T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+                           T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
+    reader = spark.readStream.format("binaryFile").schema(binary)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.load(f"{base}/{folder}")
+    path = relative_path(F.col("path"), base)
+    rows = raw.select(
+        path.alias("file_path"),
+        F.element_at(F.split(path, "/"), -1).alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("content"))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in LANDING_FILE_SCHEMA.fields])
+
+
 def stage_fixed(files: DataFrame, folder: str = "landing") -> DataFrame:
     """Staged rows of landing files with the fixed staging schema.
 
