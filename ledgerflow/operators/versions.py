@@ -6,7 +6,8 @@ collation). The order is total over distinct rows, so the result does not
 depend on row order or partitioning.
 
 Ranking every version needs all versions of a key in order. A key with more
-than ``HOT_KEY_ROWS`` rows is not ranked in one window task: its rows are
+than ``HOT_KEY_ROWS`` rows (found from a small sample) is not ranked in one
+window task: its rows are
 range-partitioned by (key, version order, random salt), so the key spreads
 over many sorted partitions, and each row's rank is its position in its
 partition plus the rows of the same key in earlier partitions. The salt only
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from ledgerflow.schema import SOURCE_FILE, VERSION_TIEBREAK
 
 # Keys with more rows than this are ranked by a distributed sort, not in one task.
-HOT_KEY_ROWS = 2_000_000
+HOT_KEY_ROWS = 20_000_000
+# Expected sampled rows of a key at the threshold; hot keys are found from a sample.
+SAMPLE_HITS = 1_000
 # Largest number of hot keys broadcast to split the rows; more are joined by shuffle.
 BROADCAST_HOT_KEYS = 100_000
 # Rows per sorted partition when hot keys are spread.
@@ -46,9 +49,20 @@ def version_window(df: DataFrame, key: str = "number", version: str = SOURCE_FIL
 
 
 def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
-    """Keys holding more than ``threshold`` rows, with their row count ``__n``
-    (counted with map-side combining)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > threshold)
+    """Keys holding more than ``threshold`` rows, with an estimate ``__n`` of their rows.
+
+    The keys are counted in a sample that expects ``SAMPLE_HITS`` rows of a key
+    at the threshold, so this reads one column and aggregates a small sample.
+    A key at the threshold is missed with negligible probability; keys somewhat
+    below it may be included. Either way each key is ranked by exactly one
+    method, so the ranks stay exact.
+    """
+    fraction = min(1.0, SAMPLE_HITS / max(threshold, 1))
+    if fraction >= 1.0:
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > threshold)
+    sampled = df.select(key).sample(fraction=fraction, seed=29)
+    return (sampled.groupBy(key).agg((F.count(F.lit(1)) / F.lit(fraction)).cast("bigint").alias("__n"))
+            .where(F.col("__n") > F.lit(threshold // 2)))
 
 
 def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str, rows: int) -> DataFrame:
@@ -78,8 +92,8 @@ def rank_versions(df: DataFrame, key: str = "number", version: str = SOURCE_FILE
     """Number each key's versions 1, 2, 3 ... latest first.
 
     Keys up to ``hot_rows`` rows are ranked with a window per key; larger keys
-    are split over many tasks (see the module notes). Finding the hot keys is
-    one aggregation over the key column.
+    are split over many tasks (see the module notes). Finding the hot keys
+    reads the key column and aggregates a small sample of it.
     """
     order = _order(df, version, tiebreak, collation)
     w = Window.partitionBy(key).orderBy(*order)
