@@ -15,6 +15,7 @@ from ledgerflow.functions.casts import audit_timestamp, cast_bounded_text, parse
 from ledgerflow.functions.casts import cast_whole_amount
 from ledgerflow.functions.missing import MISSING_TOKENS
 from ledgerflow.operators import billing, clean, types, versions
+from ledgerflow.plans.refine import date_sql
 from ledgerflow.schema import CREDIT_TYPE, DEBIT_TYPE, REFINED_WIDTHS, STAGED_COLUMNS
 from ledgerflow.session import read_table
 
@@ -108,16 +109,9 @@ def run_cast_bounded_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*[cast_bounded_text(c, REFINED_WIDTHS[c], dtypes[c]).alias(c) for c in cols])
 
 
-CAST_DATE_SQL = r"""
-WITH d AS (SELECT DISTINCT date AS date_text FROM stt_staged WHERE date IS NOT NULL),
-c AS (SELECT date_text, regexp_extract(date_text, '^[^ T]*', 0) AS core FROM d)
-SELECT date_text, coalesce(
-  CASE WHEN regexp_full_match(core, '\d{4}-\d{1,2}-\d{1,2}') THEN try_strptime(core, '%Y-%m-%d')::DATE END,
-  CASE WHEN regexp_full_match(core, '\d{4}/\d{1,2}/\d{1,2}') THEN try_strptime(core, '%Y/%m/%d')::DATE END,
-  CASE WHEN regexp_full_match(core, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(core, '%m/%d/%Y')::DATE END,
-  CASE WHEN regexp_full_match(core, '\d{1,2}-\d{1,2}-\d{4}') THEN try_strptime(core, '%m-%d-%Y')::DATE END,
-  CASE WHEN regexp_full_match(core, '\d{8}') THEN try_strptime(core, '%Y%m%d')::DATE END) AS parsed
-FROM c
+CAST_DATE_SQL = f"""
+SELECT date_text, {date_sql('date_text')} AS parsed
+FROM (SELECT DISTINCT date AS date_text FROM stt_staged WHERE date IS NOT NULL)
 """
 
 
