@@ -15,14 +15,11 @@ from ledgerflow.functions.casts import audit_timestamp, cast_bounded_text, parse
 from ledgerflow.functions.casts import cast_whole_amount
 from ledgerflow.functions.missing import MISSING_TOKENS
 from ledgerflow.operators import billing, clean, types, versions
+from ledgerflow.plans.clock import REPORT_AS_OF, REPORT_AS_OF_JAKARTA
 from ledgerflow.plans.refine import date_sql
 from ledgerflow.schema import CREDIT_TYPE, DEBIT_TYPE, REFINED_WIDTHS, STAGED_COLUMNS
 from ledgerflow.session import read_table
 
-# Fixed UTC instant used by the table jobs so that their audit columns are
-# reproducible; 2025-12-01 18:00 UTC is 2025-12-02 01:00 in Jakarta.
-REPORT_AS_OF = "2025-12-01T18:00:00Z"
-REPORT_AS_OF_JAKARTA = "2025-12-02 01:00:00"
 
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.functions.casts import audit_timestamp, cast_bounded_text, cast_date, cast_whole_amount
 from ledgerflow.operators.clean import filter_required
+from ledgerflow.plans.clock import REPORT_AS_OF_JAKARTA
 from ledgerflow.schema import BUSINESS_COLUMNS, REFINED_WIDTHS
 
 
@@ -54,7 +55,7 @@ def date_sql(col: str) -> str:
 REFINE_TRANSACTIONS_SQL = f"""
 SELECT left(number, 256) AS number, {date_sql('date')} AS date, left(client_code, 20) AS client_code,
        CAST(round_even(amount, 0) AS INTEGER) AS amount, left(client_type, 10) AS client_type,
-       left(source_file, 256) AS source_file, TIMESTAMP '2025-12-02 01:00:00' AS insertdate
+       left(source_file, 256) AS source_file, TIMESTAMP '{REPORT_AS_OF_JAKARTA}' AS insertdate
 FROM stt_staged
 WHERE number IS NOT NULL AND date IS NOT NULL AND client_code IS NOT NULL
   AND amount IS NOT NULL AND NOT isnan(amount) AND client_type IS NOT NULL
