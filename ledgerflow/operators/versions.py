@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.schema import SOURCE_FILE, VERSION_TIEBREAK
+from ledgerflow.session import shared_root
 
 # Keys with more rows than this are ranked by a distributed sort, not in one task.
 HOT_KEY_ROWS = 20_000_000
@@ -75,6 +76,8 @@ def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str, rows:
             .withColumn("__pid", F.spark_partition_id())
             .withColumn("__id", F.monotonically_increasing_id()))
     # Fix row positions once: the offsets below and the final join read the same layout.
+    # The checkpoint goes to the shared checkpoint folder (registered here if unset).
+    shared_root(spark)
     laid = laid.checkpoint(eager=True)
     counts = laid.groupBy("__pid", key).agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)

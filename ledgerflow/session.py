@@ -45,10 +45,8 @@ def shared_root(spark: SparkSession) -> str:
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     if warehouse.startswith("file:"):
         warehouse = warehouse[len("file:"):]
-    root = os.path.join(warehouse, "_ledgerflow_checkpoints")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(os.path.join(warehouse, "_ledgerflow_checkpoints"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
