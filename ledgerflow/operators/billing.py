@@ -53,23 +53,29 @@ def attach_group_count(df: DataFrame, counts: DataFrame, keys: Sequence[str] = M
 
 
 def mart_from_latest(latest: DataFrame, as_of=None, keys: Sequence[str] = MART_KEYS,
-                     type_col: str = "client_type", keep_type: bool = False) -> DataFrame:
+                     type_col: str = "client_type", keep_type: bool = False, ordered: bool = False) -> DataFrame:
     """Daily billing rows from latest versions.
 
     One row per (date, client, type, insertdate); ``stt_count`` is the size of
     the whole (date, client, type) group whatever the insertdate. The type is
     grouped on but not published, so a client may get two rows on one day.
+    With ``keep_type`` the hidden type is kept as a column after ``client_code``.
 
     Plan: one hash aggregation over the latest rows, then a window over the
     aggregated rows (small) to spread the group count over insertdate splits.
-    With ``keep_type`` the hidden type is kept as a column after ``client_code``.
+    With ``ordered`` the aggregated rows are range-partitioned by (date,
+    client_code) once: that exchange serves both the window, whose keys
+    include that prefix, and the report order, which only needs a sort within
+    each range.
     """
     grouped = latest.groupBy(*keys, "insertdate").agg(
         F.count(F.lit(1)).alias("__n"),
         F.sum(F.col("amount").cast("bigint")).alias("__total"),
     )
+    if ordered:
+        grouped = grouped.repartitionByRange(F.col("date").asc_nulls_last(), F.col("client_code").asc_nulls_last())
     group_total = F.sum("__n").over(Window.partitionBy(*keys))
-    return grouped.select(
+    out = grouped.select(
         "date", "client_code", *([type_col] if keep_type else []),
         group_total.cast("bigint").alias("stt_count"),
         value_when(type_col, DEBIT_TYPE, "__total").cast("bigint").alias("debit"),
@@ -77,6 +83,9 @@ def mart_from_latest(latest: DataFrame, as_of=None, keys: Sequence[str] = MART_K
         F.col("insertdate"),
         audit_timestamp(as_of).alias("updatedate"),
     )
+    if ordered:
+        out = out.sortWithinPartitions(F.col("date").asc_nulls_last(), F.col("client_code").asc_nulls_last())
+    return out
 
 
 def sort_report(df: DataFrame, cols: Sequence[str] = ("date", "client_code"),

@@ -5,8 +5,9 @@ per date, client and hidden client type the count of transactions and their
 debit (type C) or credit (type V) total, stamped with the publication time.
 
 Physical plan: one shuffle of refined rows by ``number`` (after a map-side
-top-1 per number), one hash aggregation by group, a window over the
-aggregated rows, and a range sort of the (small) result. Nothing is filtered
+top-1 per number), one hash aggregation by group, then one range exchange
+of the (small) aggregated rows by (date, client_code) that serves both the
+group-count window and the report order. Nothing is filtered
 before the latest version is chosen: a newer version can move a transaction
 to another date, client or type.
 """
@@ -36,7 +37,9 @@ MART_TABLE = "dmart.billing_mart"
 def billing_mart(refined_rows: DataFrame, as_of=None, collation: str | None = None) -> DataFrame:
     """Daily billing per client and hidden type, sorted by date then client code."""
     latest = latest_per_key(refined_rows, collation=collation)
-    return sort_report(mart_from_latest(latest, as_of), collation=collation)
+    if collation:
+        return sort_report(mart_from_latest(latest, as_of), collation=collation)
+    return mart_from_latest(latest, as_of, ordered=True)
 
 
 def mart_sql(source: str, stamp: str = REPORT_AS_OF_JAKARTA) -> str:
