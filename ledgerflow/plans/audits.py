@@ -346,3 +346,33 @@ def load_row_count(staged_rows: DataFrame, as_of=None) -> DataFrame:
 def run_load_row_count(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Row counts of each layer of a billing run over the staging snapshot."""
     return load_row_count(staged(spark, data_dir), as_of)
+
+
+MART_PUBLICATION_DIFF_SQL = f"""
+WITH f AS (SELECT date, client_code, stt_count, debit, credit FROM ({mart_sql('stt_refined')})),
+p AS (SELECT date, client_code, stt_count, debit, credit FROM billing_published)
+SELECT *, 'added' AS change FROM (SELECT * FROM f EXCEPT ALL SELECT * FROM p)
+UNION ALL
+SELECT *, 'removed' AS change FROM (SELECT * FROM p EXCEPT ALL SELECT * FROM f)
+"""
+
+DIFF_COLUMNS = ("date", "client_code", "stt_count", "debit", "credit")
+
+
+def mart_publication_diff(fresh: DataFrame, published_rows: DataFrame) -> DataFrame:
+    """Rows a fresh mart would add to or remove from the published mart, timestamps ignored.
+
+    Rows compare on all published values, NULL equal to NULL, and as
+    multisets: ``exceptAll`` counts copies on both sides with one shuffle and
+    keeps the surplus, so a repeated row that appears once more on one side is
+    reported once.
+    """
+    f = fresh.select(*DIFF_COLUMNS)
+    p = published_rows.select(*DIFF_COLUMNS)
+    return (f.exceptAll(p).withColumn("change", F.lit("added"))
+            .unionByName(p.exceptAll(f).withColumn("change", F.lit("removed"))))
+
+
+def run_mart_publication_diff(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Rows added to and removed from the published mart by a fresh mart of the refined table."""
+    return mart_publication_diff(billing_mart(refined(spark, data_dir), as_of), published(spark, data_dir))
