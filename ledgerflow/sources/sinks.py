@@ -1,8 +1,8 @@
-"""Writers that replace a layer's data without ever exposing a partial result.
+"""Writers for the layers that never expose a partial result.
 
 Spark's ``mode("overwrite")`` removes the old data before the new data is
-complete, so a failed job would leave nothing. Instead every writer here
-writes the new data beside the old and swaps it in only after the write
+complete, so a failed job would leave nothing. The replacing writers here
+write the new data beside the old and swap it in only after the write
 succeeded:
 
 * Parquet snapshots are folders. The new snapshot is written to a sibling
@@ -10,6 +10,10 @@ succeeded:
   for the operator's retention policy) and the new one renamed into place.
 * Catalog tables are written as a side table, then renamed into place; the
   replaced table is dropped only after the rename succeeded.
+
+``write_rows_appended`` adds files to a snapshot (a job commits all its files
+or none), and ``write_delimited`` exports to a new folder. Each writer counts
+the rows it writes with an observation on the same job, not a second pass.
 """
 
 from __future__ import annotations
