@@ -44,12 +44,6 @@ def rename_path(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
-    """(name, is_directory, length) of each entry directly in ``path``."""
-    fs, hpath, _ = _hadoop_fs(spark, path)
-    return [(s.getPath().getName(), bool(s.isDirectory()), int(s.getLen())) for s in fs.listStatus(hpath)]
-
-
 @dataclass
 class WriteReport:
     """What a replacing write did."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from ledgerflow.plans.mart import billing_mart
 from ledgerflow.plans.refine import refine_transactions
