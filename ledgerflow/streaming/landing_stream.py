@@ -28,7 +28,9 @@ Versions query (``start_versions_stream``)
     the current billing per group: a correction moves a transaction out of
     its old group, and a group whose count returns to zero disappears. The
     state only ever moves to a greater version, so replays and repeated files
-    change nothing.
+    change nothing. ``start_versions_from_staged`` runs the same operator on
+    the staging query's staged-row log instead of the files, so each file is
+    parsed once.
 """
 
 from __future__ import annotations
@@ -236,7 +238,36 @@ def _group_deltas(changes: DataFrame) -> DataFrame:
 def start_versions_stream(files_stream: DataFrame, layout: StreamLayout, as_of=None, folder: str = "landing",
                           trigger: dict | None = None) -> StreamingQuery:
     """Maintain latest versions and billing deltas of arriving files in ``layout``."""
-    refined_stream = refine_transactions(stage_fixed(files_stream, folder), as_of)
+    return _start_versions(refine_transactions(stage_fixed(files_stream, folder), as_of), layout, trigger)
+
+
+def staged_row_stream(spark: SparkSession, layout: StreamLayout, max_files_per_trigger: int | None = 100) -> DataFrame:
+    """The staging query's staged rows, read back as a stream of new files in its log.
+
+    A staging batch replayed after a failure rewrites its rows under new file
+    names; those rows are identical, and files it replaced are skipped.
+    """
+    schema = T.StructType(list(STAGED_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(layout.staged).drop("batch_id")
+
+
+def start_versions_from_staged(spark: SparkSession, layout: StreamLayout, as_of=None,
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Maintain latest versions and billing deltas from the staging query's output.
+
+    Files are parsed once, by the staging query; this query refines its rows.
+    Rows delivered twice cannot change the per-number state, which only moves
+    to a greater version.
+    """
+    staged = staged_row_stream(spark, layout)
+    return _start_versions(refine_transactions(staged, as_of), layout, trigger, name="versions_from_staged")
+
+
+def _start_versions(refined_stream: DataFrame, layout: StreamLayout, trigger: dict | None,
+                    name: str = "versions") -> StreamingQuery:
     changes = version_changes(refined_stream)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -249,7 +280,7 @@ def start_versions_stream(files_stream: DataFrame, layout: StreamLayout, as_of=N
             batch.unpersist()
 
     writer = (changes.writeStream.foreachBatch(per_batch)
-              .option("checkpointLocation", layout.checkpoint("versions")))
+              .option("checkpointLocation", layout.checkpoint(name)))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 

@@ -47,3 +47,23 @@ def test_folder_stream_survives_restarts_and_applies_corrections(spark, scratch)
 
     run_both()
     assert ls.staged_rows(spark, layout).count() == 5
+
+
+def test_versions_from_the_staged_log_match_the_file_stream(spark, scratch):
+    root = os.path.join(scratch, "stream_drop_staged")
+    os.makedirs(os.path.join(root, "landing"))
+    by_files = ls.StreamLayout(os.path.join(scratch, "stream_by_files"))
+    by_staged = ls.StreamLayout(os.path.join(scratch, "stream_by_staged"))
+    _drop(root, "stt_1.csv", "A1,2025-12-01,K1,10,C\nA2,2025-12-01,K1,5,C\n")
+    for name, body in [(None, None), ("stt_2.csv", "A1,2025-12-02,K1,99,V\nA3,bad,K1,,C\n"),
+                       ("stt_0.csv", "A2,2025-12-01,K9,1000,C\n")]:
+        if name:
+            _drop(root, name, body)
+        ls.start_staging_stream(ls.landing_file_stream(spark, root), by_staged).awaitTermination()
+        ls.start_versions_from_staged(spark, by_staged, "2025-12-01T18:00:00Z").awaitTermination()
+        ls.start_versions_stream(ls.landing_file_stream(spark, root), by_files, "2025-12-01T18:00:00Z") \
+            .awaitTermination()
+    assert sorted(tuple(r) for r in ls.billing_groups(spark, by_staged).collect()) == \
+        sorted(tuple(r) for r in ls.billing_groups(spark, by_files).collect())
+    assert sorted(tuple(r) for r in ls.latest_versions(spark, by_staged).collect()) == \
+        sorted(tuple(r) for r in ls.latest_versions(spark, by_files).collect())
