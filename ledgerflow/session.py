@@ -52,3 +52,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared root for one job run."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module) -> None:
+    """Send ``module``'s functions to Python workers by value rather than by name.
+
+    Functions run by ``mapInArrow`` or ``applyInPandasWithState`` are then
+    usable on executors where the package is not installed.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)

@@ -29,11 +29,13 @@ does not care which reader produced them.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import ship_with_tasks
 from ledgerflow.sources.csv_text import record_fields
 
 # Largest number of blocks whose summary is broadcast to every task.
@@ -151,3 +153,8 @@ def split_csv_records(spark: SparkSession, paths: Sequence[str], relative: F.Col
         (F.col("record_no") - 1).cast("bigint").alias("row_no"),
         "header",
         record_fields(F.col("text")).alias("fields"))
+
+
+# The functions above run in Python workers. Shipping this module by value
+# with them means executors need no installed copy of the package.
+ship_with_tasks(sys.modules[__name__])

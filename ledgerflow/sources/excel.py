@@ -24,6 +24,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from ledgerflow.session import ship_with_tasks
+
 ROWS_SCHEMA = ("file_path string, file_name string, row_no bigint, "
                "header array<string>, fields array<string>")
 
@@ -275,3 +278,8 @@ def excel_headers(files: DataFrame) -> DataFrame:
     """Each .xlsx file's header row: file_path, file_name, header."""
     return (files.select("file_path", "file_name", "content").mapInArrow(_headers, ROWS_SCHEMA)
             .select("file_path", "file_name", "header"))
+
+
+# The functions above run in Python workers. Shipping this module by value
+# with them means executors need no installed copy of the package.
+ship_with_tasks(sys.modules[__name__])

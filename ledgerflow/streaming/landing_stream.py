@@ -35,6 +35,7 @@ Versions query (``start_versions_stream``)
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,7 @@ from ledgerflow.operators.versions import latest_per_key
 from ledgerflow.plans.refine import refine_transactions
 from ledgerflow.plans.staging import bind_columns, landing_records
 from ledgerflow.schema import CREDIT_TYPE, DEBIT_TYPE, SOURCE_FILE, STAGED_SCHEMA
+from ledgerflow.session import ship_with_tasks
 from ledgerflow.sources.landing import readable
 
 # Staged columns in landing order (the file name last), with fixed types.
@@ -314,3 +316,8 @@ def billing_groups(spark: SparkSession, layout: StreamLayout) -> DataFrame:
         "date", "client_code", "client_type", F.col("stt_count").cast("bigint").alias("stt_count"),
         F.when(F.col("client_type") == DEBIT_TYPE, F.col("total")).cast("bigint").alias("debit"),
         F.when(F.col("client_type") == CREDIT_TYPE, F.col("total")).cast("bigint").alias("credit"))
+
+
+# The functions above run in Python workers. Shipping this module by value
+# with them means executors need no installed copy of the package.
+ship_with_tasks(sys.modules[__name__])
