@@ -89,6 +89,18 @@ def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str, rows:
     return joined.withColumn(name, rank).drop("__salt", "__pid", "__id", "__first", "__start")
 
 
+def _split_hot(df: DataFrame, key: str, hot_rows: int):
+    """(ordinary rows, hot-key rows, estimated hot rows), or None when no key is hot."""
+    hot = hot_keys(df, key, hot_rows)
+    stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("__n").alias("rows")).first()
+    if stats["keys"] == 0:
+        return None
+    hot = hot.select(key)
+    hot = F.broadcast(hot) if stats["keys"] <= BROADCAST_HOT_KEYS else hot
+    is_hot = df[key].eqNullSafe(hot[key])
+    return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi"), int(stats["rows"])
+
+
 def rank_versions(df: DataFrame, key: str = "number", version: str = SOURCE_FILE,
                   tiebreak: Sequence[str] = VERSION_TIEBREAK, collation: str | None = None,
                   name: str = "rn", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -100,17 +112,12 @@ def rank_versions(df: DataFrame, key: str = "number", version: str = SOURCE_FILE
     """
     order = _order(df, version, tiebreak, collation)
     w = Window.partitionBy(key).orderBy(*order)
-    hot = hot_keys(df, key, hot_rows)
-    stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("__n").alias("rows")).first()
-    if stats["keys"] == 0:
+    split = _split_hot(df, key, hot_rows)
+    if split is None:
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-    hot = hot.select(key)
-    hot = F.broadcast(hot) if stats["keys"] <= BROADCAST_HOT_KEYS else hot
-    is_hot = df[key].eqNullSafe(hot[key])
-    cool = df.join(hot, is_hot, "left_anti")
-    warm = df.join(hot, is_hot, "left_semi")
+    cool, warm, rows = split
     return (cool.withColumn(name, F.row_number().over(w).cast("bigint"))
-            .unionByName(_rank_spread(warm, key, order, name, int(stats["rows"]))))
+            .unionByName(_rank_spread(warm, key, order, name, rows)))
 
 
 def latest_per_key(df: DataFrame, key: str = "number", version: str = SOURCE_FILE,
@@ -129,13 +136,25 @@ def superseded_versions(df: DataFrame, key: str = "number", version: str = SOURC
                         tiebreak: Sequence[str] = VERSION_TIEBREAK, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every version that is not the latest, with ``winning_file``, the latest version's file.
 
-    The ranks come from ``rank_versions`` (hot keys spread over many tasks);
-    the winner per key comes from ``latest_per_key`` and is joined back on the
-    key, one row per key on that side.
+    Ordinary keys get their rank and their winner's file from one window (one
+    shuffle). Hot keys are ranked by the spread sort; their winners (one row
+    per hot key, so few) are broadcast back to their rows.
     """
-    ranked = rank_versions(df, key, version, tiebreak, name="__rn", hot_rows=hot_rows)
-    winners = latest_per_key(df, key, version, tiebreak).select(key, F.col(version).alias("winning_file"))
-    return ranked.where(F.col("__rn") > 1).drop("__rn").join(winners, key)
+    order = _order(df, version, tiebreak, None)
+    w = Window.partitionBy(key).orderBy(*order)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("__rn", F.row_number().over(w))
+                .withColumn("winning_file", F.first(F.col(version)).over(w)))
+
+    split = _split_hot(df, key, hot_rows)
+    if split is None:
+        return by_window(df).where(F.col("__rn") > 1).drop("__rn")
+    cool, warm, rows = split
+    spread = _rank_spread(warm, key, order, "__rn", rows)
+    winners = spread.where(F.col("__rn") == 1).select(key, F.col(version).alias("winning_file"))
+    hot_part = spread.where(F.col("__rn") > 1).join(F.broadcast(winners), key)
+    return by_window(cool).where(F.col("__rn") > 1).drop("__rn").unionByName(hot_part.drop("__rn"))
 
 
 def version_history(df: DataFrame, key: str = "number", version: str = SOURCE_FILE) -> DataFrame:
