@@ -19,8 +19,8 @@ records back together without reading any block twice:
    joined in order, so a shuffle moves just those lines.
 
 A line starts a record when it is not empty and the quotes before it are
-balanced. Spark's line reader ends lines at LF, CR LF or CR and drops the
-ending, so a line break inside a quoted field comes back as LF.
+balanced. Lines are split at LF only and keep a CR before it, so a CR LF
+inside a quoted field comes back exactly; the CR ending a record is dropped.
 
 The records have the same columns as the whole-file parser
 (file_path, file_name, row_no, header, fields), so the rest of staging
@@ -62,7 +62,7 @@ def _mark_lines(batches):
         blocks = batch.column("block").to_numpy(zero_copy_only=False)
         lines = batch.column("line")
         q = (pc.count_substring(lines, '"').to_numpy(zero_copy_only=False).astype(np.int64) % 2)
-        nonblank = (pc.utf8_length(lines).to_numpy(zero_copy_only=False) > 0)
+        nonblank = (pc.utf8_length(pc.utf8_rtrim(lines, characters="\r")).to_numpy(zero_copy_only=False) > 0)
         prefix = np.empty(n, dtype=np.int64)
         c0 = np.empty(n, dtype=np.int64)
         c1 = np.empty(n, dtype=np.int64)
@@ -114,7 +114,7 @@ def split_csv_records(spark: SparkSession, paths: Sequence[str], relative: F.Col
     ``relative`` maps the absolute ``path`` column to the landing-relative
     ``file_path`` (default: the absolute path).
     """
-    lines = spark.read.format("text").load(list(paths)).select(
+    lines = spark.read.format("text").option("lineSep", "\n").load(list(paths)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"))
@@ -130,17 +130,18 @@ def split_csv_records(spark: SparkSession, paths: Sequence[str], relative: F.Col
     placed = marked.join(offsets, ["path", "block"])
     inside = (F.col("p0") + F.col("prefix")) % 2 == 1
     record_no = F.col("offset") + F.when(F.col("p0") == 0, F.col("c0")).otherwise(F.col("c1"))
-    starts = ~inside & (F.length("line") > 0)
+    starts = ~inside & (F.length(F.regexp_replace("line", "\r$", "")) > 0)
     placed = placed.select("path", "block", "pos", "line", "q", starts.alias("starts"), inside.alias("inside"),
                            record_no.alias("record_no"))
     # A record is one line when it starts outside quotes and its own quotes balance;
     # empty lines outside quotes belong to no record.
     single = placed.where(F.col("starts") & (F.col("q") == 0)).select(
-        "path", "record_no", F.col("line").alias("text"))
+        "path", "record_no", F.regexp_replace("line", "\r$", "").alias("text"))
     spanning = placed.where((F.col("starts") & (F.col("q") == 1)) | F.col("inside"))
     joined = (spanning.groupBy("path", "record_no")
-              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "pos", "line"))),
-                                            lambda s: s["line"]), "\n").alias("text")))
+              .agg(F.regexp_replace(F.array_join(
+                  F.transform(F.array_sort(F.collect_list(F.struct("block", "pos", "line"))), lambda s: s["line"]),
+                  "\n"), "\r$", "").alias("text")))
     records = single.unionByName(joined)
     headers = records.where(F.col("record_no") == 1).select(
         "path", record_fields(F.regexp_replace("text", r"^\uFEFF", "")).alias("header"))

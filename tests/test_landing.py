@@ -325,3 +325,24 @@ def test_append_to_snapshot_appends_files_when_the_schema_fits(spark, scratch):
     assert before < set(os.listdir(snapshot))
     got = sorted((r.number, r.amount, r.source_file) for r in spark.read.parquet(snapshot).collect())
     assert got == [("A1", 1.5, "a.csv"), ("B1", 2.0, "b.csv")]
+
+
+def test_split_reading_keeps_crlf_inside_quotes(spark, scratch):
+    from ledgerflow.sources.csv_split import split_csv_records
+    # Made-up rows with CR LF line ends, blank lines and CR LF inside quoted fields.
+    text = "number,note,amount\r\n"
+    for i in range(120):
+        text += f'A{i},"first\r\nsecond {i}",{i}\r\n' if i % 5 == 0 else f"A{i},n{i},{i}\r\n"
+        if i % 9 == 0:
+            text += "\r\n"
+    path = os.path.join(scratch, "crlf_big.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        got = sorted((r.row_no, tuple(r.fields)) for r in split_csv_records(spark, [path]).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    assert got == [(i + 1, tuple(r)) for i, r in enumerate(records[1:])]
