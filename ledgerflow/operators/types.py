@@ -19,7 +19,7 @@ DEFAULT_KEEP_TEXT = ("source_file", "date")
 def infer_column_types(df: DataFrame, keep_text: Sequence[str] = DEFAULT_KEEP_TEXT) -> DataFrame:
     """Give each text column the narrowest of bigint, double, boolean or string.
 
-    Each column is judged once over all rows, in one global aggregation that
+    Each column is decided once over all rows, in one global aggregation that
     returns a single row: bigint if every non-NULL value is a signed integer
     within 64 bits, double if every one is a decimal or exponent number, boolean
     if every one is true/false in any case, else string. A column without any
