@@ -124,7 +124,7 @@ def test_real_workbooks_have_business_headers(spark, small_dir):
     assert heads and all({"number", "date", "amount"} <= set(h.header) for h in heads)
 
 
-# The golden landing folder: four CSV files plus two files that give no rows.
+# The golden landing folder, made up for the tests: four CSV files plus two files that give no rows.
 GOLDEN = {
     "landing/stt_1.csv": ("number,date,client_code,amount,client_type\n"
                           "A1,2025-12-01,K1,100,C\nA2,2025-12-01,K1,50,C\nA3,2025-12-01,K1,70,V\n"
@@ -210,6 +210,7 @@ def test_read_landing_folder(spark, scratch):
 
 
 def test_late_landing_files(spark):
+    # Made-up files and arrival times.
     rows = [
         ("landing/on_time.csv", "number,date\nA1,2025-12-01\nA2,12/3/2025\n", dt.datetime(2025, 12, 5, 9, 0)),
         ("landing/late.csv", "number,date\nB1,2025-11-20\nB2,bad\nB3,NA\n", dt.datetime(2025, 12, 5, 9, 0)),

@@ -79,6 +79,7 @@ def test_union_by_name_widens_and_keeps_duplicates(spark):
     assert got == [(1.0, "x", None), (1.0, "x", None), (2.5, "2025-12-01", 7)]
 
 
+# Rows built in these tests are made up.
 REFINED = ("number string, date date, client_code string, amount int, client_type string, "
            "source_file string, insertdate timestamp_ntz")
 

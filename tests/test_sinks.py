@@ -48,6 +48,7 @@ def test_promote_drops_the_source_only_after_success(spark):
 
 
 def test_delimited_export_round_trips_awkward_text(spark, scratch):
+    # Made-up values with tabs, quotes, line breaks, padding and a literal \N.
     rows = [
         ("A1", "tab\there", "quote \"q\"", 1.5, "line\nbreak", "f.csv", "  padded  ", math.nan),
         ("A2", "", None, None, "C", "f.csv", "x", 0.1 + 0.2),

@@ -7,6 +7,7 @@ import os
 
 from ledgerflow.streaming import landing_stream as ls
 
+# Landing files below are made up for the tests.
 HEADER = "number,date,client_code,amount,client_type\n"
 
 
