@@ -81,9 +81,11 @@ def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str, rows:
     laid = laid.checkpoint(eager=True)
     counts = laid.groupBy("__pid", key).agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (partition, hot key): bounded by partitions x hot keys.
+    # One row per (partition, hot key). Partitions hold contiguous key ranges, so
+    # there are at most partitions + hot keys - 1 such rows; broadcast below a limit.
     offsets = counts.withColumn("__start", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    joined = laid.join(F.broadcast(offsets), (laid["__pid"] == offsets["__pid"])
+    small = parts + BROADCAST_HOT_KEYS <= 2 * BROADCAST_HOT_KEYS
+    joined = laid.join(F.broadcast(offsets) if small else offsets, (laid["__pid"] == offsets["__pid"])
                        & laid[key].eqNullSafe(offsets[key])).select(laid["*"], "__first", "__start")
     rank = (F.col("__id") - F.col("__first") + 1 + F.col("__start")).cast("bigint")
     return joined.withColumn(name, rank).drop("__salt", "__pid", "__id", "__first", "__start")
