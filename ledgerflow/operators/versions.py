@@ -66,8 +66,8 @@ def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
             .where(F.col("__n") > F.lit(threshold // 2)))
 
 
-def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str, rows: int) -> DataFrame:
-    """Rank the ``rows`` rows of hot keys with a range-partitioned sort and per-partition offsets."""
+def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str, rows: int, keys: int) -> DataFrame:
+    """Rank the ``rows`` rows of ``keys`` hot keys with a range-partitioned sort and per-partition offsets."""
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_SPREAD_PARTITION))
     sort_cols = [F.col(key).asc_nulls_first()] + order + [F.col("__salt").asc()]
@@ -84,7 +84,7 @@ def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str, rows:
     # One row per (partition, hot key). Partitions hold contiguous key ranges, so
     # there are at most partitions + hot keys - 1 such rows; broadcast below a limit.
     offsets = counts.withColumn("__start", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    small = parts + BROADCAST_HOT_KEYS <= 2 * BROADCAST_HOT_KEYS
+    small = parts + keys <= 2 * BROADCAST_HOT_KEYS
     joined = laid.join(F.broadcast(offsets) if small else offsets, (laid["__pid"] == offsets["__pid"])
                        & laid[key].eqNullSafe(offsets[key])).select(laid["*"], "__first", "__start")
     rank = (F.col("__id") - F.col("__first") + 1 + F.col("__start")).cast("bigint")
@@ -92,7 +92,7 @@ def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str, rows:
 
 
 def _split_hot(df: DataFrame, key: str, hot_rows: int):
-    """(ordinary rows, hot-key rows, estimated hot rows), or None when no key is hot."""
+    """(ordinary rows, hot-key rows, estimated hot rows, hot keys), or None when no key is hot."""
     hot = hot_keys(df, key, hot_rows)
     stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("__n").alias("rows")).first()
     if stats["keys"] == 0:
@@ -100,7 +100,8 @@ def _split_hot(df: DataFrame, key: str, hot_rows: int):
     hot = hot.select(key)
     hot = F.broadcast(hot) if stats["keys"] <= BROADCAST_HOT_KEYS else hot
     is_hot = df[key].eqNullSafe(hot[key])
-    return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi"), int(stats["rows"])
+    return (df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi"),
+            int(stats["rows"]), int(stats["keys"]))
 
 
 def rank_versions(df: DataFrame, key: str = "number", version: str = SOURCE_FILE,
@@ -117,9 +118,9 @@ def rank_versions(df: DataFrame, key: str = "number", version: str = SOURCE_FILE
     split = _split_hot(df, key, hot_rows)
     if split is None:
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-    cool, warm, rows = split
+    cool, warm, rows, keys = split
     return (cool.withColumn(name, F.row_number().over(w).cast("bigint"))
-            .unionByName(_rank_spread(warm, key, order, name, rows)))
+            .unionByName(_rank_spread(warm, key, order, name, rows, keys)))
 
 
 def latest_per_key(df: DataFrame, key: str = "number", version: str = SOURCE_FILE,
@@ -152,10 +153,11 @@ def superseded_versions(df: DataFrame, key: str = "number", version: str = SOURC
     split = _split_hot(df, key, hot_rows)
     if split is None:
         return by_window(df).where(F.col("__rn") > 1).drop("__rn")
-    cool, warm, rows = split
-    spread = _rank_spread(warm, key, order, "__rn", rows)
+    cool, warm, rows, keys = split
+    spread = _rank_spread(warm, key, order, "__rn", rows, keys)
     winners = spread.where(F.col("__rn") == 1).select(key, F.col(version).alias("winning_file"))
-    hot_part = spread.where(F.col("__rn") > 1).join(F.broadcast(winners), key)
+    winners = F.broadcast(winners) if keys <= BROADCAST_HOT_KEYS else winners
+    hot_part = spread.where(F.col("__rn") > 1).join(winners, key)
     return by_window(cool).where(F.col("__rn") > 1).drop("__rn").unionByName(hot_part.drop("__rn"))
 
 
