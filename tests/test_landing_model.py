@@ -149,5 +149,21 @@ def test_staging_and_refine_match_the_model(spark, data_root, folder):
     if bad_dates:
         with pytest.raises(Exception, match="unparseable date"):
             refined.collect()
-    else:
-        assert Counter(tuple(r) for r in refined.collect()) == Counter(refined_model)
+        return
+    assert Counter(tuple(r) for r in refined.collect()) == Counter(refined_model)
+
+    arrived = {f["file_name"]: f["modified_at"] for f in pq.read_table(
+        os.path.join(data_dir, "stt_file.parquet"), columns=["file_name", "modified_at"]).to_pylist()}
+    files_of = {}
+    for number, _, _, _, _, source in refined_model:
+        files_of.setdefault(number, set()).add(source)
+    want = {}
+    for number, names in files_of.items():
+        by_name = max(names)
+        by_arrival = max(names, key=lambda n: (arrived[n], n))
+        if by_name != by_arrival:
+            want[number] = (by_name, arrived[by_name], by_arrival, arrived[by_arrival])
+    got = {r.number: (r.name_winner, r.name_winner_arrived, r.arrival_winner, r.arrival_winner_arrived)
+           for r in landing_jobs.arrival_order_conflicts(refine_transactions(rows, "2025-12-01T18:00:00Z"),
+                                                         store).collect()}
+    assert got == want
