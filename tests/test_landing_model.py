@@ -45,7 +45,7 @@ def model_files(data_dir):
     return out
 
 
-def bound_rows(files, columns):
+def bound_rows(files, columns, tokens=MISSING_TOKENS):
     rows = []
     for name, header, data in files:
         index = {}
@@ -57,7 +57,7 @@ def bound_rows(files, columns):
             for c in columns:
                 i = index.get(c.lower())
                 v = fields[i] if i is not None and i < len(fields) else None
-                row[c] = None if v in MISSING_TOKENS else v
+                row[c] = None if v in tokens else v
             row["source_file"] = name
             rows.append(row)
     return rows
@@ -167,3 +167,19 @@ def test_staging_and_refine_match_the_model(spark, data_root, folder):
            for r in landing_jobs.arrival_order_conflicts(refine_transactions(rows, "2025-12-01T18:00:00Z"),
                                                          store).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_raw_scans_match_the_model(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    files = model_files(data_dir)
+    store = read_table(spark, data_dir, "stt_file")
+    for suffix, job in ((".csv", landing_jobs.scan_csv), (".xlsx", landing_jobs.scan_excel)):
+        chosen = [f for f in files if f[0].lower().endswith(suffix)]
+        columns = staging.order_columns([h for _, header, _ in chosen for h in header])
+        got = job(store)
+        assert got.columns == columns + ["source_file"]
+        want = Counter(tuple(r[c] for c in got.columns) for r in bound_rows(chosen, columns, tokens=()))
+        assert Counter(tuple(r) for r in got.collect()) == want
+    tagged = Counter(tuple(r) for r in landing_jobs.run_tag_source_file(spark, data_dir).collect())
+    assert tagged == Counter((r["number"], r["source_file"]) for r in bound_rows(files, ["number"], tokens=()))
