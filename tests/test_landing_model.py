@@ -183,3 +183,16 @@ def test_raw_scans_match_the_model(spark, data_root, folder):
         assert Counter(tuple(r) for r in got.collect()) == want
     tagged = Counter(tuple(r) for r in landing_jobs.run_tag_source_file(spark, data_dir).collect())
     assert tagged == Counter((r["number"], r["source_file"]) for r in bound_rows(files, ["number"], tokens=()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_append_new_files_matches_the_model(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    staged = read_table(spark, data_dir, "stt_staged")
+    known = {r.source_file for r in staged.select("source_file").distinct().collect()}
+    new = [f for f in model_files(data_dir) if f[0] not in known]
+    out = landing_jobs.run_append_new_files(spark, data_dir)
+    assert out.columns[:len(staged.columns)] == staged.columns
+    assert out.count() == staged.count() + sum(len(rows) for _, _, rows in new)
+    appended = Counter(r.source_file for r in out.where(~out.source_file.isin(list(known))).collect())
+    assert appended == Counter({name: len(rows) for name, _, rows in new if rows})
