@@ -207,7 +207,7 @@ def parse_landing_folder(spark: SparkSession, root: str, folder: str = "landing"
     """
     from ledgerflow.sources.csv_split import split_csv_records
     from ledgerflow.sources.landing import read_landing_folder, relative_path
-    files = read_landing_folder(spark, root, folder=folder)
+    files = read_landing_folder(spark, root, folder=folder, recursive=False)
     names = readable(files.select("file_path", "file_name", "size_bytes"), folder)
     if not names.limit(1).count():
         return None

@@ -18,8 +18,15 @@ EXCEL = "excel"
 UNSUPPORTED = "unsupported"
 
 
-def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*", folder: str = "landing") -> DataFrame:
-    """Every file under ``root`` as a landing-store table (paths relative to ``root``).
+def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*", folder: str = "landing",
+                        recursive: bool = True) -> DataFrame:
+    """Files under ``root`` as a landing-store table (paths relative to ``root``).
+
+    With ``recursive`` every file below ``root`` is listed, which the reports
+    need (subfolder files are reported as skipped); select only names and
+    sizes and ``binaryFile`` reads no file bytes. Without it only the files
+    directly in ``root/folder`` are loaded, which is all staging reads, so
+    archives in subfolders are never read.
 
     ``binaryFile`` lists files in parallel and reads each file's bytes on an
     executor. Spark's file listing skips names starting with ``_`` or ``.``.
@@ -31,8 +38,11 @@ def read_landing_folder(spark: SparkSession, root: str, pattern: str = "*", fold
     blocked = underscore_data_files(spark, f"{base}/{folder}")
     if blocked:
         raise ValueError(f"data files whose names start with '_' cannot be read: {', '.join(blocked[:10])}")
-    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", pattern).load(base))
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+    if recursive:
+        raw = reader.option("recursiveFileLookup", "true").load(base)
+    else:
+        raw = reader.load(f"{base}/{folder}")
     path = relative_path(F.col("path"), base)
     return raw.select(
         path.alias("file_path"),
