@@ -68,3 +68,41 @@ def test_versions_from_the_staged_log_match_the_file_stream(spark, scratch):
         sorted(tuple(r) for r in ls.billing_groups(spark, by_files).collect())
     assert sorted(tuple(r) for r in ls.latest_versions(spark, by_staged).collect()) == \
         sorted(tuple(r) for r in ls.latest_versions(spark, by_files).collect())
+
+
+def _forget_last_commit(checkpoint: str) -> int:
+    """Make the next start replay the last micro-batch, as after a failure before its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return last
+
+
+def test_replayed_batches_neither_lose_nor_repeat_rows(spark, scratch):
+    root = os.path.join(scratch, "stream_replay")
+    os.makedirs(os.path.join(root, "landing"))
+    layout = ls.StreamLayout(os.path.join(scratch, "stream_replay_out"))
+    _drop(root, "stt_1.csv", "A1,2025-12-01,K1,10,C\nA2,2025-12-01,K1,,C\n")
+    _drop(root, "stt_2.csv", "A1,2025-12-01,K1,20,V\nA3,2025-12-02,K2,7,C\n")
+
+    def run_both():
+        ls.start_staging_stream(ls.landing_file_stream(spark, root), layout).awaitTermination()
+        ls.start_versions_stream(ls.landing_file_stream(spark, root), layout, "2025-12-01T18:00:00Z") \
+            .awaitTermination()
+
+    def snapshot():
+        return (sorted(tuple(r) for r in ls.staged_rows(spark, layout).collect()),
+                sorted(tuple(r) for r in ls.quarantined_rows(spark, layout).collect()),
+                sorted(tuple(r) for r in ls.billing_groups(spark, layout).collect()),
+                sorted(tuple(r) for r in ls.latest_versions(spark, layout).collect()))
+
+    run_both()
+    before = snapshot()
+    assert len(before[0]) == 4 and len(before[1]) == 1
+    replayed = {name: _forget_last_commit(layout.checkpoint(name)) for name in ("staging", "versions")}
+    run_both()
+    for name, batch in replayed.items():
+        assert os.path.exists(os.path.join(layout.checkpoint(name), "commits", str(batch)))
+    assert snapshot() == before
