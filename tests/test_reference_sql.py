@@ -66,6 +66,7 @@ CASES = {
     "approx_client_heavy_hitters": (reports.run_approx_client_heavy_hitters, reports.APPROX_CLIENT_HEAVY_HITTERS_SQL),
     "near_miss_client_types": (reports.run_near_miss_client_types, reports.NEAR_MISS_CLIENT_TYPES_SQL),
     "mart_publication_diff": (audits.run_mart_publication_diff, audits.MART_PUBLICATION_DIFF_SQL),
+    "client_code_variants": (reports.run_client_code_variants, reports.CLIENT_CODE_VARIANTS_SQL),
 }
 
 
