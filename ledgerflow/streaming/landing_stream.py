@@ -90,7 +90,9 @@ def landing_file_stream(spark: SparkSession, root: str, folder: str = "landing",
 
     Spark's file source remembers the files it has read in its checkpoint, so
     each arriving file is delivered once; ``max_files_per_trigger`` bounds a
-    micro-batch. Only top-level files of ``folder`` are watched.
+    micro-batch. Only top-level files of ``folder`` are watched. As with any
+    file source, a file must appear complete: write it elsewhere and move it
+    into the folder.
     """
     from ledgerflow.schema import LANDING_FILE_SCHEMA
     from ledgerflow.sources.landing import relative_path
