@@ -9,7 +9,8 @@ succeeded:
   folder, the current one is renamed aside (kept as ``<path>.replaced-<id>``
   for the operator's retention policy) and the new one renamed into place.
 * Catalog tables are written as a side table, then renamed into place; the
-  replaced table is dropped only after the rename succeeded.
+  replaced table is kept as ``<table>__replaced_<id>`` for the operator's
+  retention policy.
 
 ``write_rows_appended`` adds files to a snapshot (a job commits all its files
 or none), and ``write_delimited`` exports to a new folder. Each writer counts
@@ -100,7 +101,8 @@ def materialize_table(df: DataFrame, name: str, layer_location: str | None = Non
 
     The rows go to a side table first; the target is replaced only after the
     side table is complete, so readers see the old or the new table and a
-    failed query or write leaves the old table as it was.
+    failed query or write leaves the old table as it was. The replaced table
+    is renamed aside, not dropped.
     """
     spark = df.sparkSession
     layer, table = name.split(".", 1)
@@ -119,8 +121,6 @@ def materialize_table(df: DataFrame, name: str, layer_location: str | None = Non
         replaced = f"`{layer}`.`{table}__replaced_{run_id}`"
         spark.sql(f"ALTER TABLE {target} RENAME TO {replaced}")
     spark.sql(f"ALTER TABLE {side} RENAME TO {target}")
-    if replaced:
-        spark.sql(f"DROP TABLE {replaced}")
     return WriteReport(name, int(obs.get["rows"]), replaced)
 
 
