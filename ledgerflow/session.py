@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(master: str = "local[*]", app_name: str = "ledgerflow",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Start (or reuse) a session with adaptive execution on and the web UI off."""
+    """Start (or reuse) a session with adaptive execution on and the web UI off.
+
+    Streaming state (one entry per transaction number) is kept in RocksDB on
+    local disk with changelog checkpointing, so it is not bounded by executor
+    memory and each micro-batch uploads only its changes.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
@@ -18,6 +23,9 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerflow",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
