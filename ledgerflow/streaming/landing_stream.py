@@ -301,23 +301,98 @@ def quarantined_rows(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return spark.read.parquet(layout.quarantine).drop("batch_id")
 
 
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def latest_base(spark: SparkSession, layout: StreamLayout) -> tuple[int, str] | None:
+    """The newest complete compaction of the version logs: (last batch folded in, folder)."""
+    fs, root, jvm = _hadoop(spark, layout.root)
+    if not fs.exists(root):
+        return None
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("base-") and name[5:].isdigit():
+            folder = f"{layout.root}/{name}"
+            done = all(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{part}/_SUCCESS"))
+                       for part in ("latest", "deltas"))
+            if done:
+                found.append((int(name[5:]), folder))
+    return max(found) if found else None
+
+
+def _log_since(spark: SparkSession, path: str, after: int | None) -> DataFrame:
+    log = spark.read.parquet(path)
+    return (log if after is None else log.where(F.col("batch_id") > after)).drop("batch_id")
+
+
+def _current_changes(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    base = latest_base(spark, layout)
+    changes = _log_since(spark, layout.latest_changes, base[0] if base else None)
+    return changes if base is None else spark.read.parquet(f"{base[1]}/latest").unionByName(changes)
+
+
+def _current_deltas(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    base = latest_base(spark, layout)
+    deltas = _log_since(spark, layout.mart_deltas, base[0] if base else None)
+    return deltas if base is None else spark.read.parquet(f"{base[1]}/deltas").unionByName(deltas)
+
+
 def latest_versions(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """The current latest complete version of every number."""
-    changes = spark.read.parquet(layout.latest_changes).drop("batch_id")
-    best = latest_per_key(changes, tiebreak=("date", "client_code", "client_type", "amount"))
+    best = latest_per_key(_current_changes(spark, layout), tiebreak=("date", "client_code", "client_type", "amount"))
     return best.select("number", "date", "client_code", "amount", "client_type", "source_file")
 
 
+def _fold_deltas(deltas: DataFrame) -> DataFrame:
+    return (deltas.groupBy("date", "client_code", "client_type")
+            .agg(F.sum("d_count").alias("d_count"), F.sum("d_amount").alias("d_amount")))
+
+
 def billing_groups(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Current billing per (date, client, type): count, and debit or credit total."""
-    deltas = spark.read.parquet(layout.mart_deltas)
-    totals = (deltas.groupBy("date", "client_code", "client_type")
-              .agg(F.sum("d_count").alias("stt_count"), F.sum("d_amount").alias("total"))
-              .where(F.col("stt_count") > 0))
+    totals = _fold_deltas(_current_deltas(spark, layout)).where(F.col("d_count") > 0)
     return totals.select(
-        "date", "client_code", "client_type", F.col("stt_count").cast("bigint").alias("stt_count"),
-        F.when(F.col("client_type") == DEBIT_TYPE, F.col("total")).cast("bigint").alias("debit"),
-        F.when(F.col("client_type") == CREDIT_TYPE, F.col("total")).cast("bigint").alias("credit"))
+        "date", "client_code", "client_type", F.col("d_count").cast("bigint").alias("stt_count"),
+        F.when(F.col("client_type") == DEBIT_TYPE, F.col("d_amount")).cast("bigint").alias("debit"),
+        F.when(F.col("client_type") == CREDIT_TYPE, F.col("d_amount")).cast("bigint").alias("credit"))
+
+
+def compact_version_logs(spark: SparkSession, layout: StreamLayout) -> int | None:
+    """Fold the change and delta logs up to the last batch both hold into a new base folder.
+
+    Readers then combine the newest complete base with later batches only, so
+    reading stays proportional to recent activity. The base goes to a new
+    folder (nothing is removed); one without both completion markers is
+    ignored, so a failed compaction changes nothing. Safe while the stream
+    runs: batches after the folded one are read from the logs as before.
+    Returns the last batch folded in, or None when there is nothing new.
+    """
+    last = min(spark.read.parquet(layout.latest_changes).agg(F.max("batch_id")).first()[0],
+               spark.read.parquet(layout.mart_deltas).agg(F.max("batch_id")).first()[0])
+    base = latest_base(spark, layout)
+    if last is None or (base is not None and last <= base[0]):
+        return None
+    after = base[0] if base else None
+
+    def upto(path: str) -> DataFrame:
+        log = spark.read.parquet(path).where(F.col("batch_id") <= last)
+        if after is not None:
+            log = log.where(F.col("batch_id") > after)
+        return log.drop("batch_id")
+
+    changes, deltas = upto(layout.latest_changes), upto(layout.mart_deltas)
+    if base is not None:
+        changes = spark.read.parquet(f"{base[1]}/latest").unionByName(changes)
+        deltas = spark.read.parquet(f"{base[1]}/deltas").unionByName(deltas)
+    folder = f"{layout.root}/base-{last:012d}"
+    _fold_deltas(deltas).where(F.col("d_count") != 0).write.mode("errorifexists").parquet(f"{folder}/deltas")
+    latest_per_key(changes, tiebreak=("date", "client_code", "client_type", "amount")) \
+        .write.mode("errorifexists").parquet(f"{folder}/latest")
+    return last
 
 
 # The functions above run in Python workers. Shipping this module by value

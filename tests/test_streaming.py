@@ -106,3 +106,32 @@ def test_replayed_batches_neither_lose_nor_repeat_rows(spark, scratch):
     for name, batch in replayed.items():
         assert os.path.exists(os.path.join(layout.checkpoint(name), "commits", str(batch)))
     assert snapshot() == before
+
+
+def test_compacted_logs_read_the_same(spark, scratch):
+    root = os.path.join(scratch, "stream_compact")
+    os.makedirs(os.path.join(root, "landing"))
+    layout = ls.StreamLayout(os.path.join(scratch, "stream_compact_out"))
+
+    def run_versions():
+        ls.start_versions_stream(ls.landing_file_stream(spark, root, max_files_per_trigger=1), layout,
+                                 "2025-12-01T18:00:00Z").awaitTermination()
+
+    def read():
+        return (sorted(tuple(r) for r in ls.billing_groups(spark, layout).collect()),
+                sorted(tuple(r) for r in ls.latest_versions(spark, layout).collect()))
+
+    _drop(root, "stt_1.csv", "A1,2025-12-01,K1,10,C\nA2,2025-12-01,K1,5,C\n")
+    _drop(root, "stt_2.csv", "A1,2025-12-01,K1,20,V\n")
+    run_versions()
+    before = read()
+    first = ls.compact_version_logs(spark, layout)
+    assert first is not None and read() == before
+    assert ls.compact_version_logs(spark, layout) is None
+    _drop(root, "stt_3.csv", "A2,2025-12-02,K2,7,V\nA4,2025-12-01,K1,1,C\n")
+    run_versions()
+    after = read()
+    assert ls.compact_version_logs(spark, layout) > first
+    assert read() == after
+    groups = {(r[1], r[2]): r[3:] for r in after[0]}
+    assert groups == {("K1", "V"): (1, None, 20), ("K2", "V"): (1, None, 7), ("K1", "C"): (1, 1, None)}
