@@ -145,7 +145,7 @@ def _persist(df: DataFrame, label: str) -> tuple[DataFrame, str]:
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created in the same run."""
-    fs, hpath, _ = sinks._hadoop_fs(spark, path)
+    fs, hpath, _ = sinks.hadoop_fs(spark, path)
     fs.delete(hpath, True)
 
 

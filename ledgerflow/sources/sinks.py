@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path, JVM view) for ``path`` on whatever filesystem it names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -35,12 +36,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
-    fs, src, jvm = _hadoop_fs(spark, source)
+    fs, src, jvm = hadoop_fs(spark, source)
     if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
         raise OSError(f"could not rename {source} to {target}")
 

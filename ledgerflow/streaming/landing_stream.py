@@ -50,6 +50,7 @@ from ledgerflow.plans.staging import bind_columns, landing_records
 from ledgerflow.schema import CREDIT_TYPE, DEBIT_TYPE, SOURCE_FILE, STAGED_SCHEMA
 from ledgerflow.session import ship_with_tasks
 from ledgerflow.sources.landing import readable
+from ledgerflow.sources.sinks import hadoop_fs, path_exists
 
 # Staged columns in landing order (the file name last), with fixed types.
 STREAM_COLUMNS = ("number", "date", "client_code", "amount", "client_type", "note", "weight_kg")
@@ -128,12 +129,6 @@ def stage_fixed(files: DataFrame, folder: str = "landing") -> DataFrame:
     ], F.col(SOURCE_FILE))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -153,7 +148,7 @@ def _new_files(batch: DataFrame, layout: StreamLayout, batch_id: int, folder: st
     stats = paths.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("file_path").alias("d")).first()
     if stats["n"] > stats["d"]:
         files = files.dropDuplicates(["file_path"])
-    if not _exists(spark, layout.staged_paths):
+    if not path_exists(spark, layout.staged_paths):
         return files
     small = stats["d"] <= BROADCAST_PATHS
     batch_paths = paths.distinct()
@@ -301,15 +296,9 @@ def quarantined_rows(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return spark.read.parquet(layout.quarantine).drop("batch_id")
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
 def latest_base(spark: SparkSession, layout: StreamLayout) -> tuple[int, str] | None:
     """The newest complete compaction of the version logs: (last batch folded in, folder)."""
-    fs, root, jvm = _hadoop(spark, layout.root)
+    fs, root, jvm = hadoop_fs(spark, layout.root)
     if not fs.exists(root):
         return None
     found = []
