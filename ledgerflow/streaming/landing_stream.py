@@ -152,12 +152,41 @@ def _new_files(batch: DataFrame, layout: StreamLayout, batch_id: int, folder: st
         return files
     small = stats["d"] <= BROADCAST_PATHS
     batch_paths = paths.distinct()
-    earlier = spark.read.parquet(layout.staged_paths).where(F.col("batch_id") < batch_id)
+    earlier = _staged_paths_before(spark, layout, batch_id)
     already = earlier.join(F.broadcast(batch_paths) if small else batch_paths, "file_path", "left_semi") \
         .select("file_path").distinct()
     return files.join(F.broadcast(already) if small else already, "file_path", "left_anti")
 
 
+def _staged_paths_before(spark: SparkSession, layout: StreamLayout, batch_id: int) -> DataFrame:
+    """Paths staged by batches before ``batch_id``: the newest compacted base of the
+    path log that ends before it, plus the later batch partitions."""
+    base = _latest_complete(spark, layout, "paths-base-", ("paths",), below=batch_id)
+    log = spark.read.parquet(layout.staged_paths).where(F.col("batch_id") < batch_id)
+    if base is None:
+        return log.select("file_path")
+    recent = log.where(F.col("batch_id") > base[0]).select("file_path")
+    return spark.read.parquet(f"{base[1]}/paths").select("file_path").unionByName(recent)
+
+
+def compact_staged_paths(spark: SparkSession, layout: StreamLayout) -> int | None:
+    """Fold the staged-path log up to its last batch into a new base folder (nothing
+    is removed), so the per-batch lookup of earlier paths reads one compact set
+    plus recent batches. Returns the last batch folded in, or None."""
+    last = spark.read.parquet(layout.staged_paths).agg(F.max("batch_id")).first()[0]
+    base = _latest_complete(spark, layout, "paths-base-", ("paths",))
+    if last is None or (base is not None and last <= base[0]):
+        return None
+    log = spark.read.parquet(layout.staged_paths).where(F.col("batch_id") <= last)
+    if base is not None:
+        log = log.where(F.col("batch_id") > base[0])
+    paths = log.select("file_path")
+    if base is not None:
+        paths = spark.read.parquet(f"{base[1]}/paths").select("file_path").unionByName(paths)
+    paths.distinct().write.mode("errorifexists").parquet(f"{layout.root}/paths-base-{last:012d}/paths")
+    return last
+
+
 def start_staging_stream(files_stream: DataFrame, layout: StreamLayout, folder: str = "landing",
                          trigger: dict | None = None) -> StreamingQuery:
     """Stage arriving files into the staged, quarantine and path logs of ``layout``."""
@@ -296,23 +325,31 @@ def quarantined_rows(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return spark.read.parquet(layout.quarantine).drop("batch_id")
 
 
-def latest_base(spark: SparkSession, layout: StreamLayout) -> tuple[int, str] | None:
-    """The newest complete compaction of the version logs: (last batch folded in, folder)."""
+def _latest_complete(spark: SparkSession, layout: StreamLayout, prefix: str, parts: tuple[str, ...],
+                     below: int | None = None) -> tuple[int, str] | None:
+    """Newest folder ``<prefix><batch>`` under the layout root whose parts all carry
+    Spark's completion marker (optionally only bases of batches before ``below``)."""
     fs, root, jvm = hadoop_fs(spark, layout.root)
     if not fs.exists(root):
         return None
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("base-") and name[5:].isdigit():
+        number = name[len(prefix):]
+        if status.isDirectory() and name.startswith(prefix) and number.isdigit():
+            if below is not None and int(number) >= below:
+                continue
             folder = f"{layout.root}/{name}"
-            done = all(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{part}/_SUCCESS"))
-                       for part in ("latest", "deltas"))
-            if done:
-                found.append((int(name[5:]), folder))
+            if all(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{part}/_SUCCESS")) for part in parts):
+                found.append((int(number), folder))
     return max(found) if found else None
 
 
+def latest_base(spark: SparkSession, layout: StreamLayout) -> tuple[int, str] | None:
+    """The newest complete compaction of the version logs: (last batch folded in, folder)."""
+    return _latest_complete(spark, layout, "base-", ("latest", "deltas"))
+
+
 def _log_since(spark: SparkSession, path: str, after: int | None) -> DataFrame:
     log = spark.read.parquet(path)
     return (log if after is None else log.where(F.col("batch_id") > after)).drop("batch_id")

@@ -9,6 +9,7 @@ from ledgerflow.streaming import landing_stream as ls
 
 # Landing files below are made up for the tests.
 HEADER = "number,date,client_code,amount,client_type\n"
+ARRIVED = dt.datetime(2025, 12, 1, 8, 0)
 
 
 def _drop(root: str, name: str, body: str) -> None:
@@ -135,3 +136,23 @@ def test_compacted_logs_read_the_same(spark, scratch):
     assert read() == after
     groups = {(r[1], r[2]): r[3:] for r in after[0]}
     assert groups == {("K1", "V"): (1, None, 20), ("K2", "V"): (1, None, 7), ("K1", "C"): (1, 1, None)}
+
+
+def test_compacted_path_log_still_stops_repeated_files(spark, scratch):
+    from pyspark.sql import functions as F
+    from ledgerflow.schema import LANDING_FILE_SCHEMA
+    layout = ls.StreamLayout(os.path.join(scratch, "stream_paths_out"))
+    source = os.path.join(scratch, "stream_paths_source")
+    # Made-up file rows delivered as a stream of landing-store rows; the same path arrives twice.
+    body = (HEADER + "A1,2025-12-01,K1,10,C\n").encode()
+    rows = [("landing/a.csv", "a.csv", len(body), ARRIVED, bytearray(body))]
+
+    def deliver():
+        spark.createDataFrame(rows, LANDING_FILE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(LANDING_FILE_SCHEMA).parquet(source)
+        ls.start_staging_stream(stream, layout).awaitTermination()
+
+    deliver()
+    assert ls.compact_staged_paths(spark, layout) == 0
+    deliver()
+    assert ls.staged_rows(spark, layout).where(F.col("source_file") == "a.csv").count() == 1
