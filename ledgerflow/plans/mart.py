@@ -34,6 +34,12 @@ MART_BUILD_TABLE = "refine.billing_mart_build"
 MART_TABLE = "dmart.billing_mart"
 
 
+def billing_mart_rows(refined_rows: DataFrame, as_of=None) -> DataFrame:
+    """The billing mart's rows in no particular order, for writing to a table
+    (which keeps no order anyway)."""
+    return mart_from_latest(latest_per_key(refined_rows), as_of)
+
+
 def billing_mart(refined_rows: DataFrame, as_of=None, collation: str | None = None) -> DataFrame:
     """Daily billing per client and hidden type, sorted by date then client code."""
     latest = latest_per_key(refined_rows, collation=collation)
@@ -66,7 +72,7 @@ BILLING_MART_SQL = mart_sql("stt_refined")
 def publish_billing_mart(spark: SparkSession, refined_rows: DataFrame, as_of=None,
                          target: str = MART_TABLE) -> DataFrame:
     """Build the mart and replace table ``target`` with it; return it in report order."""
-    materialize_table(billing_mart(refined_rows, as_of), target,
+    materialize_table(billing_mart_rows(refined_rows, as_of), target,
                       layer_location(spark, target.split(".")[0]))
     return sort_report(spark.table(target))
 
@@ -89,7 +95,7 @@ def refresh_billing(spark: SparkSession, staged_rows: DataFrame, as_of=None,
     instant = utc_instant(as_of)
     refine_layer = layer_location(spark, refined_table.split(".")[0])
     materialize_table(refine_transactions(staged_rows, instant), refined_table, refine_layer)
-    materialize_table(billing_mart(spark.table(refined_table), instant), build_table,
+    materialize_table(billing_mart_rows(spark.table(refined_table), instant), build_table,
                       layer_location(spark, build_table.split(".")[0]))
     promote_table(spark, build_table, mart_table, conform=conform_types_wide,
                   layer_location=layer_location(spark, mart_table.split(".")[0]))
