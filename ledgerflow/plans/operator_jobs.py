@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.casts import audit_timestamp, cast_bounded_text, parse_date, value_when
-from ledgerflow.functions.casts import cast_whole_amount
+from ledgerflow.functions.casts import (
+    audit_timestamp, cast_bounded_text, cast_whole_amount, parse_date, value_when,
+)
 from ledgerflow.functions.missing import MISSING_TOKENS
 from ledgerflow.operators import billing, clean, types, versions
 from ledgerflow.plans.clock import REPORT_AS_OF, REPORT_AS_OF_JAKARTA
