@@ -30,3 +30,15 @@ def test_listing_does_not_read_file_bytes(spark, small_dir):
     plan = plan_text(scan_folder(read_table(spark, small_dir, "stt_file")))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "content" not in scan
+
+
+def test_mart_shares_one_range_exchange_between_window_and_order(spark, small_dir):
+    plan = plan_text(billing_mart(read_table(spark, small_dir, "stt_refined"), "2025-12-01T18:00:00Z"))
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_superseded_versions_shuffle_once(spark, small_dir):
+    from ledgerflow.operators.versions import superseded_versions
+    plan = plan_text(superseded_versions(read_table(spark, small_dir, "stt_refined")))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
