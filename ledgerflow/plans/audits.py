@@ -376,3 +376,40 @@ def mart_publication_diff(fresh: DataFrame, published_rows: DataFrame) -> DataFr
 def run_mart_publication_diff(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Rows added to and removed from the published mart by a fresh mart of the refined table."""
     return mart_publication_diff(billing_mart(refined(spark, data_dir), as_of), published(spark, data_dir))
+
+
+CORRECTIONS_PER_DAY_SQL = f"""
+WITH c AS ({CORRECTED_TRANSACTIONS_SQL}),
+e AS (SELECT first_date AS date, 'out' AS kind FROM c WHERE first_date <> last_date
+      UNION ALL SELECT last_date, 'in' FROM c WHERE first_date <> last_date
+      UNION ALL SELECT last_date, 'same' FROM c WHERE first_date = last_date)
+SELECT date, count(*) FILTER (kind = 'in') AS moved_in, count(*) FILTER (kind = 'out') AS moved_out,
+       count(*) FILTER (kind = 'same') AS changed_in_place
+FROM e GROUP BY date
+"""
+
+
+def corrections_per_day(refined_rows: DataFrame) -> DataFrame:
+    """Per billing date: transactions a later version moved in, moved out, or changed in place.
+
+    Built on ``corrected_transactions`` (earliest against latest version): a
+    transaction whose date changed counts as moved out of its first date and
+    into its last; one that kept its date but changed client, type or amount
+    counts as changed in place. Each correction becomes one or two date events,
+    counted in a single aggregation.
+    """
+    corrected = corrected_transactions(refined_rows)
+    moved = F.col("first_date") != F.col("last_date")
+    events = F.when(moved, F.array(F.struct(F.col("first_date").alias("date"), F.lit("out").alias("kind")),
+                                   F.struct(F.col("last_date").alias("date"), F.lit("in").alias("kind")))
+                    ).otherwise(F.array(F.struct(F.col("last_date").alias("date"), F.lit("same").alias("kind"))))
+    exploded = corrected.select(F.explode(events).alias("e")).select("e.date", "e.kind")
+    return exploded.groupBy("date").agg(
+        F.count_if(F.col("kind") == "in").alias("moved_in"),
+        F.count_if(F.col("kind") == "out").alias("moved_out"),
+        F.count_if(F.col("kind") == "same").alias("changed_in_place"))
+
+
+def run_corrections_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per billing date, the transactions later versions moved in, moved out or changed in place."""
+    return corrections_per_day(refined(spark, data_dir))

@@ -67,6 +67,7 @@ CASES = {
     "near_miss_client_types": (reports.run_near_miss_client_types, reports.NEAR_MISS_CLIENT_TYPES_SQL),
     "mart_publication_diff": (audits.run_mart_publication_diff, audits.MART_PUBLICATION_DIFF_SQL),
     "client_code_variants": (reports.run_client_code_variants, reports.CLIENT_CODE_VARIANTS_SQL),
+    "corrections_per_day": (audits.run_corrections_per_day, audits.CORRECTIONS_PER_DAY_SQL),
 }
 
 
