@@ -68,6 +68,7 @@ CASES = {
     "mart_publication_diff": (audits.run_mart_publication_diff, audits.MART_PUBLICATION_DIFF_SQL),
     "client_code_variants": (reports.run_client_code_variants, reports.CLIENT_CODE_VARIANTS_SQL),
     "corrections_per_day": (audits.run_corrections_per_day, audits.CORRECTIONS_PER_DAY_SQL),
+    "unbilled_types_by_file": (reports.run_unbilled_types_by_file, reports.UNBILLED_TYPES_BY_FILE_SQL),
 }
 
 
