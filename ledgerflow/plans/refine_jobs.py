@@ -19,9 +19,11 @@ def build_refined_table(spark: SparkSession, staged_rows: DataFrame, as_of=None,
     Returns the table, the write report (rows written) and the rows read. Rows
     read are counted by an observation on the same scan, not by a second pass.
     """
+    import uuid
+
     from pyspark.sql import Observation
     from pyspark.sql import functions as F
-    seen = Observation("staged_rows_read")
+    seen = Observation(f"staged_rows_read_{uuid.uuid4().hex[:8]}")
     observed = staged_rows.observe(seen, F.count(F.lit(1)).alias("rows"))
     report = materialize_table(refine_transactions(observed, utc_instant(as_of)), target,
                                layer_location(spark, target.split(".")[0]))
