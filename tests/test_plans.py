@@ -42,3 +42,9 @@ def test_superseded_versions_shuffle_once(spark, small_dir):
     from ledgerflow.operators.versions import superseded_versions
     plan = plan_text(superseded_versions(read_table(spark, small_dir, "stt_refined")))
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_refine_reads_only_the_columns_it_uses(spark, small_dir):
+    plan = plan_text(refine_transactions(read_table(spark, small_dir, "stt_staged"), "2025-12-01T18:00:00Z"))
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "note" not in scan and "weight_kg" not in scan and "source_file" in scan
