@@ -14,7 +14,9 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerflow",
 
     Streaming state (one entry per transaction number) is kept in RocksDB on
     local disk with changelog checkpointing, so it is not bounded by executor
-    memory and each micro-batch uploads only its changes.
+    memory and each micro-batch uploads only its changes. A stream's checkpoint
+    keeps the state store it was started with, so restart an existing stream
+    with the same setting.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
