@@ -70,3 +70,18 @@ def test_delimited_export_round_trips_awkward_text(spark, scratch):
                 assert a is None  # a literal \N is read back as NULL
             else:
                 assert a == b
+
+
+def test_failed_refresh_keeps_the_published_tables(spark):
+    from ledgerflow.plans.mart import refresh_billing
+    from ledgerflow.schema import STAGED_SCHEMA
+    # Made-up staged rows; the second batch holds a complete row whose date cannot be read.
+    good = spark.createDataFrame([("A1", "2025-12-01", "K1", 10.0, "C", "a.csv", None, None)], STAGED_SCHEMA)
+    bad = spark.createDataFrame([("A1", "2025-12-01", "K1", 10.0, "C", "a.csv", None, None),
+                                 ("A2", "2025-02-30", "K1", 5.0, "C", "b.csv", None, None)], STAGED_SCHEMA)
+    tables = dict(refined_table="layer_r.refined", build_table="layer_r.build", mart_table="layer_m.mart")
+    first = sorted(tuple(r) for r in refresh_billing(spark, good, "2025-12-01T18:00:00Z", **tables).collect())
+    with pytest.raises(Exception, match="unparseable date"):
+        refresh_billing(spark, bad, "2025-12-03T18:00:00Z", **tables)
+    assert sorted(tuple(r) for r in spark.table("layer_m.mart").collect()) == first
+    assert spark.table("layer_r.refined").count() == 1
