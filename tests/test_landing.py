@@ -347,3 +347,13 @@ def test_split_reading_keeps_crlf_inside_quotes(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     assert got == [(i + 1, tuple(r)) for i, r in enumerate(records[1:])]
+
+
+def test_failed_staging_keeps_the_old_snapshot(spark, scratch):
+    snapshot = os.path.join(scratch, "failed_stage", "stt_staged")
+    staging.stage_folder(file_table(spark, {"landing/a.csv": "number\nA1\n"}), snapshot)
+    # Made-up file with a data row wider than its header.
+    broken = file_table(spark, {"landing/a.csv": "number\nA1\n", "landing/b.csv": "number\nB1,extra\n"})
+    with pytest.raises(Exception, match="more fields than header"):
+        staging.stage_folder(broken, snapshot)
+    assert [r.number for r in spark.read.parquet(snapshot).collect()] == ["A1"]
