@@ -207,3 +207,19 @@ def test_upsert_replaces_only_covered_dates(spark, scratch):
     got = sorted(tuple(r) for r in read_published(spark, path).collect())
     assert got == sorted(tuple(r) for r in upsert_published_mart(old, fresh).collect())
     assert sorted(os.listdir(os.path.join(path, "date=2025-12-02"))) == untouched
+
+
+def test_failed_upsert_leaves_the_published_table(spark, scratch):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from ledgerflow.plans.mart import read_published, upsert_published_by_date, write_published_by_date
+    ts = dt.datetime(2025, 12, 2, 1)
+    schema = ("date date, client_code string, stt_count bigint, debit bigint, credit bigint, "
+              "insertdate timestamp_ntz, updatedate timestamp_ntz")
+    old = spark.createDataFrame([(dt.date(2025, 12, 1), "K1", 1, 5, None, ts, ts)], schema)
+    path = os.path.join(scratch, "published_failed_upsert")
+    write_published_by_date(old, path)
+    broken = old.withColumn("debit", F.raise_error(F.lit("boom")).cast("bigint"))
+    with pytest.raises(Exception):
+        upsert_published_by_date(broken, path)
+    assert [tuple(r) for r in read_published(spark, path).collect()] == [tuple(r) for r in old.collect()]
