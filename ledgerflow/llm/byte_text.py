@@ -18,8 +18,11 @@ SEPARATORS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Texts are handled in runs of about this many bytes, so that work arrays stay in the CPU's cache.
 RUN_BYTES = 1 << 20
 
-_IN_WORD = np.ones(256, bool)
-_IN_WORD[list(SEPARATORS)] = False
+#: Which bytes belong to words, and which to runs of letters (all bytes of non-ASCII characters count as letters).
+IN_WORD = np.ones(256, bool)
+IN_WORD[list(SEPARATORS)] = False
+LETTERS = np.arange(256) >= 128
+LETTERS[65:91] = LETTERS[97:123] = True
 _EXACT = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _EXACT[97:123]
@@ -32,7 +35,7 @@ def text_block(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
-        column = pc.fill_null(column, "")
+        column = pc.fill_null(column, pa.scalar(b"" if pa.types.is_binary(column.type) else "", column.type))
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
@@ -52,9 +55,9 @@ def runs(batch: pa.RecordBatch, text: str = "text", run_bytes: int = RUN_BYTES)
         at = to
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each word starts and ends, and each text's first word (one more than there are texts)."""
-    inside = _IN_WORD[data]
+def words(data: np.ndarray, bounds: np.ndarray, inner: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of `inner` bytes starts and ends, and each text's first run (one more than there are texts)."""
+    inside = inner[data]
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
