@@ -383,6 +383,26 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return joined.mapInArrow(cut, f"{schema}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
 
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` with repeats removed from `text`, and `n_chars`, where there is one, counted anew.
+
+    A character of which a removed span held some bytes goes wholly. Documents of
+    which nothing is left go; those that were empty before stay.
+    """
+
+    rows, names, place = without_repeats(docs).where("n_removed < n_bytes or n_bytes = 0"), docs.columns, docs.columns.index("text")
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column("text").is_valid().to_pylist()
+            cut = [kept.decode("utf-8", "ignore") if valid else None for kept, valid in zip(batch.column("kept").to_pylist(), held)]
+            yield batch.select(names).set_column(place, "text", pa.array(cut, pa.string()))
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    rows = rows.select(*[F.col(f"`{c}`") for c in names], "kept").mapInArrow(texts, schema)
+    return rows.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in names else rows
+
+
 def run_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document once text that repeats earlier text is removed."""
     rows = without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
