@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.llm.byte_text import mixed, running_hash, runs, span_hashes, text_block
@@ -170,8 +171,9 @@ def repeated_windows(anchors: np.ndarray, places: np.ndarray, texts: list[bytes]
         if len(some) > 1:
             same = classes(0, LENGTH - offset)[some] * (len(texts) + 1) + classes(1, offset)[some]
             order = np.lexsort((places[some], same))
-            later = same[order[1:]] == same[order[:-1]]
-            repeat[some[order[1:][later]], offset] = True
+            heads = np.concatenate([[True], same[order[1:]] != same[order[:-1]]])
+            earliest = places[some[order[heads]]][np.cumsum(heads) - 1]
+            repeat[some[order[places[some[order]] > earliest]], offset] = True
     return repeat
 
 
@@ -184,8 +186,17 @@ def packed_run(mark: np.ndarray, start: np.ndarray, offset: np.ndarray, count: n
     return (((mark << 31 | start) << 7 | offset) << 7) | (count - 1)
 
 
+def run_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Hashes that are equal for runs of equal bytes with the anchor at the same place."""
+    shape = (anchor + ((at - start) * 128 + end - start).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed(span_hashes(sums, start, end + LENGTH) ^ shape).view(np.int64)
+
+
 def find_runs(docs: DataFrame) -> DataFrame:
-    """Spans that repeat an earlier run of windows as a whole, and (where `doc` is null) anchors of which runs differ."""
+    """Spans that repeat an earlier run of windows as a whole, and, where `doc` is null, anchors.
+
+    Of these, `start` 0 marks anchors of which runs differ and 1 those of very many runs.
+    """
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -212,9 +223,8 @@ def find_runs(docs: DataFrame) -> DataFrame:
                 data, bounds = text_block(part.column("text"))
                 text, start, end, at, anchor, sums = anchored_runs(data, bounds)
                 place = packed_run(text_marks(data, bounds)[text], start - bounds[text], at - start, end - start + 1)
-                shape = (anchor + ((at - start) * 128 + end - start).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-                run = mixed(span_hashes(sums, start, end + LENGTH) ^ shape)
-                waiting.append(np.stack([anchor.view(np.int64), run.view(np.int64), part.column("doc_id").to_numpy()[text], place]))
+                run = run_hashes(sums, start, end, at, anchor)
+                waiting.append(np.stack([anchor.view(np.int64), run, part.column("doc_id").to_numpy()[text], place]))
                 if sum(x.shape[1] for x in waiting) > 1_000_000:
                     yield sent()
         if waiting:
@@ -235,9 +245,12 @@ def find_runs(docs: DataFrame) -> DataFrame:
             start, count = at[repeats] >> 14 & (1 << 31) - 1, (at[repeats] & 127) + 1
             spans = batch_of(doc=doc[repeats], mark=at[repeats] >> 45, start=start, end=start + count - 1 + LENGTH, anchor=pa.nulls(int(repeats.sum()), pa.int64()))
             open_ = np.unique(anchor[differs])
-            none = pa.nulls(len(open_), pa.int64())
+            # An anchor with many runs fills a good part of some batch.
+            often, counts = np.unique(anchor[~known], return_counts=True)
+            often = often[counts >= TOGETHER // 2]
+            none = pa.nulls(len(open_) + len(often), pa.int64())
             yield spans
-            yield batch_of(doc=none, mark=none, start=none, end=none, anchor=open_)
+            yield batch_of(doc=none, mark=none, start=pa.array([0] * len(open_) + [1] * len(often), pa.int64()), end=none, anchor=np.concatenate([open_, often]))
 
     rows = docs.mapInArrow(asked, "anchor bigint, doc bigint, at bigint, run bigint, known boolean")
     rows = rows.repartition("anchor").sortWithinPartitions("anchor", "run", "doc", "at")
@@ -253,85 +266,116 @@ def spans_of(doc: np.ndarray, at: np.ndarray, offsets: np.ndarray, repeat: np.nd
     return batch_of(doc=doc[row], mark=at[row] >> 45, start=anchor - high, end=anchor - low + LENGTH)
 
 
+def anchor_slots(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where anchors stand in a bit table: word and bit."""
+    slots = (anchors >> np.uint64(37)) & np.uint64(TABLE_WORDS * 64 - 1)
+    return (slots >> np.uint64(6)).astype(np.int64), slots & np.uint64(63)
+
+
+def bit_table(anchors: DataFrame) -> np.ndarray:
+    """A table of fixed size with the bits of all given anchors set; bits are joined before they travel."""
+    word = F.shiftrightunsigned("anchor", 43).bitwiseAND(F.lit(TABLE_WORDS - 1)).cast("int")
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(anchor, 37) & 63 as int))")
+    bits = anchors.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(TABLE_WORDS, np.uint64)
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    return table
+
+
 def compare_runs(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Spans of windows that repeat an earlier one although their runs differ."""
-    slot = F.shiftrightunsigned("anchor", 37)
-    table = anchors.groupBy((slot.bitwiseAND(F.lit((TABLE_WORDS - 1) * 64 + 63)) / 64).cast("int").alias("word"))
-    bits = table.agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(anchor, 37) & 63 as int))")).alias("bits")).toArrow()
-    words = np.zeros(TABLE_WORDS, np.uint64)
-    words[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    held = docs.sparkSession.sparkContext.broadcast(words)
+    """Spans of windows that repeat an earlier one although their runs differ.
+
+    `anchors` as `find_runs` marks them. Runs of one anchor meet in one task,
+    which sorts their bytes. Those of an anchor with very many runs are sent
+    window by window instead, by hash, so that they spread over all tasks.
+    """
+    open_, often = (bit_table(anchors.where(F.col("start") == kind)) for kind in (0, 1))
+    held = docs.sparkSession.sparkContext.broadcast((open_, often))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+
+        def sent() -> Iterator[pa.RecordBatch]:
+            """Of equal runs within the task only the earliest goes on: the others are known to repeat it."""
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            waiting.clear()
+            run, doc, at, anchor = (table[c].to_numpy() for c in ("run", "doc", "at", "anchor"))
+            order = np.lexsort((at, doc, run))
+            table = table.take(pa.array(np.sort(order[np.concatenate([[True], run[order[1:]] != run[order[:-1]]])])))
+            word, bit = anchor_slots(table["anchor"].to_numpy().view(np.uint64))
+            many = (held.value[1][word] >> bit & np.uint64(1)).astype(bool)
+            few = table.filter(pa.array(~many))
+            for x in few.to_batches():
+                yield batch_of(key=x["anchor"], doc=x["doc"], at=x["at"], bytes=x["bytes"], known=pa.array(np.zeros(x.num_rows, bool)))
+            yield windows(table.filter(pa.array(many)).combine_chunks())
+
         for batch in batches:
             for part in runs(batch):
                 data, bounds = text_block(part.column("text"))
-                text, start, end, at, anchor, _ = anchored_runs(data, bounds)
-                slots = (anchor >> np.uint64(37)) & np.uint64(TABLE_WORDS * 64 - 1)
-                some = np.flatnonzero(held.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
+                text, start, end, at, anchor, sums = anchored_runs(data, bounds)
+                word, bit = anchor_slots(anchor)
+                some = np.flatnonzero(held.value[0][word] >> bit & np.uint64(1))
                 text, start, end, at, anchor = (x[some] for x in (text, start, end, at, anchor))
                 place = packed_run(text_marks(data, bounds)[text], start - bounds[text], at - start, end - start + 1)
                 raw = data.tobytes()
-                yield batch_of(anchor=anchor.view(np.int64), doc=part.column("doc_id").to_numpy()[text], at=place, bytes=pa.array([raw[a : b + LENGTH] for a, b in zip(start, end)], pa.binary()))
-
-    found = stored(docs.mapInArrow(contexts, "anchor bigint, doc bigint, at bigint, bytes binary").distinct())
-    many = found.groupBy("anchor").count().where(F.col("count") > TOGETHER).select("anchor", F.lit(True).alias("many"))
-    found = found.join(many, "anchor", "left")
-    schema = "doc bigint, mark bigint, start bigint, end bigint"
+                texts = pa.array([raw[a : b + LENGTH] for a, b in zip(start, end)], pa.binary())
+                waiting.append(batch_of(anchor=anchor.view(np.int64), run=run_hashes(sums, start, end, at, anchor), doc=part.column("doc_id").to_numpy()[text], at=place, bytes=texts))
+                if sum(x.num_rows for x in waiting) > 300_000:
+                    yield from sent()
+        if waiting:
+            yield from sent()
+
+    def windows(table: pa.Table) -> pa.RecordBatch:
+        """A row for every window of some runs, by the hash of its bytes."""
+        data, bounds = text_block(table["bytes"])
+        at = table["at"].to_numpy()
+        counts = (at & 127) + 1
+        row = np.repeat(np.arange(len(at)), counts)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        codes = span_hashes(running_hash(data), bounds[row] + step, bounds[row] + step + LENGTH).view(np.int64)
+        doc, place = table["doc"].to_numpy()[row], (at[row] >> 14) + step
+        order = np.lexsort((place, doc, codes))
+        known = np.zeros(len(order), bool)
+        known[order[1:]] = codes[order[1:]] == codes[order[:-1]]
+        return batch_of(key=np.where(known, mixed(place.astype(np.uint64)).view(np.int64), codes), doc=doc, at=place, bytes=pa.nulls(len(row), pa.binary()), known=known)
 
-    def sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs come sorted by anchor; those of whole anchors are compared some ten thousand at a time."""
-        held: list[pa.RecordBatch] = []
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by key and place; runs of whole anchors are compared some ten thousand at a time."""
+        waiting: list[pa.RecordBatch] = []
+        last = None
 
-        def done(table: pa.Table) -> pa.RecordBatch:
-            anchor, doc, at = (table[c].to_numpy() for c in ("anchor", "doc", "at"))
-            places = np.empty(len(at), np.int64)
-            places[np.lexsort(((at >> 14) + (at >> 7 & 127), doc))] = np.arange(len(at))
+        def compared(table: pa.Table) -> pa.RecordBatch:
+            anchor, doc, at = (table[c].to_numpy() for c in ("key", "doc", "at"))
             offsets = at >> 7 & 127
+            order = np.lexsort(((at >> 14) + offsets, doc))
+            step = np.concatenate([[True], (doc[order[1:]] != doc[order[:-1]]) | (at[order[1:]] != at[order[:-1]])])
+            places = np.empty(len(at), np.int64)
+            places[order] = np.cumsum(step)
             return spans_of(doc, at, offsets, repeated_windows(anchor, places, table["bytes"].to_pylist(), offsets, (at & 127) + 1))
 
         for batch in batches:
-            held.append(batch)
-            if sum(x.num_rows for x in held) >= 10_000:
-                table = pa.Table.from_batches(held)
-                anchor = table["anchor"].to_numpy()
+            single = batch.column("bytes").is_null()
+            rows = batch.filter(single)
+            if rows.num_rows:
+                code, doc, place = (rows.column(c).to_numpy() for c in ("key", "doc", "at"))
+                again = rows.column("known").to_numpy(zero_copy_only=False) | np.concatenate([[code[0] == last if last is not None else False], code[1:] == code[:-1]])
+                last = code[-1]
+                start = place[again] & (1 << 31) - 1
+                yield batch_of(doc=doc[again], mark=place[again] >> 31, start=start, end=start + LENGTH)
+            waiting.append(batch.filter(pc.invert(single)))
+            if sum(x.num_rows for x in waiting) >= 10_000:
+                table = pa.Table.from_batches(waiting)
+                anchor = table["key"].to_numpy()
                 whole = int(np.searchsorted(anchor, anchor[-1]))
                 if whole:
-                    yield done(table.slice(0, whole))
-                    held = table.slice(whole).to_batches()
-        if held:
-            yield done(pa.Table.from_batches(held))
-
-    few = found.where("many is null").select("anchor", "doc", "at", "bytes")
-    few = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sorted_out, schema)
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = text_block(batch.column("bytes"))
-            at = batch.column("at").to_numpy()
-            counts = (at & 127) + 1
-            row = np.repeat(np.arange(len(at)), counts)
-            step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            codes = span_hashes(running_hash(data), bounds[row] + step, bounds[row] + step + LENGTH).view(np.int64)
-            doc, place = batch.column("doc").to_numpy()[row], (at[row] >> 14) + step
-            order = np.lexsort((place, doc, codes))
-            first = np.concatenate([[True], codes[order[1:]] != codes[order[:-1]]]) if len(order) else np.zeros(0, bool)
-            known = np.zeros(len(order), bool)
-            known[order] = ~first
-            yield batch_of(code=np.where(known, mixed(place.astype(np.uint64)).view(np.int64), codes), doc=doc, place=place, known=known)
-
-    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            code, doc, place = (batch.column(c).to_numpy() for c in ("code", "doc", "place"))
-            again = batch.column("known").to_numpy(zero_copy_only=False) | np.concatenate([[code[0] == last if last is not None else False], code[1:] == code[:-1]])
-            last = code[-1]
-            start = place[again] & (1 << 31) - 1
-            yield batch_of(doc=doc[again], mark=place[again] >> 31, start=start, end=start + LENGTH)
+                    yield compared(table.slice(0, whole))
+                    waiting = table.slice(whole).to_batches()
+        if sum(x.num_rows for x in waiting):
+            yield compared(pa.Table.from_batches(waiting))
 
-    spread = found.where("many").select("doc", "at", "bytes").mapInArrow(windows, "code bigint, doc bigint, place bigint, known boolean")
-    spread = spread.repartition("code").sortWithinPartitions("code", "doc", "place").mapInArrow(later, schema)
-    return few.union(spread)
+    rows = docs.mapInArrow(contexts, "key bigint, doc bigint, at bigint, bytes binary, known boolean")
+    rows = rows.repartition("key").sortWithinPartitions("key", "doc", "at")
+    return rows.mapInArrow(answered, "doc bigint, mark bigint, start bigint, end bigint")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -348,7 +392,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(number.alias("doc_id"), "text")
     found = find_runs(texts)
-    spans = found.where("doc is not null").drop("anchor").union(compare_runs(texts, found.where("doc is null").select("anchor")))
+    spans = found.where("doc is not null").drop("anchor").union(compare_runs(texts, found.where("doc is null").select("anchor", "start")))
     spans = spans.groupBy("doc").agg(F.collect_set(F.struct("mark", "start", "end")).alias("spans"))
     joined = docs.withColumn("__doc", number).join(spans, F.col("__doc") == F.col("doc"), "left").drop("__doc", "doc")
 
