@@ -14,7 +14,7 @@ from ledgerflow.llm.components import stored
 from ledgerflow.session import read_table
 
 #: Bytes of the shortest repeat, and of the grams by which repeats are found.
-LENGTH, GRAM = 100, 32
+LENGTH, GRAM = 100, 24
 #: Bytes to which suffixes are sorted word by word before blind tries take over.
 SHALLOW = 64
 #: Suffixes of one anchor sorted in one task; beyond it their windows are compared by hash, spread over all tasks.
@@ -202,7 +202,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
         waiting: list[np.ndarray] = []
 
         def sent() -> pa.RecordBatch:
-            """Of runs that are equal within the task only the first travels; the others are known to repeat."""
+            """Of runs that are equal within the task only the first travels; the others are known to repeat (run 0)."""
             anchor, run, doc, run_at = np.concatenate(waiting, 1)
             waiting.clear()
             order = np.lexsort((run_at, doc, run))
@@ -216,7 +216,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
             keep = ~same
             # What is known already travels under its own place, which spreads it evenly.
             key = np.where(known, mixed((run_at + doc).astype(np.uint64)).view(np.int64), anchor)
-            return batch_of(anchor=key[keep], doc=doc[keep], at=run_at[keep], run=run[keep], known=known[keep])
+            return batch_of(anchor=key[keep], doc=doc[keep], at=run_at[keep], run=np.where(known, 0, run)[keep])
 
         for batch in batches:
             for part in runs(batch):
@@ -235,7 +235,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
         last = (None, None, None, None)
         for batch in batches:
             anchor, run, doc, at = (batch.column(c).to_numpy() for c in ("anchor", "run", "doc", "at"))
-            known = batch.column("known").to_numpy(zero_copy_only=False)
+            known = run == 0
             prior = [np.concatenate([[x[0] if y is None else y], x[:-1]]) for x, y in zip((anchor, run, doc, at), last)]
             fresh = np.arange(len(run)) == (0 if last[0] is None else -1)
             equal = (prior[0] == anchor) & (prior[1] == run) & ~fresh
@@ -252,7 +252,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
             yield spans
             yield batch_of(doc=none, mark=none, start=pa.array([0] * len(open_) + [1] * len(often), pa.int64()), end=none, anchor=np.concatenate([open_, often]))
 
-    rows = docs.mapInArrow(asked, "anchor bigint, doc bigint, at bigint, run bigint, known boolean")
+    rows = docs.mapInArrow(asked, "anchor bigint, doc bigint, at bigint, run bigint")
     rows = rows.repartition("anchor").sortWithinPartitions("anchor", "run", "doc", "at")
     return stored(rows.mapInArrow(answered, "doc bigint, mark bigint, start bigint, end bigint, anchor bigint"))
 
@@ -299,7 +299,9 @@ def compare_runs(docs: DataFrame, anchors: DataFrame) -> DataFrame:
             """Of equal runs within the task only the earliest goes on: the others are known to repeat it."""
             table = pa.Table.from_batches(waiting).combine_chunks()
             waiting.clear()
-            run, doc, at, anchor = (table[c].to_numpy() for c in ("run", "doc", "at", "anchor"))
+            if not table.num_rows:
+                return
+            run, doc, at = (table[c].to_numpy() for c in ("run", "doc", "at"))
             order = np.lexsort((at, doc, run))
             table = table.take(pa.array(np.sort(order[np.concatenate([[True], run[order[1:]] != run[order[:-1]]])])))
             word, bit = anchor_slots(table["anchor"].to_numpy().view(np.uint64))
