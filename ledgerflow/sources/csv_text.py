@@ -78,6 +78,5 @@ def csv_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def csv_headers(files: DataFrame) -> DataFrame:
     """Each CSV file's header (array of names), read from the first record only."""
-    head = F.substring(F.col("content"), 1, 1 << 16)
-    first = F.regexp_extract(file_text(head), r'^[\r\n]*+((?:[^"\r\n]++|"(?:[^"]++|"")*+")*+)', 1)
+    first = F.regexp_extract(file_text(F.col("content")), r'^[\r\n]*+((?:[^"\r\n]++|"(?:[^"]++|"")*+")*+)', 1)
     return files.select("file_path", "file_name", record_fields(first).alias("header"))

@@ -65,7 +65,7 @@ def write_parquet_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ..
     """Replace the snapshot folder ``path`` with ``df`` in one columnar write.
 
     Readers of ``path`` see the complete previous snapshot until the new one is
-    complete; if the write fails, ``path`` is untouched.
+    complete; if the write or the swap fails, ``path`` holds the previous one.
     """
     spark = df.sparkSession
     run_id = f"{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
@@ -79,7 +79,12 @@ def write_parquet_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ..
     if path_exists(spark, path):
         replaced = f"{path.rstrip('/')}.replaced-{run_id}"
         rename_path(spark, path, replaced)
-    rename_path(spark, incoming, path)
+    try:
+        rename_path(spark, incoming, path)
+    except Exception:
+        if replaced:
+            rename_path(spark, replaced, path)
+        raise
     return WriteReport(path, int(obs.get["rows"]), replaced)
 
 
@@ -121,7 +126,12 @@ def materialize_table(df: DataFrame, name: str, layer_location: str | None = Non
     if spark.catalog.tableExists(name):
         replaced = f"`{layer}`.`{table}__replaced_{run_id}`"
         spark.sql(f"ALTER TABLE {target} RENAME TO {replaced}")
-    spark.sql(f"ALTER TABLE {side} RENAME TO {target}")
+    try:
+        spark.sql(f"ALTER TABLE {side} RENAME TO {target}")
+    except Exception:
+        if replaced:
+            spark.sql(f"ALTER TABLE {replaced} RENAME TO {target}")
+        raise
     return WriteReport(name, int(obs.get["rows"]), replaced)
 
 

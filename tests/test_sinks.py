@@ -85,3 +85,19 @@ def test_failed_refresh_keeps_the_published_tables(spark):
         refresh_billing(spark, bad, "2025-12-03T18:00:00Z", **tables)
     assert sorted(tuple(r) for r in spark.table("layer_m.mart").collect()) == first
     assert spark.table("layer_r.refined").count() == 1
+
+
+def test_failed_swap_restores_the_old_snapshot(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "swap_fails")
+    sinks.write_parquet_snapshot(spark.range(3).toDF("x"), path)
+    rename = sinks.rename_path
+
+    def failing(session, source, target):
+        if ".incoming-" in source:
+            raise OSError("rename refused")
+        rename(session, source, target)
+
+    monkeypatch.setattr(sinks, "rename_path", failing)
+    with pytest.raises(OSError):
+        sinks.write_parquet_snapshot(spark.range(5).toDF("x"), path)
+    assert spark.read.parquet(path).count() == 3
