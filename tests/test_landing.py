@@ -16,7 +16,7 @@ from ledgerflow.plans.refine import refine_transactions
 from ledgerflow.schema import LANDING_FILE_SCHEMA
 from ledgerflow.session import read_table
 from ledgerflow.sources import landing
-from ledgerflow.sources.csv_text import csv_records
+from ledgerflow.sources.csv_text import csv_headers, csv_records
 from ledgerflow.sources.excel import excel_records
 
 from tests.xlsx_writer import DateCell, build_workbook
@@ -357,3 +357,10 @@ def test_failed_staging_keeps_the_old_snapshot(spark, scratch):
     with pytest.raises(Exception, match="more fields than header"):
         staging.stage_folder(broken, snapshot)
     assert [r.number for r in spark.read.parquet(snapshot).collect()] == ["A1"]
+
+
+def test_long_header_is_read_whole(spark):
+    names = [f"column_é_{i}" for i in range(9002)]
+    content = bytearray((",".join(names) + "\n1,2\n").encode())
+    files = spark.createDataFrame([("a.csv", "a.csv", content)], "file_path string, file_name string, content binary")
+    assert csv_headers(files).first().header == names
