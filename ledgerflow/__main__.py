@@ -1,9 +1,10 @@
 """Run one job from the command line.
 
-    python -m ledgerflow JOB DATA_DIR [--out PATH] [--show N] [--master URL]
+    python -m ledgerflow JOB DATA_DIR [--out PATH] [--show N] [--master URL] [--as-of TIME]
 
 DATA_DIR holds the layer tables as ``<name>.parquet``. Without ``--out`` the
 first N rows are shown; with it the result is written there as Parquet.
+Jobs that stamp a load time stamp the current time, or TIME (ISO, UTC unless it names a zone).
 ``python -m ledgerflow --list`` names the jobs.
 """
 
@@ -33,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--as-of")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = jobs()
@@ -42,8 +44,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job or missing data folder: {args.job}")
+    job = available[args.job]
+    if args.as_of and "as_of" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} stamps no time")
     spark = build_session(args.master)
-    result = available[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **({"as_of": args.as_of} if args.as_of else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -93,7 +93,9 @@ def _rank_spread(df: DataFrame, key: str, order: list[Column], name: str, rows:
 
 def _split_hot(df: DataFrame, key: str, hot_rows: int):
     """(ordinary rows, hot-key rows, estimated hot rows, hot keys), or None when no key is hot."""
-    hot = hot_keys(df, key, hot_rows)
+    shared_root(df.sparkSession)
+    # Stored once: both joins below must split the rows by the same keys, and a sample drawn again may differ.
+    hot = hot_keys(df, key, hot_rows).checkpoint(eager=True)
     stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("__n").alias("rows")).first()
     if stats["keys"] == 0:
         return None

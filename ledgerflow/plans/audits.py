@@ -14,7 +14,7 @@ from ledgerflow.operators.billing import mart_from_latest
 from ledgerflow.operators.clean import complete_condition, filter_required, quarantine_incomplete
 from ledgerflow.operators.versions import latest_per_key, superseded_versions, version_history
 from ledgerflow.plans.mart import billing_mart, mart_sql
-from ledgerflow.plans.operator_jobs import LATEST_REFINED_SQL, REPORT_AS_OF, published, refined, staged
+from ledgerflow.plans.operator_jobs import LATEST_REFINED_SQL, published, refined, staged
 from ledgerflow.plans.refine import REFINE_TRANSACTIONS_SQL, date_sql, refine_transactions
 from ledgerflow.schema import CREDIT_TYPE, DEBIT_TYPE, REFINED_WIDTHS, STAGED_COLUMNS
 from ledgerflow.session import run_folder
@@ -260,7 +260,7 @@ def mart_balance_check(refined_rows: DataFrame, as_of=None) -> DataFrame:
     return row.select(*names, ok.alias("ok"))
 
 
-def run_mart_balance_check(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_mart_balance_check(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Balance check of the billing mart built from the refined table."""
     return mart_balance_check(refined(spark, data_dir), as_of)
 
@@ -309,7 +309,7 @@ FROM f FULL OUTER JOIN p ON f.date = p.date AND f.client_code = p.client_code
 """
 
 
-def run_mart_reconcile_published(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_mart_reconcile_published(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """A fresh mart of the refined table compared with the published mart per date and client."""
     return mart_reconcile(billing_mart(refined(spark, data_dir), as_of), published(spark, data_dir))
 
@@ -343,7 +343,7 @@ def load_row_count(staged_rows: DataFrame, as_of=None) -> DataFrame:
     return layers.unionByName(deduplicated).unionByName(marts)
 
 
-def run_load_row_count(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_load_row_count(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Row counts of each layer of a billing run over the staging snapshot."""
     return load_row_count(staged(spark, data_dir), as_of)
 
@@ -373,7 +373,7 @@ def mart_publication_diff(fresh: DataFrame, published_rows: DataFrame) -> DataFr
             .unionByName(p.exceptAll(f).withColumn("change", F.lit("removed"))))
 
 
-def run_mart_publication_diff(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_mart_publication_diff(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Rows added to and removed from the published mart by a fresh mart of the refined table."""
     return mart_publication_diff(billing_mart(refined(spark, data_dir), as_of), published(spark, data_dir))
 

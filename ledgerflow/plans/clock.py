@@ -1,7 +1,8 @@
-"""The fixed instant the table jobs stamp, so that their audit columns are reproducible.
+"""The instant that the reference SQL of the table jobs stamps.
 
 2025-12-01 18:00 UTC is 2025-12-02 01:00 wall-clock time in Jakarta (UTC+7).
-Library functions take ``as_of`` and default to the current time.
+Jobs take ``as_of`` and default to the time at which they start; given
+``REPORT_AS_OF`` they stamp what the SQL does.
 """
 
 REPORT_AS_OF = "2025-12-01T18:00:00Z"

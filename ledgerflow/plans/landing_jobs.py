@@ -16,7 +16,7 @@ from ledgerflow.operators.types import infer_column_types, union_by_name
 from ledgerflow.plans import staging
 from ledgerflow.plans.layers import layer_location
 from ledgerflow.plans.mart import REFINED_TABLE
-from ledgerflow.plans.operator_jobs import REPORT_AS_OF, staged
+from ledgerflow.plans.operator_jobs import staged
 from ledgerflow.plans.refine import refine_transactions
 from ledgerflow.schema import BUSINESS_COLUMNS, SOURCE_FILE
 from ledgerflow.session import read_table
@@ -187,7 +187,7 @@ def ingest_to_refined(spark: SparkSession, files: DataFrame, snapshot_path: str,
     return spark.table(target)
 
 
-def run_ingest_to_refined(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_ingest_to_refined(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Landing files through staging to the refined table, in one job."""
     return ingest_to_refined(spark, landing_store(spark, data_dir), staging.new_snapshot_path(spark), as_of)
 
@@ -290,7 +290,7 @@ def arrival_order_conflicts(refined_rows: DataFrame, files: DataFrame, folder: s
         F.col("__arrival.modified_at").alias("arrival_winner_arrived"))
 
 
-def run_arrival_order_conflicts(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_arrival_order_conflicts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Transactions whose file-name winner is not their last-arrived version."""
     files = landing_store(spark, data_dir)
     staged_rows = staging.stage_rows(files, LANDING)

@@ -23,7 +23,7 @@ from ledgerflow.operators.types import conform_types_wide
 from ledgerflow.operators.versions import latest_per_key
 from ledgerflow.plans.layers import layer_location
 from ledgerflow.plans.operator_jobs import (
-    REPORT_AS_OF, REPORT_AS_OF_JAKARTA, published, refined, staged,
+    REPORT_AS_OF_JAKARTA, published, refined, staged,
 )
 from ledgerflow.plans.refine import REFINE_TRANSACTIONS_SQL, refine_transactions
 from ledgerflow.sources.sinks import materialize_table, promote_table
@@ -77,7 +77,7 @@ def publish_billing_mart(spark: SparkSession, refined_rows: DataFrame, as_of=Non
     return sort_report(spark.table(target))
 
 
-def run_billing_mart(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_billing_mart(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Publish the billing mart of the refined table and deliver it in date, client order."""
     return publish_billing_mart(spark, refined(spark, data_dir), as_of)
 
@@ -105,7 +105,7 @@ def refresh_billing(spark: SparkSession, staged_rows: DataFrame, as_of=None,
 REFRESH_BILLING_SQL = mart_sql(f"({REFINE_TRANSACTIONS_SQL})")
 
 
-def run_refresh_billing(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_refresh_billing(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Refine the staging snapshot and publish its billing mart."""
     return refresh_billing(spark, staged(spark, data_dir), as_of)
 
@@ -155,7 +155,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MART_SCHEMA).parquet(path).select(*MART_SCHEMA.fieldNames())
 
 
-def run_upsert_published_mart(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_upsert_published_mart(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Merge a fresh mart of the refined table into the published billing table.
 
     The published table is kept partitioned by date; the fresh mart replaces
@@ -240,7 +240,7 @@ def merge_into_latest_state(spark: SparkSession, state_path: str, batch: DataFra
     return len(touched)
 
 
-def run_merge_latest_versions(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_merge_latest_versions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Upsert the refined staging snapshot into the latest versions of the refined table.
 
     The state table is first built from the refined table's latest versions,

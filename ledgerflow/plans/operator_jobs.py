@@ -16,7 +16,7 @@ from ledgerflow.functions.casts import (
 )
 from ledgerflow.functions.missing import MISSING_TOKENS
 from ledgerflow.operators import billing, clean, types, versions
-from ledgerflow.plans.clock import REPORT_AS_OF, REPORT_AS_OF_JAKARTA
+from ledgerflow.plans.clock import REPORT_AS_OF_JAKARTA
 from ledgerflow.plans.refine import date_sql
 from ledgerflow.schema import CREDIT_TYPE, DEBIT_TYPE, REFINED_WIDTHS, STAGED_COLUMNS
 from ledgerflow.session import read_table
@@ -140,7 +140,7 @@ SELECT number, source_file, TIMESTAMP '{REPORT_AS_OF_JAKARTA}' AS stamped FROM s
 """
 
 
-def run_audit_timestamp(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_audit_timestamp(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Each refined row stamped with one Jakarta wall-clock time."""
     return refined(spark, data_dir).select("number", "source_file", audit_timestamp(as_of).alias("stamped"))
 

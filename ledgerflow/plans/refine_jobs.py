@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.functions.casts import utc_instant
 from ledgerflow.plans.layers import layer_location
 from ledgerflow.plans.mart import REFINED_TABLE
-from ledgerflow.plans.operator_jobs import REPORT_AS_OF, staged
+from ledgerflow.plans.operator_jobs import staged
 from ledgerflow.plans.refine import REFINE_TRANSACTIONS_SQL, refine_transactions
 from ledgerflow.sources.sinks import WriteReport, materialize_table
 
@@ -30,13 +30,13 @@ def build_refined_table(spark: SparkSession, staged_rows: DataFrame, as_of=None,
     return spark.table(target), report, int(seen.get["rows"])
 
 
-def run_refine_transactions(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_refine_transactions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Refine the staging snapshot into the refined table and return the table."""
     table, _, _ = build_refined_table(spark, staged(spark, data_dir), as_of)
     return table
 
 
-def run_materialize_table(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def run_materialize_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Rebuild the refine layer's refined table in full from the refine query."""
     table, _, _ = build_refined_table(spark, staged(spark, data_dir), as_of, target=REFINED_TABLE)
     return table

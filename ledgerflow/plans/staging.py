@@ -32,9 +32,10 @@ from ledgerflow.operators.types import DEFAULT_KEEP_TEXT, infer_column_types
 from ledgerflow.schema import SOURCE_FILE, STAGED_COLUMNS
 from ledgerflow.session import run_folder
 from ledgerflow.sources import sinks
+from ledgerflow.sources.csv_split import assemble_records, write_marked_lines
 from ledgerflow.sources.csv_text import csv_headers, csv_records
 from ledgerflow.sources.excel import excel_headers, excel_records
-from ledgerflow.sources.landing import readable, skipped_files
+from ledgerflow.sources.landing import read_landing_folder, readable, relative_path, skipped_files
 
 # The staging layer's standard columns, always present and in this order; other
 # header names follow alphabetically and the file name comes last.
@@ -111,10 +112,14 @@ def bind_columns(records: DataFrame, columns: Sequence[str], keep: Sequence[str]
     lacks the column, plus ``source_file``, the file's base name, and the record
     columns named in ``keep``.
 
-    A CSV record with more fields than its header fails the query.
+    A CSV record with more fields than its header, or a workbook row with a value
+    beyond its header, fails the query.
     """
     lowered = F.transform("header", lambda h: F.lower(h))
-    too_wide = F.coalesce((F.col("format") == "csv") & (F.size("fields") > F.size("header")), F.lit(False))
+    extra = F.size("fields") - F.size("header")
+    beyond = F.slice("fields", F.size("header") + 1, F.greatest(extra, F.lit(0)))
+    too_wide = F.coalesce((extra > 0) & ((F.col("format") == "csv") | F.exists(beyond, lambda v: F.coalesce(
+        v != "", F.lit(False)))), F.lit(False))
     fields = F.when(~too_wide, F.col("fields")).otherwise(F.raise_error(F.concat(
         F.lit("more fields than header names in "), F.col("file_name"),
         F.lit(" data row "), F.col("row_no").cast("string"))))
@@ -191,35 +196,31 @@ def parse_landing(files: DataFrame, folder: str = "landing", formats: Sequence[s
     return parse_records(landing_records(files, folder, formats, keep_empty=True))
 
 
-# CSV files larger than this are read in parallel blocks rather than as one value.
-DEFAULT_SPLIT_BYTES = 256 * 1024 * 1024
-
-
-def parse_landing_folder(spark: SparkSession, root: str, folder: str = "landing",
-                         split_bytes: int = DEFAULT_SPLIT_BYTES) -> ParsedLanding | None:
+def parse_landing_folder(spark: SparkSession, root: str, folder: str = "landing") -> ParsedLanding | None:
     """Parse the readable files of a landing folder on any filesystem Spark reads.
 
-    Workbooks and CSV files up to ``split_bytes`` are parsed whole from their
-    bytes; larger CSV files are split into blocks by Spark's line reader
-    (``split_csv_records``), so one very large file is spread over many tasks.
-    Only the names of the large files reach the driver; there are at most
-    total size / ``split_bytes`` of them.
+    Every CSV file, whatever its size, is read in blocks by Spark's line reader
+    (``csv_split``), so a very large file is spread over many tasks. Workbooks
+    are decoded whole from their bytes. No file names reach the driver.
     """
-    from ledgerflow.sources.csv_split import split_csv_records
-    from ledgerflow.sources.landing import read_landing_folder, relative_path
-    files = read_landing_folder(spark, root, folder=folder, recursive=False)
-    names = readable(files.select("file_path", "file_name", "size_bytes"), folder)
-    if not names.limit(1).count():
-        return None
-    large = names.where(_is_csv() & (F.col("size_bytes") > F.lit(split_bytes)))
-    large_paths = [r["file_path"] for r in large.select("file_path").collect()]
-    whole = files.where(~(_is_csv() & (F.col("size_bytes") > F.lit(split_bytes))))
-    records = landing_records(whole, folder, keep_empty=True)
-    if large_paths:
+    listing = read_landing_folder(spark, root, folder=folder, recursive=False).select("file_path", "file_name")
+    found = readable(listing, folder).agg(F.count_if(_is_csv()).alias("csv"), F.count_if(_is_xlsx()).alias("xlsx")).first()
+    parts, lines = [], None
+    if found["csv"]:
         base = root.rstrip("/")
-        split = split_csv_records(spark, [f"{base}/{p}" for p in large_paths], relative_path(F.col("path"), base))
-        records = records.unionByName(split.withColumn("format", F.lit("csv")))
-    return parse_records(records)
+        lines = run_folder(spark, "landing-lines")
+        marked = write_marked_lines(spark, f"{base}/{folder}", lines, pattern="*.[cC][sS][vV]")
+        split = assemble_records(marked, relative_path(F.col("path"), base), keep_empty=True)
+        parts.append(readable(split, folder).withColumn("format", F.lit("csv")))
+    if found["xlsx"]:
+        books = read_landing_folder(spark, root, "*.[xX][lL][sS][xX]", folder, recursive=False)
+        parts.append(landing_records(books, folder, ("excel",), keep_empty=True))
+    if not parts:
+        return None
+    parsed = parse_records(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+    if lines:
+        remove_own_folder(spark, lines)
+    return parsed
 
 
 @dataclass
@@ -279,11 +280,9 @@ def stage_folder(files: DataFrame, snapshot_path: str, folder: str = "landing",
 
 
 def stage_landing_folder(spark: SparkSession, root: str, snapshot_path: str, folder: str = "landing",
-                         keep_text: Sequence[str] = DEFAULT_KEEP_TEXT,
-                         split_bytes: int = DEFAULT_SPLIT_BYTES) -> StageReport | None:
-    """``stage_folder`` for a landing folder on a filesystem, splitting large CSV files."""
-    from ledgerflow.sources.landing import read_landing_folder
-    parsed = parse_landing_folder(spark, root, folder, split_bytes)
+                         keep_text: Sequence[str] = DEFAULT_KEEP_TEXT) -> StageReport | None:
+    """``stage_folder`` for a landing folder on a filesystem, reading CSV files in parallel blocks."""
+    parsed = parse_landing_folder(spark, root, folder)
     if parsed is None:
         return None
     listing = read_landing_folder(spark, root, folder=folder).select("file_path", "file_name", "size_bytes")

@@ -45,13 +45,16 @@ def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors for job outputs that must outlive a task.
 
     This is the cluster's ``spark.checkpoint.dir``. Where the session names none,
-    a folder under the SQL warehouse is registered as the checkpoint folder.
+    a local session registers a folder under the SQL warehouse as the checkpoint
+    folder; a cluster session fails, since its machines may share no such folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     if warehouse.startswith("file:"):
         warehouse = warehouse[len("file:"):]

@@ -1,26 +1,27 @@
-"""Splittable reading of large CSV files.
+"""Splittable reading of CSV files.
 
-A file held as one value must be parsed by one task. For large files this
-module lets Spark split the file into blocks with its line reader and puts
-records back together without reading any block twice:
+A file held as one value must be parsed by one task. This module lets Spark
+split files into blocks with its line reader and puts records back together:
 
 1. Each line of each block gets, in one ordered pass over its partition
    (vectorized over Arrow batches), the parity of double quotes seen before
    it within its block and the running counts of lines that would start a
-   record under either parity at the block start.
+   record under either parity at the block start. These marked lines are
+   written once: how files split into blocks depends on the cluster's size,
+   so steps that each read the files anew could disagree about the blocks.
 2. A per-block summary (quote parity, record starts under each parity) is
-   aggregated and prefixed over the blocks of each file. This table has one
-   row per block, so it is small; it is broadcast when its row count is below
-   ``BROADCAST_BLOCKS`` and joined by shuffle otherwise. A file whose quotes
-   do not pair up fails here, before any record is assembled.
+   aggregated and prefixed over the blocks of each file. It is broadcast when
+   it measures under ``BROADCAST_BYTES`` and joined by shuffle otherwise. A
+   file whose quotes do not pair up fails here, before any record is assembled.
 3. Every line then knows whether it starts a record and the record's number.
    Lines that are whole records on their own (the common case) are final;
    only lines of records that span lines are grouped by (file, record) and
    joined in order, so a shuffle moves just those lines.
 
 A line starts a record when it is not empty and the quotes before it are
-balanced. Lines are split at LF only and keep a CR before it, so a CR LF
-inside a quoted field comes back exactly; the CR ending a record is dropped.
+balanced. LF, CR LF and CR all end lines; every line keeps its own line end
+until records are put together, so line ends inside quoted fields come back
+exactly.
 
 The records have the same columns as the whole-file parser
 (file_path, file_name, row_no, header, fields), so the rest of staging
@@ -32,14 +33,14 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.session import ship_with_tasks
 from ledgerflow.sources.csv_text import record_fields
 
-# Largest number of blocks whose summary is broadcast to every task.
-BROADCAST_BLOCKS = 1_000_000
+# Largest measured size of a table of blocks or headers that is broadcast to every task.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 _LINE_SCHEMA = ("path string, block bigint, pos bigint, line string, q int, prefix int, "
                 "c0 bigint, c1 bigint")
@@ -62,7 +63,7 @@ def _mark_lines(batches):
         blocks = batch.column("block").to_numpy(zero_copy_only=False)
         lines = batch.column("line")
         q = (pc.count_substring(lines, '"').to_numpy(zero_copy_only=False).astype(np.int64) % 2)
-        nonblank = (pc.utf8_length(pc.utf8_rtrim(lines, characters="\r")).to_numpy(zero_copy_only=False) > 0)
+        nonblank = (pc.utf8_length(pc.utf8_rtrim(lines, characters="\r\n")).to_numpy(zero_copy_only=False) > 0)
         prefix = np.empty(n, dtype=np.int64)
         c0 = np.empty(n, dtype=np.int64)
         c1 = np.empty(n, dtype=np.int64)
@@ -91,7 +92,8 @@ def _mark_lines(batches):
 
 
 def _block_offsets(marked: DataFrame) -> DataFrame:
-    """Per block: quote parity at its start and the records started in earlier blocks."""
+    """Per block: quote parity at its start, the records started in earlier blocks, and its file's
+    quote parity and number of records."""
     per_block = marked.groupBy("path", "block").agg(
         (F.sum("q") % 2).cast("int").alias("parity"),
         F.max("c0").alias("s0"), F.max("c1").alias("s1"))
@@ -102,58 +104,67 @@ def _block_offsets(marked: DataFrame) -> DataFrame:
         "file_parity", F.sum("parity").over(whole_file) % 2)
     # Records started by a block depend on its start parity, which depends on the blocks before it.
     started = F.when(F.col("p0") == 0, F.col("s0")).otherwise(F.col("s1"))
-    return with_start.withColumn(
-        "offset", F.coalesce(F.sum(started).over(earlier), F.lit(0)).cast("bigint")
-    ).select("path", "block", "p0", "offset", "file_parity")
+    return with_start.select(
+        "path", "block", "p0", F.coalesce(F.sum(started).over(earlier), F.lit(0)).cast("bigint").alias("offset"),
+        "file_parity", F.sum(started).over(whole_file).alias("file_records"))
 
 
-def split_csv_records(spark: SparkSession, paths: Sequence[str], relative: F.Column | None = None) -> DataFrame:
-    """Records of (large) CSV files read in parallel blocks.
+def _small(df: DataFrame, size: int | None) -> DataFrame:
+    return F.broadcast(df) if (size or 0) <= BROADCAST_BYTES else df
+
+
+def write_marked_lines(spark: SparkSession, paths: str | Sequence[str], target: str, pattern: str = "*") -> DataFrame:
+    """Write the marked lines of the files in ``paths`` whose names match ``pattern`` to the new folder ``target``."""
+    text = spark.read.format("text").option("lineSep", "\n").option("pathGlobFilter", pattern).load(
+        paths if isinstance(paths, str) else list(paths))
+    # The metadata column holds the path as a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = text.select(path.alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                        F.concat(F.validate_utf8("value"), F.lit("\n")).alias("line"))
+    by_cr = F.when(F.col("line").rlike(r"\r(?!\n)"), F.split("line", r"(?<=\r)(?!\n)")).otherwise(F.array("line"))
+    lines.select("path", "block", F.explode(by_cr).alias("line")).mapInArrow(
+        _mark_lines, _LINE_SCHEMA).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def assemble_records(marked: DataFrame, relative: Column | None = None, keep_empty: bool = False) -> DataFrame:
+    """Records of marked lines: file_path, file_name, row_no, header, fields, like ``csv_records``.
 
-    Output: file_path, file_name, row_no, header, fields, like ``csv_records``.
     ``relative`` maps the absolute ``path`` column to the landing-relative
-    ``file_path`` (default: the absolute path).
+    ``file_path`` (default: the absolute path). With ``keep_empty`` a file that
+    holds only a header gives one marker row whose row_no and fields are NULL.
     """
-    lines = spark.read.format("text").option("lineSep", "\n").load(list(paths)).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"))
-    marked = lines.mapInArrow(_mark_lines, _LINE_SCHEMA)
-    # One row per block: small, kept for the join below instead of being recomputed.
+    # One row per block, kept for the joins below instead of being recomputed.
     offsets = _block_offsets(marked).cache()
-    summary = offsets.agg(F.count(F.lit(1)).alias("blocks"),
-                          F.collect_set(F.when(F.col("file_parity") == 1, F.col("path"))).alias("bad")).first()
+    odd = F.when(F.col("file_parity") == 1, F.col("path"))
+    summary = offsets.agg(F.sum(F.octet_length("path") + 40).alias("size"), F.min(odd).alias("bad")).first()
     if summary["bad"]:
-        raise ValueError(f"unbalanced quotes in {', '.join(sorted(summary['bad'])[:10])}")
-    offsets = offsets.drop("file_parity")
-    offsets = F.broadcast(offsets) if summary["blocks"] <= BROADCAST_BLOCKS else offsets
-    placed = marked.join(offsets, ["path", "block"])
+        raise ValueError(f"unbalanced quotes in {summary['bad']}")
+    placed = marked.join(_small(offsets.select("path", "block", "p0", "offset"), summary["size"]), ["path", "block"])
     inside = (F.col("p0") + F.col("prefix")) % 2 == 1
     record_no = F.col("offset") + F.when(F.col("p0") == 0, F.col("c0")).otherwise(F.col("c1"))
-    starts = ~inside & (F.length(F.regexp_replace("line", "\r$", "")) > 0)
+    starts = ~inside & ~F.col("line").isin("\n", "\r\n", "\r")
     placed = placed.select("path", "block", "pos", "line", "q", starts.alias("starts"), inside.alias("inside"),
                            record_no.alias("record_no"))
     # A record is one line when it starts outside quotes and its own quotes balance;
     # empty lines outside quotes belong to no record.
-    single = placed.where(F.col("starts") & (F.col("q") == 0)).select(
-        "path", "record_no", F.regexp_replace("line", "\r$", "").alias("text"))
+    single = placed.where(F.col("starts") & (F.col("q") == 0)).select("path", "record_no", F.col("line").alias("text"))
     spanning = placed.where((F.col("starts") & (F.col("q") == 1)) | F.col("inside"))
-    joined = (spanning.groupBy("path", "record_no")
-              .agg(F.regexp_replace(F.array_join(
-                  F.transform(F.array_sort(F.collect_list(F.struct("block", "pos", "line"))), lambda s: s["line"]),
-                  "\n"), "\r$", "").alias("text")))
-    records = single.unionByName(joined)
+    in_order = F.array_sort(F.collect_list(F.struct("block", "pos", "line")))
+    joined = spanning.groupBy("path", "record_no").agg(
+        F.array_join(F.transform(in_order, lambda s: s["line"]), "").alias("text"))
+    records = single.unionByName(joined).withColumn("text", F.rtrim("text", F.lit("\r\n")))
     headers = records.where(F.col("record_no") == 1).select(
-        "path", record_fields(F.regexp_replace("text", r"^\uFEFF", "")).alias("header"))
-    data = records.where(F.col("record_no") > 1).join(F.broadcast(headers) if len(paths) <= BROADCAST_BLOCKS
-                                                     else headers, "path")
+        "path", record_fields(F.regexp_replace("text", r"^\uFEFF", "")).alias("header")).cache()
+    header_size = headers.agg(F.sum(F.octet_length("path") + F.octet_length(F.array_join("header", ",", "")))).first()[0]
+    data = records.where(F.col("record_no") > 1).join(_small(headers, header_size), "path").select(
+        "path", "header", (F.col("record_no") - 1).cast("bigint").alias("row_no"), record_fields(F.col("text")).alias("fields"))
+    if keep_empty:
+        no_data = offsets.where((F.col("block") == 0) & (F.col("file_records") == 1)).select("path")
+        data = data.unionByName(headers.join(no_data, "path", "left_semi"), allowMissingColumns=True)
     file_path = relative if relative is not None else F.col("path")
-    return data.select(
-        file_path.alias("file_path"),
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        (F.col("record_no") - 1).cast("bigint").alias("row_no"),
-        "header",
-        record_fields(F.col("text")).alias("fields"))
+    return data.select(file_path.alias("file_path"), F.element_at(F.split("path", "/"), -1).alias("file_name"),
+                       "row_no", "header", "fields")
 
 
 # The functions above run in Python workers. Shipping this module by value

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 # One record: runs of unquoted characters other than line ends, or quoted
 # fields (anything but a quote, or a doubled quote, between quotes).
 RECORD_PATTERN = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
-# One field, matched after a comma is put in front of the record.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A quoted part: anything but a quote, or a doubled quote, between quotes.
+QUOTED_PATTERN = r'"(?:[^"]++|"")*+"'
+# One field, matched after a comma is put in front of the record. Text may follow a closing quote.
+FIELD_PATTERN = rf',({QUOTED_PATTERN}[^,]*+|[^,]*+)'
 
 
 def file_text(content: Column) -> Column:
@@ -32,13 +34,15 @@ def file_text(content: Column) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    inner = F.substr(f, F.lit(2), F.length(f) - 2)
-    return F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-                  F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    quoted = F.regexp_extract(f, f"^({QUOTED_PATTERN})", 1)
+    inner = F.substr(quoted, F.lit(2), F.length(quoted) - 2)
+    return F.when(f.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')),
+                                              F.substr(f, F.length(quoted) + 1))).otherwise(f)
 
 
 def record_fields(record: Column) -> Column:
-    """Fields of one record, unquoted: surrounding quotes removed, doubled quotes halved."""
+    """Fields of one record, unquoted: surrounding quotes removed, doubled quotes halved,
+    text after a closing quote kept as it is."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, _unquote)
 

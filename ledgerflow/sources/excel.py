@@ -5,7 +5,7 @@ sheet of ``xl/workbook.xml`` is located through its relationship, shared
 strings are loaded, and the sheet's rows are streamed with ``iterparse`` so
 that memory stays bounded by one row plus the shared-string table. The first
 row names the columns; each cell lands at the column of its cell reference,
-so a skipped cell is NULL. Rows with no value at all are skipped.
+so a skipped cell is NULL. A row without values gives a row of NULLs.
 
 Cells are returned as text: string cells (inline or shared) give their text,
 numeric cells the shortest decimal text of their value without a trailing
@@ -215,8 +215,6 @@ def workbook_rows(content: bytes, header_only: bool = False,
                         yield 0, header, []
                         return
                     continue
-                if all(v is None or v == "" for v in values):
-                    continue
                 row_no += 1
                 yield row_no, header, values
         if header is None and header_only:

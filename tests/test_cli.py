@@ -16,3 +16,8 @@ def test_list_names_every_job(capsys):
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["no_such_job", "/nowhere"])
+
+
+def test_time_is_refused_by_jobs_that_stamp_none():
+    with pytest.raises(SystemExit):
+        main(["latest_per_key", "/nowhere", "--as-of", "2025-12-01T18:00:00Z"])

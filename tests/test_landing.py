@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import io
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,7 +115,8 @@ def test_workbook_reader(spark):
     assert got == [
         (1, header, ["A1", "12500", "K1", "2025-12-01"]),
         (2, header, ["A2", "2.5", None, "2025-12-02"]),
-        (3, header, ["A3", "-3.25", "K3"]),
+        (3, header, []),
+        (4, header, ["A3", "-3.25", "K3"]),
     ]
 
 
@@ -241,8 +243,12 @@ def test_read_landing_folder_refuses_underscore_data_files(spark, scratch):
         landing.read_landing_folder(spark, root)
 
 
+def split_records(spark, scratch, path):
+    from ledgerflow.sources.csv_split import assemble_records, write_marked_lines
+    return assemble_records(write_marked_lines(spark, path, os.path.join(scratch, f"lines-{uuid.uuid4().hex}")))
+
+
 def test_large_csv_files_are_split_into_blocks(spark, scratch):
-    from ledgerflow.sources.csv_split import split_csv_records
     root = os.path.join(scratch, "split_folder")
     os.makedirs(os.path.join(root, "landing"))
     # Made-up rows: quoted commas, doubled quotes, line breaks and blank lines inside quotes.
@@ -261,7 +267,7 @@ def test_large_csv_files_are_split_into_blocks(spark, scratch):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
     try:
-        parsed = staging.parse_landing_folder(spark, root, split_bytes=1024)
+        parsed = staging.parse_landing_folder(spark, root)
         got = sorted((r.file_path, r.row_no, tuple(r.fields)) for r in parsed.data().collect())
         lines = spark.read.text(os.path.join(root, "landing", "big.csv")).rdd.getNumPartitions()
     finally:
@@ -276,7 +282,7 @@ def test_large_csv_files_are_split_into_blocks(spark, scratch):
     with open(bad, "w") as fh:
         fh.write('number,note\nA1,"open\nA2,x\n')
     with pytest.raises(ValueError, match="unbalanced quotes"):
-        split_csv_records(spark, [bad])
+        split_records(spark, scratch, bad)
 
 
 def test_stage_landing_folder_writes_the_snapshot(spark, scratch):
@@ -286,7 +292,7 @@ def test_stage_landing_folder_writes_the_snapshot(spark, scratch):
         with open(os.path.join(root, rel), "w", newline="") as fh:
             fh.write(text)
     snapshot = os.path.join(scratch, "stage_root_out", "stt_staged")
-    report = staging.stage_landing_folder(spark, root, snapshot, split_bytes=120)
+    report = staging.stage_landing_folder(spark, root, snapshot)
     assert report.rows_written == 16 and report.files_read == 4 and report.files_skipped == 2
     mart = billing_mart(refine_transactions(spark.read.parquet(snapshot), "2025-12-01T18:00:00Z"))
     assert mart.count() == 7
@@ -329,7 +335,6 @@ def test_append_to_snapshot_appends_files_when_the_schema_fits(spark, scratch):
 
 
 def test_split_reading_keeps_crlf_inside_quotes(spark, scratch):
-    from ledgerflow.sources.csv_split import split_csv_records
     # Made-up rows with CR LF line ends, blank lines and CR LF inside quoted fields.
     text = "number,note,amount\r\n"
     for i in range(120):
@@ -342,7 +347,7 @@ def test_split_reading_keeps_crlf_inside_quotes(spark, scratch):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
     try:
-        got = sorted((r.row_no, tuple(r.fields)) for r in split_csv_records(spark, [path]).collect())
+        got = sorted((r.row_no, tuple(r.fields)) for r in split_records(spark, scratch, path).collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
@@ -364,3 +369,36 @@ def test_long_header_is_read_whole(spark):
     content = bytearray((",".join(names) + "\n1,2\n").encode())
     files = spark.createDataFrame([("a.csv", "a.csv", content)], "file_path string, file_name string, content binary")
     assert csv_headers(files).first().header == names
+
+
+# Made-up files: names that need escaping in a URI, all three line ends, text after a closing quote, a lone header.
+ODD_FILES = {
+    "landing/stt 50%+é.csv": 'number,note\nA1,"12"" x" pipe\nA2,"one\r\ntwo"\n\nA3,"x" y "z"\n',
+    "landing/cr.CSV": 'number,amount\rB1,1\rB2,2\r\rB3,3',
+    "landing/crlf.csv": '\ufeffnumber,"amount"\r\nC1,"1,5"\r\n',
+    "landing/lone.csv": "number,only_here\n",
+    "landing/none.csv": "",
+}
+
+
+def test_a_folder_and_a_table_of_files_stage_the_same_rows(spark, scratch):
+    root = os.path.join(scratch, "odd_names")
+    os.makedirs(os.path.join(root, "landing"))
+    for name, text in ODD_FILES.items():
+        with open(os.path.join(root, name), "w", newline="", encoding="utf-8") as fh:
+            fh.write(text)
+    staging.stage_landing_folder(spark, root, os.path.join(root, "from_folder"))
+    staging.stage_folder(file_table(spark, ODD_FILES), os.path.join(root, "from_table"))
+    folder, table = (spark.read.parquet(os.path.join(root, n)) for n in ("from_folder", "from_table"))
+    assert folder.schema == table.schema and "only_here" in folder.columns
+    got = sorted((r.source_file, r.number, r.note, r.amount) for r in folder.collect())
+    assert got == sorted((r.source_file, r.number, r.note, r.amount) for r in table.collect())
+    assert [(r[0], r[1], r[2]) for r in got] == [
+        ("cr.CSV", "B1", None), ("cr.CSV", "B2", None), ("cr.CSV", "B3", None), ("crlf.csv", "C1", None),
+        ("stt 50%+é.csv", "A1", '12" x pipe'), ("stt 50%+é.csv", "A2", "one\r\ntwo"), ("stt 50%+é.csv", "A3", 'x y "z"')]
+
+
+def test_workbook_values_beyond_the_header_fail(spark):
+    book = build_workbook([[["number"], ["A1", "stray"]]])
+    with pytest.raises(Exception, match="more fields than header"):
+        landing_jobs.scan_excel(file_table(spark, {"landing/w.xlsx": book})).collect()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import zipfile
+from xml.etree import ElementTree
 import math
 import os
 import re
@@ -17,11 +19,27 @@ from ledgerflow.functions.missing import MISSING_TOKENS
 from ledgerflow.plans import landing_jobs, staging
 from ledgerflow.plans.refine import refine_transactions
 from ledgerflow.session import read_table
-from ledgerflow.sources.excel import workbook_rows
 
 BUSINESS = ("number", "date", "client_code", "amount", "client_type")
 
 
+SHEET = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+
+
+def sheet_rows(content):
+    """Rows of a workbook's first sheet, whose cells are inline strings or numbers in columns A to Z."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    out = []
+    for row in ElementTree.fromstring(book.read("xl/worksheets/sheet1.xml")).iter(SHEET + "row"):
+        values = {}
+        for cell in row.iter(SHEET + "c"):
+            text = "".join(t.text or "" for t in cell.iter(SHEET + "t"))
+            number = cell.findtext(SHEET + "v")
+            values[ord(cell.get("r")[0]) - ord("A")] = text if number is None else repr(float(number)).removesuffix(".0")
+        out.append([values.get(i) for i in range(max(values, default=-1) + 1)])
+    return out
+
+
 def model_files(data_dir):
     table = pq.read_table(os.path.join(data_dir, "stt_file.parquet")).to_pylist()
     out = []
@@ -36,9 +54,7 @@ def model_files(data_dir):
             records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
             header, rows = (records[0], records[1:]) if records else ([], [])
         elif name.lower().endswith(".xlsx"):
-            parsed = list(workbook_rows(bytes(f["content"]), keep_empty=True))
-            header = parsed[0][1] if parsed else []
-            rows = [fields for row_no, _, fields in parsed if row_no is not None]
+            header, *rows = sheet_rows(bytes(f["content"])) or [[]]
         else:
             continue
         out.append((name, header, rows))

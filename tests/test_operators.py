@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators.billing import attach_group_count, count_by_group, debit_credit_split
 from ledgerflow.operators.clean import filter_required, normalize_missing, project_columns, quarantine_incomplete
@@ -223,3 +224,20 @@ def test_failed_upsert_leaves_the_published_table(spark, scratch):
     with pytest.raises(Exception):
         upsert_published_by_date(broken, path)
     assert [tuple(r) for r in read_published(spark, path).collect()] == [tuple(r) for r in old.collect()]
+
+
+def test_sampled_hot_keys_split_rows_once_however_files_are_read(spark, scratch):
+    # Made-up versions: numbers around the threshold, so that another sample would find other hot ones.
+    path = f"{scratch}/near_threshold"
+    ids = F.col("id")
+    spark.range(60_000).select(
+        F.concat(F.lit("N"), ids % 20).alias("number"), F.concat(F.lit("f"), ids).alias("source_file")
+    ).repartition(12).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    ranked = rank_versions(spark.read.parquet(path), hot_rows=5_900)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = ranked.groupBy("number").agg(F.count("*").alias("n"), F.count_distinct("rn").alias("ranks"), F.max("rn")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == 20 and all(tuple(r)[1:] == (3000, 3000, 3000) for r in got)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
 from collections import Counter
@@ -12,6 +13,7 @@ import duckdb
 import pytest
 
 from ledgerflow.plans import audits, landing_jobs, mart, operator_jobs as ops, refine_jobs, reports, sink_jobs
+from ledgerflow.plans.clock import REPORT_AS_OF
 
 TABLES = ("stt_file", "stt_staged", "stt_refined", "billing_published")
 
@@ -94,10 +96,11 @@ def duck_rows(data_dir: str, sql: str):
 def test_job_matches_reference_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     job, sql = CASES[name]
+    timed = {"as_of": REPORT_AS_OF} if "as_of" in inspect.signature(job).parameters else {}
     if name in ("refresh_billing", "refine_transactions", "materialize_table", "load_row_count",
                 "merge_latest_versions") and folder == "odd":
         pytest.skip("the odd tables hold complete staged rows whose dates do not parse, which fails a refine run")
-    got = Counter(tuple(_norm(v) for v in r) for r in job(spark, data_dir).collect())
+    got = Counter(tuple(_norm(v) for v in r) for r in job(spark, data_dir, **timed).collect())
     want = Counter(tuple(_norm(v) for v in r) for r in duck_rows(data_dir, sql))
     assert got == want
 
