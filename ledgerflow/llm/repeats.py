@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledgerflow.llm.bit_table import bit_table, marked, slots
 from ledgerflow.llm.byte_text import mixed, running_hash, runs, span_hashes, text_block
 from ledgerflow.llm.components import stored
 from ledgerflow.session import read_table
@@ -19,8 +20,8 @@ LENGTH, GRAM = 100, 24
 SHALLOW = 64
 #: Suffixes of one anchor sorted in one task; beyond it their windows are compared by hash, spread over all tasks.
 TOGETHER = 1000
-#: Words of the bit table that says which anchors need their text compared (16 MB in all).
-TABLE_WORDS = 1 << 21
+#: Bits of anchor and run hashes that travel. Anchors only bring runs together; runs must also agree in their anchor.
+ANCHOR_BITS, RUN_BITS = 48, 56
 
 
 def anchored_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -192,10 +193,17 @@ def run_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndar
     return mixed(span_hashes(sums, start, end + LENGTH) ^ shape).view(np.int64)
 
 
+def run_slots(doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Slots in a bit table for runs, by document and packed place."""
+    return slots(mixed(mixed(doc.astype(np.uint64)) + at.astype(np.uint64)))
+
+
 def find_runs(docs: DataFrame) -> DataFrame:
-    """Spans that repeat an earlier run of windows as a whole, and, where `doc` is null, anchors.
+    """Runs (`doc` and packed place `at`) that repeat an earlier run of windows as a whole.
 
-    Of these, `start` 0 marks anchors of which runs differ and 1 those of very many runs.
+    Where `doc` is null, `at` holds a slot of a bit table, doubled. Even ones are those of
+    runs to compare: the earliest of equal runs, where the anchor also has
+    others. Odd ones are those of anchors with very many runs.
     """
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +224,9 @@ def find_runs(docs: DataFrame) -> DataFrame:
             keep = ~same
             # What is known already travels under its own place, which spreads it evenly.
             key = np.where(known, mixed((run_at + doc).astype(np.uint64)).view(np.int64), anchor)
-            return batch_of(anchor=key[keep], doc=doc[keep], at=run_at[keep], run=np.where(known, 0, run)[keep])
+            # Zeros side by side in a row take no room in the shuffle.
+            key, run = key >> 64 - ANCHOR_BITS << 64 - ANCHOR_BITS, run >> 64 - RUN_BITS << 64 - RUN_BITS
+            return batch_of(anchor=key[keep], doc=doc[keep], run=np.where(known, 0, run)[keep], at=run_at[keep])
 
         for batch in batches:
             for part in runs(batch):
@@ -233,6 +243,8 @@ def find_runs(docs: DataFrame) -> DataFrame:
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by anchor, run and place: a run after an equal one repeats it."""
         last = (None, None, None, None)
+        # The latest run that differs from the one before it, and whether its slot has left already.
+        held, sent = np.zeros((3, 0), np.int64), False
         for batch in batches:
             anchor, run, doc, at = (batch.column(c).to_numpy() for c in ("anchor", "run", "doc", "at"))
             known = run == 0
@@ -240,21 +252,27 @@ def find_runs(docs: DataFrame) -> DataFrame:
             fresh = np.arange(len(run)) == (0 if last[0] is None else -1)
             equal = (prior[0] == anchor) & (prior[1] == run) & ~fresh
             repeats = known | equal & ~((prior[2] == doc) & (prior[3] == at))
-            differs = (prior[0] == anchor) & (prior[1] != run) & ~known & ~fresh
             last = anchor[-1], run[-1], doc[-1], at[-1]
-            start, count = at[repeats] >> 14 & (1 << 31) - 1, (at[repeats] & 127) + 1
-            spans = batch_of(doc=doc[repeats], mark=at[repeats] >> 45, start=start, end=start + count - 1 + LENGTH, anchor=pa.nulls(int(repeats.sum()), pa.int64()))
-            open_ = np.unique(anchor[differs])
+            yield batch_of(doc=doc[repeats], at=at[repeats])
+
+            first = np.concatenate([held, np.stack([anchor, doc, at])[:, ~known & ~equal]], 1)
+            marks = np.zeros(0, np.int64)
+            if first.shape[1]:
+                same = first[0, 1:] == first[0, :-1]
+                differs = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+                fresh_slots = differs.copy()
+                fresh_slots[0] &= not sent
+                marks = run_slots(*first[1:, fresh_slots]) * 2
+                held, sent = first[:, -1:], bool(differs[-1]) if first.shape[1] > 1 else sent
             # An anchor with many runs fills a good part of some batch.
             often, counts = np.unique(anchor[~known], return_counts=True)
-            often = often[counts >= TOGETHER // 2]
-            none = pa.nulls(len(open_) + len(often), pa.int64())
-            yield spans
-            yield batch_of(doc=none, mark=none, start=pa.array([0] * len(open_) + [1] * len(often), pa.int64()), end=none, anchor=np.concatenate([open_, often]))
+            often = slots(often[counts >= TOGETHER // 2].view(np.uint64)) * 2 + 1
+            marks = np.concatenate([marks, often])
+            yield batch_of(doc=pa.nulls(len(marks), pa.int64()), at=marks)
 
-    rows = docs.mapInArrow(asked, "anchor bigint, doc bigint, at bigint, run bigint")
+    rows = docs.mapInArrow(asked, "anchor bigint, doc bigint, run bigint, at bigint")
     rows = rows.repartition("anchor").sortWithinPartitions("anchor", "run", "doc", "at")
-    return stored(rows.mapInArrow(answered, "doc bigint, mark bigint, start bigint, end bigint, anchor bigint"))
+    return stored(rows.mapInArrow(answered, "doc bigint, at bigint"))
 
 
 def spans_of(doc: np.ndarray, at: np.ndarray, offsets: np.ndarray, repeat: np.ndarray) -> pa.RecordBatch:
@@ -266,30 +284,14 @@ def spans_of(doc: np.ndarray, at: np.ndarray, offsets: np.ndarray, repeat: np.nd
     return batch_of(doc=doc[row], mark=at[row] >> 45, start=anchor - high, end=anchor - low + LENGTH)
 
 
-def anchor_slots(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where anchors stand in a bit table: word and bit."""
-    slots = (anchors >> np.uint64(37)) & np.uint64(TABLE_WORDS * 64 - 1)
-    return (slots >> np.uint64(6)).astype(np.int64), slots & np.uint64(63)
-
-
-def bit_table(anchors: DataFrame) -> np.ndarray:
-    """A table of fixed size with the bits of all given anchors set; bits are joined before they travel."""
-    word = F.shiftrightunsigned("anchor", 43).bitwiseAND(F.lit(TABLE_WORDS - 1)).cast("int")
-    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(anchor, 37) & 63 as int))")
-    bits = anchors.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    table = np.zeros(TABLE_WORDS, np.uint64)
-    table[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    return table
-
-
-def compare_runs(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+def compare_runs(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """Spans of windows that repeat an earlier one although their runs differ.
 
-    `anchors` as `find_runs` marks them. Runs of one anchor meet in one task,
+    `marks` are the slots that `find_runs` gives. Runs of one anchor meet in one task,
     which sorts their bytes. Those of an anchor with very many runs are sent
     window by window instead, by hash, so that they spread over all tasks.
     """
-    open_, often = (bit_table(anchors.where(F.col("start") == kind)) for kind in (0, 1))
+    open_, often = (bit_table(marks.where(F.col("at") % 2 == kind).select(F.shiftright("at", 1).alias("slot"))) for kind in (0, 1))
     held = docs.sparkSession.sparkContext.broadcast((open_, often))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,8 +306,7 @@ def compare_runs(docs: DataFrame, anchors: DataFrame) -> DataFrame:
             run, doc, at = (table[c].to_numpy() for c in ("run", "doc", "at"))
             order = np.lexsort((at, doc, run))
             table = table.take(pa.array(np.sort(order[np.concatenate([[True], run[order[1:]] != run[order[:-1]]])])))
-            word, bit = anchor_slots(table["anchor"].to_numpy().view(np.uint64))
-            many = (held.value[1][word] >> bit & np.uint64(1)).astype(bool)
+            many = marked(held.value[1], slots(table["anchor"].to_numpy().view(np.uint64)))
             few = table.filter(pa.array(~many))
             for x in few.to_batches():
                 yield batch_of(key=x["anchor"], doc=x["doc"], at=x["at"], bytes=x["bytes"], known=pa.array(np.zeros(x.num_rows, bool)))
@@ -315,13 +316,13 @@ def compare_runs(docs: DataFrame, anchors: DataFrame) -> DataFrame:
             for part in runs(batch):
                 data, bounds = text_block(part.column("text"))
                 text, start, end, at, anchor, sums = anchored_runs(data, bounds)
-                word, bit = anchor_slots(anchor)
-                some = np.flatnonzero(held.value[0][word] >> bit & np.uint64(1))
-                text, start, end, at, anchor = (x[some] for x in (text, start, end, at, anchor))
+                doc = part.column("doc_id").to_numpy()[text]
                 place = packed_run(text_marks(data, bounds)[text], start - bounds[text], at - start, end - start + 1)
+                some = marked(held.value[0], run_slots(doc, place))
+                doc, place, start, end, at, anchor = (x[some] for x in (doc, place, start, end, at, anchor))
                 raw = data.tobytes()
                 texts = pa.array([raw[a : b + LENGTH] for a, b in zip(start, end)], pa.binary())
-                waiting.append(batch_of(anchor=anchor.view(np.int64), run=run_hashes(sums, start, end, at, anchor), doc=part.column("doc_id").to_numpy()[text], at=place, bytes=texts))
+                waiting.append(batch_of(anchor=anchor.view(np.int64), run=run_hashes(sums, start, end, at, anchor), doc=doc, at=place, bytes=texts))
                 if sum(x.num_rows for x in waiting) > 300_000:
                     yield from sent()
         if waiting:
@@ -344,7 +345,7 @@ def compare_runs(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by key and place; runs of whole anchors are compared some ten thousand at a time."""
         waiting: list[pa.RecordBatch] = []
-        last = None
+        last = (None, None, None)
 
         def compared(table: pa.Table) -> pa.RecordBatch:
             anchor, doc, at = (table[c].to_numpy() for c in ("key", "doc", "at"))
@@ -360,8 +361,10 @@ def compare_runs(docs: DataFrame, anchors: DataFrame) -> DataFrame:
             rows = batch.filter(single)
             if rows.num_rows:
                 code, doc, place = (rows.column(c).to_numpy() for c in ("key", "doc", "at"))
-                again = rows.column("known").to_numpy(zero_copy_only=False) | np.concatenate([[code[0] == last if last is not None else False], code[1:] == code[:-1]])
-                last = code[-1]
+                same = [np.concatenate([[x[0] == y], x[1:] == x[:-1]]) for x, y in zip((code, doc, place), last)]
+                # Equal rows of the table repeat nothing of each other.
+                again = rows.column("known").to_numpy(zero_copy_only=False) | same[0] & ~(same[1] & same[2])
+                last = code[-1], doc[-1], place[-1]
                 start = place[again] & (1 << 31) - 1
                 yield batch_of(doc=doc[again], mark=place[again] >> 31, start=start, end=start + LENGTH)
             waiting.append(batch.filter(pc.invert(single)))
@@ -394,7 +397,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(number.alias("doc_id"), "text")
     found = find_runs(texts)
-    spans = found.where("doc is not null").drop("anchor").union(compare_runs(texts, found.where("doc is null").select("anchor", "start")))
+    start = F.shiftright("at", 14).bitwiseAND(F.lit((1 << 31) - 1))
+    whole = found.where("doc is not null").select("doc", F.shiftright("at", 45).alias("mark"), start.alias("start"), (start + F.col("at").bitwiseAND(F.lit(127)) + LENGTH).alias("end"))
+    spans = whole.union(compare_runs(texts, found.where("doc is null").select("at")))
     spans = spans.groupBy("doc").agg(F.collect_set(F.struct("mark", "start", "end")).alias("spans"))
     joined = docs.withColumn("__doc", number).join(spans, F.col("__doc") == F.col("doc"), "left").drop("__doc", "doc")
 
