@@ -13,7 +13,7 @@ from ledgerflow.functions.casts import parse_date
 from ledgerflow.operators.billing import mart_from_latest
 from ledgerflow.operators.clean import complete_condition, filter_required, quarantine_incomplete
 from ledgerflow.operators.versions import latest_per_key, superseded_versions, version_history
-from ledgerflow.plans.mart import billing_mart, mart_sql
+from ledgerflow.plans.mart import billing_mart_rows, mart_sql
 from ledgerflow.plans.operator_jobs import LATEST_REFINED_SQL, published, refined, staged
 from ledgerflow.plans.refine import REFINE_TRANSACTIONS_SQL, date_sql, refine_transactions
 from ledgerflow.schema import CREDIT_TYPE, DEBIT_TYPE, REFINED_WIDTHS, STAGED_COLUMNS
@@ -78,13 +78,14 @@ FROM v GROUP BY field, cut_value HAVING count(DISTINCT original) >= 2
 def truncation_collisions(staged_rows: DataFrame, widths: dict | None = None) -> DataFrame:
     """Cut values reached by two or more distinct originals, per field.
 
-    Originals are counted per value first (a hash aggregation), so the second
-    aggregation by cut value only sees one row per distinct original.
+    Values shorter than the width stay as they are and cannot collide, so they
+    are left out before anything is shuffled. Originals are counted per value
+    first, so the second aggregation sees one row per distinct original.
     """
     widths = widths or {"client_code": REFINED_WIDTHS["client_code"], "number": REFINED_WIDTHS["number"]}
     parts = []
     for name, width in widths.items():
-        per_value = staged_rows.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("original")).agg(
+        per_value = staged_rows.where(F.char_length(name) >= width).groupBy(F.col(name).alias("original")).agg(
             F.count(F.lit(1)).alias("n"))
         parts.append(per_value.select(F.lit(name).alias("field"),
                                       F.substring("original", 1, width).alias("cut_value"), "n"))
@@ -311,7 +312,7 @@ FROM f FULL OUTER JOIN p ON f.date = p.date AND f.client_code = p.client_code
 
 def run_mart_reconcile_published(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """A fresh mart of the refined table compared with the published mart per date and client."""
-    return mart_reconcile(billing_mart(refined(spark, data_dir), as_of), published(spark, data_dir))
+    return mart_reconcile(billing_mart_rows(refined(spark, data_dir), as_of), published(spark, data_dir))
 
 
 LOAD_ROW_COUNT_SQL = f"""
@@ -363,19 +364,19 @@ def mart_publication_diff(fresh: DataFrame, published_rows: DataFrame) -> DataFr
     """Rows a fresh mart would add to or remove from the published mart, timestamps ignored.
 
     Rows compare on all published values, NULL equal to NULL, and as
-    multisets: ``exceptAll`` counts copies on both sides with one shuffle and
-    keeps the surplus, so a repeated row that appears once more on one side is
-    reported once.
+    multisets: fresh copies count up and published ones down in a single
+    aggregation, and each row comes out as often as one side has it in surplus.
     """
-    f = fresh.select(*DIFF_COLUMNS)
-    p = published_rows.select(*DIFF_COLUMNS)
-    return (f.exceptAll(p).withColumn("change", F.lit("added"))
-            .unionByName(p.exceptAll(f).withColumn("change", F.lit("removed"))))
+    f = fresh.select(*DIFF_COLUMNS, F.lit(1).alias("copies"))
+    p = published_rows.select(*DIFF_COLUMNS, F.lit(-1).alias("copies"))
+    surplus = f.unionByName(p).groupBy(*DIFF_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+    return (surplus.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.abs("copies"))))
+            .select(*DIFF_COLUMNS, F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change")))
 
 
 def run_mart_publication_diff(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Rows added to and removed from the published mart by a fresh mart of the refined table."""
-    return mart_publication_diff(billing_mart(refined(spark, data_dir), as_of), published(spark, data_dir))
+    return mart_publication_diff(billing_mart_rows(refined(spark, data_dir), as_of), published(spark, data_dir))
 
 
 CORRECTIONS_PER_DAY_SQL = f"""

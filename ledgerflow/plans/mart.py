@@ -133,8 +133,12 @@ SELECT * FROM billing_published WHERE date NOT IN (SELECT date FROM fresh)
 
 
 def write_published_by_date(rows: DataFrame, path: str) -> None:
-    """Write a published mart as a new table partitioned by ``date``."""
-    rows.write.mode("errorifexists").partitionBy("date").parquet(path)
+    """Write a published mart as a new table partitioned by ``date``.
+
+    Rows are first dealt out in ranges of date and client, so that a task writes
+    to few dates and a large date is still shared by several tasks.
+    """
+    rows.repartitionByRange("date", "client_code").write.mode("errorifexists").partitionBy("date").parquet(path)
 
 
 def upsert_published_by_date(fresh: DataFrame, path: str) -> None:
@@ -145,7 +149,7 @@ def upsert_published_by_date(fresh: DataFrame, path: str) -> None:
     left as it is, and a job that fails before committing changes nothing.
     Running it again with the same rows gives the same table.
     """
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (fresh.repartitionByRange("date", "client_code").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
 
@@ -164,7 +168,7 @@ def run_upsert_published_mart(spark: SparkSession, data_dir: str, as_of=None) ->
     from ledgerflow.session import run_folder
     path = f"{run_folder(spark, 'published')}/billing_published"
     write_published_by_date(published(spark, data_dir), path)
-    upsert_published_by_date(billing_mart(refined(spark, data_dir), as_of), path)
+    upsert_published_by_date(billing_mart_rows(refined(spark, data_dir), as_of), path)
     return read_published(spark, path)
 
 
