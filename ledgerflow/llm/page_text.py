@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,37 +23,84 @@ MAIN = frozenset("article main".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without content, which never close.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark menus, notices, adverts, sidebars and reader comments.
-SIDE_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])")
+#: Classes, ids and roles, as whole names, that mark menus, notices, adverts, sidebars and reader comments.
+SIDE_NAMES = re.compile(
+    r"(?:(?:site|page|main|top|bottom|primary|secondary|left|right)[_-])?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|bar|box|links|list|menu))?"
+)
 
 _SKIP = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<({UNSEEN.replace(' ', '|')})\b[^>]*+>.*?(?:</\1\s*+>|\Z)", re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>|<(/?)([a-zA-Z][\w:-]*+)([^>]*+)>""")
+_WORD = re.compile(r"\w")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)""", re.I)
 
 
-def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
-    """The page's text lines: text, its length, the part of it in links, and whether it is in a marked article.
+class Element(NamedTuple):
+    """An element that ends lines: the one around it, its tag, and whether its names put it beside the article."""
 
-    Markup goes; every tag that isn't inline ends a line. Lines of menus, forms,
-    notices and the like come out empty, so they count as gaps.
+    parent: int
+    name: str
+    side: bool
+
+
+def side_elements(elements: list[Element], sizes: list[int]) -> list[bool]:
+    """Whether each element lies beside the article, from the text outside links that each holds itself.
+
+    An element that holds the marked article or most of the page's text never
+    does, whatever it is called. An article counts as the page's own if no
+    more text than it has lies outside all side elements.
     """
-    lines: list[tuple[str, int, int, bool]] = []
-    open_tags: list[tuple[str, bool]] = []
-    text: list[str] = []
-    aside, article, links, linked = 0, 0, 0, 0
+    held = list(sizes)
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+
+    def spread(spared: set[int]) -> list[bool]:
+        out = [False] * len(elements)
+        for i in range(1, len(elements)):
+            out[i] = out[elements[i].parent] or elements[i].side and i not in spared
+        return out
+
+    spared = {i for i in range(1, len(elements)) if elements[i].side and held[i] * 2 > held[0]}
+    aside = spread(spared)
+    marked = [i for i, x in enumerate(elements) if x.name in MAIN and held[i]]
+    if marked and all(aside[i] for i in marked):
+        at = max(marked, key=lambda i: (held[i], i))
+        if elements[at].name == "main" or held[at] >= sum(n for n, beside in zip(sizes, aside) if not beside):
+            while at:
+                spared.add(at)
+                at = elements[at].parent
+            aside = spread(spared)
+    return aside
+
+
+def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
+    """The page's text lines: text, its length outside links, whether it is in a marked article, and whether it is the title.
+
+    Markup goes; every tag that isn't inline ends a line. Lines without text and
+    those of menus, forms, notices and the like are left out.
+    """
+    elements, sizes = [Element(0, "", False)], [0]
+    lines: list[tuple[str, int, int]] = []
+    open_tags, text = [0], []
+    articles, links, plain = 0, 0, 0
 
     def end_line() -> None:
-        nonlocal linked
-        line = " ".join(html.unescape("".join(text)).split())
-        lines.append((line, len(line), min(linked, len(line)), article > 0))
-        text.clear()
-        linked = 0
+        nonlocal plain
+        if text:
+            if line := " ".join(html.unescape("".join(text)).split()):
+                lines.append((line, min(plain, len(line)), open_tags[-1]))
+                sizes[open_tags[-1]] += lines[-1][1]
+            text.clear()
+        plain = 0
 
     def add(piece: str) -> None:
-        nonlocal linked
-        if piece and not aside:
+        nonlocal plain
+        if piece:
             text.append(piece)
-            linked += len(piece) * (links > 0)
+            # Bars and dots between links are no text of their own.
+            if not links and _WORD.search(piece):
+                plain += len(piece.strip())
 
     at = 0
     page = _SKIP.sub(" ", page)
@@ -71,21 +119,25 @@ def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
         if name in VOID or rest.endswith("/"):
             continue
         if closing:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
+            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if elements[open_tags[i]].name == name), None)
             if depth is not None:
-                for gone, side in open_tags[depth:]:
-                    aside -= side
-                    article -= gone in MAIN
+                articles -= sum(elements[i].name in MAIN for i in open_tags[depth:])
                 del open_tags[depth:]
             continue
-        marks = " ".join(x.strip("\"'") for x in _NAMED.findall(rest)).lower()
-        side = name in AROUND or name == "header" and not article or name not in ("html", "body") and bool(marks) and bool(SIDE_WORDS.search(marks))
-        open_tags.append((name, side))
-        aside += side
-        article += name in MAIN
+        names = " ".join(x.strip("\"'") for x in _NAMED.findall(rest)).lower().split()
+        side = name in AROUND or name == "header" and not articles or name not in ("html", "body") and any(map(SIDE_NAMES.fullmatch, names))
+        elements.append(Element(open_tags[-1], name, side))
+        sizes.append(0)
+        open_tags.append(len(elements) - 1)
+        articles += name in MAIN
     add(page[at:])
     end_line()
-    return lines
+
+    aside, inside, title = side_elements(elements, sizes), [False], [False]
+    for element in elements[1:]:
+        inside.append(inside[element.parent] or element.name in MAIN)
+        title.append(title[element.parent] or element.name == "h1")
+    return [(line, size, inside[i], title[i]) for line, size, i in lines if not aside[i]]
 
 
 def main_text(page: str | None, window: int = 3, surge: int = 40) -> str:
@@ -99,9 +151,8 @@ def main_text(page: str | None, window: int = 3, surge: int = 40) -> str:
     has no text; one with too little text everywhere keeps its heaviest stretch.
     """
     lines = page_lines(page or "")
-    marked = any(inside and length for _, length, _, inside in lines)
-    weigh = lambda length, linked, inside: max(length, surge) if inside and length else 0 if marked else length - linked
-    weight = np.array([weigh(*x[1:]) for x in lines], np.int64)
+    marked = any(inside for _, _, inside, _ in lines)
+    weight = np.array([max(size, surge) if inside else 0 if marked else size for _, size, inside, _ in lines], np.int64)
     if not weight.any():
         return ""
     sums = np.convolve(weight, np.ones(window, np.int64))[window - 1 :]  # of each line and those after it
@@ -117,7 +168,7 @@ def main_text(page: str | None, window: int = 3, surge: int = 40) -> str:
         stretches.append((int(weight[at:end].sum()), at, end))
         at = end
     heaviest = max(x[0] for x in stretches)
-    return " ".join(lines[i][0] for total, a, b in stretches if marked or total * 5 >= heaviest for i in range(a, b) if lines[i][0] and (lines[i][3] or not marked))
+    return " ".join(lines[i][0] for total, a, b in stretches if marked or total * 5 >= heaviest for i in range(a, b) if lines[i][2] or not marked)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

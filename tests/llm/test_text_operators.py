@@ -186,3 +186,12 @@ def test_page_text_keeps_the_article_alone(spark):
     assert page_text.main_text(plain) == ("Some long text. " * 9).strip() + " More."
     pages = spark.createDataFrame([(1, "u", page, "x"), (2, None, None, "x"), (3, "w", "", "x")], "page_id bigint, url string, html string, text string")
     assert [r.text for r in page_text.extract_pages(pages).orderBy("page_id").collect()][1:] == ["", ""]
+
+
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "nav-fixed", "elementor-widget", "sidebar"])
+def test_page_text_survives_the_names_of_what_holds_it(name):
+    side = '<div class="sidebar"><p>Other things to read.</p></div><div class="site-footer">All rights reserved.</div>'
+    for tag in ("article", "div"):
+        page = f'<body><div class="{name}"><{tag}><p>{"Some long text. " * 9}</p></{tag}></div>{side}</body>'
+        assert page_text.main_text(page) == ("Some long text. " * 9).strip()
+    assert page_text.main_text(f'<form id="all"><div class="{name}"><main>Short.</main></div>{side}</form>') == "Short."
