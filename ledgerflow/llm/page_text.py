@@ -141,34 +141,27 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
 
 
 def main_text(page: str | None, window: int = 3, surge: int = 40) -> str:
-    """The page's main text: lines between where text surges and where it dives, joined by one blank.
-
-    Every line weighs its text outside links, every line of a marked article at
-    least `surge`; where a page marks an article, other lines weigh nothing. Text
-    surges at a line whose window of `window` lines weighs `surge` or more, and
-    dives where a whole window weighs nothing. Of several such stretches all
-    those stay that weigh at least a fifth of the heaviest. A null or empty page
-    has no text; one with too little text everywhere keeps its heaviest stretch.
+    """The page's main text: lines between where text first surges and where it last dives, joined by one blank.
+
+    Where a page marks an article, that is all lines in it. Elsewhere every line
+    weighs its text outside links. Text surges at a line whose window of `window`
+    lines weighs `surge` or more, and dives where a whole window weighs nothing.
+    All lines with text outside links stay from the first surge, or the title
+    before it, to the last dive. A null or empty page has no text; on one with
+    too little text everywhere the heaviest window counts as a surge.
     """
     lines = page_lines(page or "")
-    marked = any(inside for _, _, inside, _ in lines)
-    weight = np.array([max(size, surge) if inside else 0 if marked else size for _, size, inside, _ in lines], np.int64)
+    if any(inside for _, _, inside, _ in lines):
+        return " ".join(line for line, _, inside, _ in lines if inside)
+    weight = np.array([size for _, size, _, _ in lines], np.int64)
     if not weight.any():
         return ""
     sums = np.convolve(weight, np.ones(window, np.int64))[window - 1 :]  # of each line and those after it
-    level = min(surge, int(sums.max()))
-    stretches, at = [], 0
-    while at < len(lines):
-        if not weight[at] or sums[at] < level:
-            at += 1
-            continue
-        end = at
-        while end < len(lines) and sums[end]:
-            end += 1
-        stretches.append((int(weight[at:end].sum()), at, end))
-        at = end
-    heaviest = max(x[0] for x in stretches)
-    return " ".join(lines[i][0] for total, a, b in stretches if marked or total * 5 >= heaviest for i in range(a, b) if lines[i][2] or not marked)
+    surges = np.flatnonzero((weight > 0) & (sums >= min(surge, int(sums.max()))))
+    start = max((i for i in range(surges[0]) if lines[i][3] and weight[i]), default=surges[0])
+    dives = np.flatnonzero(sums[surges[-1] :] == 0)
+    end = surges[-1] + dives[0] if len(dives) else len(lines)
+    return " ".join(lines[i][0] for i in range(start, end) if weight[i])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -195,3 +195,11 @@ def test_page_text_survives_the_names_of_what_holds_it(name):
         page = f'<body><div class="{name}"><{tag}><p>{"Some long text. " * 9}</p></{tag}></div>{side}</body>'
         assert page_text.main_text(page) == ("Some long text. " * 9).strip()
     assert page_text.main_text(f'<form id="all"><div class="{name}"><main>Short.</main></div>{side}</form>') == "Short."
+
+
+def test_page_text_without_marks_keeps_all_between_surge_and_dive():
+    long, last = ("Some long text. " * 50).strip(), ("The closing words. " * 6).strip()
+    advert = '<div class="ad"><p>Buy</p><p>now</p></div>'
+    page = f"""<div><a href=x>One</a> | <a href=y>Two</a></div><div><h1>Title</h1></div><div></div><div><div></div></div>
+    <div><p>{long}</p></div>{advert}<div><p>Short one.</p></div><div></div>{advert}<div><p>{last}</p></div><div><a href=z>Next</a></div>"""
+    assert page_text.main_text(page) == f"Title {long} Short one. {last}"
