@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,10 @@ from ledgerflow.session import read_table
 
 #: Hash buckets of word features; words of a sequence that are chained at a time.
 BUCKETS, CHAIN = 1 << 16, 32
-#: Documents sampled per language, words taken from each, and the most bytes that a sampled text may have.
-SAMPLE_DOCS, SAMPLE_WORDS, SAMPLE_BYTES = 400, 200, 20_000
+#: Documents sampled per language, and words taken from each.
+SAMPLE_DOCS, SAMPLE_WORDS = 400, 200
+#: Bytes kept of each end of a sampled word: all that its affixes and inner n-grams lie in.
+WORD_ENDS = 32
 #: What texts without a letter get.
 UNDETERMINED = "und"
 
@@ -108,8 +111,7 @@ def fit(texts: list[bytes], labels: np.ndarray, names: list[str], epochs: int =
     for text, label in zip(texts, labels):
         data = np.frombuffer(text, np.uint8)
         starts, ends, _ = words(data, np.array([0, len(data)]), LETTERS)
-        at = int(chance.integers(0, max(1, len(starts) - SAMPLE_WORDS)))
-        codes = word_features(running_hash(data, fold_case=True), starts[at : at + SAMPLE_WORDS], ends[at : at + SAMPLE_WORDS])
+        codes = word_features(running_hash(data, fold_case=True), starts, ends)
         cuts = np.cumsum(chance.integers(3, 30, len(codes) // 3 + 1))
         pieces += [(part, int(label)) for part in np.split(codes, cuts[cuts < len(codes)]) if len(part)]
     weights, moves = np.zeros((BUCKETS, len(names))), np.zeros((len(names), len(names)))
@@ -139,16 +141,37 @@ def fit(texts: list[bytes], labels: np.ndarray, names: list[str], epochs: int =
     return Model(names, weights.astype(np.float32), moves)
 
 
+def some_words(text: bytes) -> bytes:
+    """At most `SAMPLE_WORDS` words that follow each other in the text, from a place that its checksum picks."""
+    data = np.frombuffer(text, np.uint8)
+    starts, ends, _ = words(data, np.array([0, len(data)]), LETTERS)
+    at = crc32(text) % max(1, len(starts) - SAMPLE_WORDS + 1)
+    spans = zip(starts[at : at + SAMPLE_WORDS].tolist(), ends[at : at + SAMPLE_WORDS].tolist())
+    # Scripts without blanks make words as long as a text.
+    return b" ".join(text[a:b] if b - a <= 2 * WORD_ENDS else text[a : a + WORD_ENDS] + text[b - WORD_ENDS : b] for a, b in spans)
+
+
 def train_language(docs: DataFrame, most: int = SAMPLE_DOCS) -> Model:
-    """A model of `lang` from at most `most` documents of each language, picked by a hash of their id."""
-    known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & F.octet_length("text").between(1, SAMPLE_BYTES))
+    """A model of `lang` from at most `most` documents of each language, picked by a hash of their id.
+
+    Texts of any length count; only the words taken from them leave the tasks.
+    Without a text of known language the model's only name is `und`.
+    """
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut = pa.array([some_words(x.as_py().encode()) for x in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), cut], names=["doc_id", "lang", "words"])
+
+    known = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= most)
     picked = picked.select(F.col("doc_id").alias("id"), F.col("lang").alias("name"))
-    rows = known.join(F.broadcast(picked), (F.col("doc_id") == F.col("id")) & (F.col("lang") == F.col("name"))).select("doc_id", "lang", "text").orderBy("lang", "doc_id", "text").toArrow()
+    rows = known.join(F.broadcast(picked), (F.col("doc_id") == F.col("id")) & (F.col("lang") == F.col("name"))).select("doc_id", "lang", "text")
+    rows = rows.mapInArrow(sampled, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, words binary").orderBy("lang", "doc_id", "words").toArrow()
     names = sorted(set(rows["lang"].to_pylist())) or [UNDETERMINED]
     number = {name: i for i, name in enumerate(names)}
-    return fit([x.encode() for x in rows["text"].to_pylist()], np.array([number[x] for x in rows["lang"].to_pylist()], np.int64), names)
+    return fit(rows["words"].to_pylist(), np.array([number[x] for x in rows["lang"].to_pylist()], np.int64), names)
 
 
 def identify_languages(docs: DataFrame, model: Model) -> DataFrame:

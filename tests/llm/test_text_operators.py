@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from ledgerflow.llm import byte_bpe, language, page_text, quality, repeats, shingle_join, source_mix, word_model
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size string, score string"
@@ -158,6 +159,16 @@ def test_languages_of_code_switched_and_letterless_texts(spark):
     assert 0.6 < rows[2].score < 0.9 and rows[3].score == 0
 
 
+def test_languages_are_learned_from_long_texts_and_kept_without_any(spark):
+    long = {"aa": "thing that with other worth " * 1500, "bb": "keit schön zug pfad auf " * 1500, "cc": "日本語の文章" * 4000}
+    known = spark.createDataFrame([(i, long[k], k) for i, k in enumerate([*long] * 5)], "doc_id bigint, text string, lang string")
+    model = language.train_language(known)
+    assert model.names == [*long]
+    assert all(r.lang_pred == r.lang for r in language.identify_languages(known, model).collect())
+    unnamed = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None)], known.schema)
+    assert [r.doc_id for r in corpus_pipeline.keep_identified(spark, unnamed, "").collect()] == [1]
+
+
 def test_linked_chains_give_the_same_as_one_long_chain(monkeypatch):
     chance = np.random.default_rng(3)
     scores, moves, first = chance.normal(size=(150, 3)), chance.normal(size=(3, 3)), np.array([0, 1, 1, 90, 150])
