@@ -175,13 +175,15 @@ def train_language(docs: DataFrame, most: int = SAMPLE_DOCS) -> Model:
 
 
 def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of `docs` with `lang_pred` and `score`; columns of those names are replaced.
+    """The rows of `docs` with `lang_pred`, `score` and `certainty`; columns of those names are replaced.
 
     Each word of the whole text gets a probability for every language; the
-    text's language has the highest mean, which is the score. Texts that are
-    null or have no letter get `und` and score 0. Repeated rows get equal results.
+    text's language has the highest mean, which is the score. The certainty is
+    the mean of each word's highest probability, whichever languages those are.
+    Texts that are null or have no letter get `und` and 0 for both. Repeated
+    rows get equal results.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "certainty")
     held = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,20 +193,23 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
                 data, bounds = text_block(run.column("text"))
                 scores, first = word_scores(data, bounds, weights)
                 counts = np.diff(first)
-                shares = np.zeros((len(counts), len(names)))
-                if len(scores):
-                    each = np.concatenate([np.zeros((1, len(names))), np.cumsum(forward_backward(scores, first, moves)[0], 0)])
-                    shares = (each[first[1:]] - each[first[:-1]]) / np.maximum(1, counts)[:, None]
                 plain = np.concatenate([[0], np.cumsum(LETTERS[data] & (data < 128))])
                 sure = plain[bounds[1:]] > plain[bounds[:-1]]
                 found = [bool(s) or any(map(str.isalpha, data[a:b].tobytes().decode())) for s, a, b in zip(sure, bounds[:-1], bounds[1:])]
+                shares = np.zeros((len(counts), len(names) + 1))
+                if len(scores):
+                    each = forward_backward(scores, first, moves)[0]
+                    each = np.cumsum(np.concatenate([each, each.max(1, keepdims=True)], 1), 0)
+                    each = np.concatenate([np.zeros((1, len(names) + 1)), each])
+                    shares = (each[first[1:]] - each[first[:-1]]) / np.maximum(1, counts)[:, None]
+                shares, certain = shares[:, :-1], np.where(found, np.clip(shares[:, -1], 0, 1), 0.0)
                 best = shares.argmax(1)
                 guess = [names[i] if ok else UNDETERMINED for i, ok in zip(best, found)]
                 score = np.where(found, np.clip(shares[np.arange(len(best)), best], 0, 1), 0.0)
-                yield pa.RecordBatch.from_arrays([*run.columns, pa.array(guess, pa.string()), pa.array(score)], names=[*run.schema.names, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*run.columns, pa.array(guess, pa.string()), pa.array(score), pa.array(certain)], names=[*run.schema.names, "lang_pred", "score", "certainty"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(identified, f"{schema}, lang_pred string, score double")
+    return docs.mapInArrow(identified, f"{schema}, lang_pred string, score double, certainty double")
 
 
 def run_language(spark: SparkSession, data_dir: str) -> DataFrame:

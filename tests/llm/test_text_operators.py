@@ -169,6 +169,15 @@ def test_languages_are_learned_from_long_texts_and_kept_without_any(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_identified(spark, unnamed, "").collect()] == [1]
 
 
+def test_texts_in_several_languages_stay(spark):
+    kinds = {"aa": "thing that with other worth ", "bb": "keit schön zug pfad auf ", "cc": "ola muito você não aqui "}
+    rows = [(i, kinds[k] * 8, k) for i, k in enumerate([*kinds] * 20)] + [(100, kinds["aa"] * 9 + kinds["bb"] * 7 + kinds["cc"] * 4, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    mixed = language.identify_languages(docs, language.train_language(docs)).where("doc_id = 100").first()
+    assert mixed.score < 0.5 < 0.9 < mixed.certainty
+    assert corpus_pipeline.keep_identified(spark, docs, "").count() == len(rows)
+
+
 def test_linked_chains_give_the_same_as_one_long_chain(monkeypatch):
     chance = np.random.default_rng(3)
     scores, moves, first = chance.normal(size=(150, 3)), chance.normal(size=(3, 3)), np.array([0, 1, 1, 90, 150])
