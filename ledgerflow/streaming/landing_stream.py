@@ -44,6 +44,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.clean import normalize_missing, quarantine_incomplete
+from ledgerflow.operators.types import NUMBER_PATTERN
 from ledgerflow.operators.versions import latest_per_key
 from ledgerflow.plans.refine import refine_transactions
 from ledgerflow.plans.staging import bind_columns, landing_records
@@ -119,13 +120,13 @@ def stage_fixed(files: DataFrame, folder: str = "landing") -> DataFrame:
     """Staged rows of landing files with the fixed staging schema.
 
     Values bind by header name; missing-value tokens become NULL; amount and
-    weight_kg become doubles (text that is not a number becomes NULL).
+    weight_kg become doubles (text that is not a decimal or exponent number becomes NULL).
     """
     text = normalize_missing(bind_columns(landing_records(files, folder), STREAM_COLUMNS), skip=(SOURCE_FILE,))
     types = {f.name: f.dataType for f in STAGED_SCHEMA.fields}
     return text.select(*[
-        (F.col(f.name).try_cast(types[f.name]) if isinstance(types[f.name], T.DoubleType) else F.col(f.name))
-        .alias(f.name) for f in STAGED_SCHEMA.fields if f.name in STREAM_COLUMNS
+        (F.when(F.col(f.name).rlike(NUMBER_PATTERN), F.col(f.name).try_cast(types[f.name]))
+         if isinstance(types[f.name], T.DoubleType) else F.col(f.name)).alias(f.name) for f in STAGED_SCHEMA.fields if f.name in STREAM_COLUMNS
     ], F.col(SOURCE_FILE))
 
 

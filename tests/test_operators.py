@@ -55,6 +55,11 @@ def test_infer_column_types_picks_the_narrowest(spark):
     assert [r.a for r in out.collect()] == [7, 8]
 
 
+def test_infer_column_types_leaves_numbers_with_a_line_break_text(spark):
+    df = spark.createDataFrame([("12\n", "1.5\n", "3", "4."), ("7", "2", "-4", "1e3")], "a string, b string, c string, d string")
+    assert [t for _, t in infer_column_types(df).dtypes] == ["string", "string", "bigint", "double"]
+
+
 def test_infer_column_types_all_null_stays_text(spark):
     df = spark.createDataFrame([(None,), (None,)], "a string")
     assert dict(infer_column_types(df).dtypes) == {"a": "string"}

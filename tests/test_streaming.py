@@ -51,6 +51,14 @@ def test_folder_stream_survives_restarts_and_applies_corrections(spark, scratch)
     assert ls.staged_rows(spark, layout).count() == 5
 
 
+def test_fixed_types_take_only_decimal_and_exponent_numbers(spark):
+    texts = ["12", "-1.5", "+.5e3", "12d", "3f", "0x1p3", "Infinity", " 12 ", '"12\n"']
+    body = "".join(f"N{i},2025-12-01,K1,{text},C\n" for i, text in enumerate(texts))
+    files = spark.createDataFrame([("landing/a.csv", "a.csv", bytearray((HEADER + body).encode()))], "file_path string, file_name string, content binary")
+    found = [r.amount for r in ls.stage_fixed(files).orderBy("number").collect()]
+    assert found == [12.0, -1.5, 500.0] + [None] * 6
+
+
 def test_versions_from_the_staged_log_match_the_file_stream(spark, scratch):
     root = os.path.join(scratch, "stream_drop_staged")
     os.makedirs(os.path.join(root, "landing"))
