@@ -27,7 +27,16 @@ _EXACT = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) *
 _FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _EXACT[97:123]
 _BASE = 0x9E3779B97F4A7C15
-_powers: dict[str, np.ndarray] = {}
+
+
+class _Kept(dict):
+    """Tables that a process makes for itself: functions that travel to tasks leave them behind."""
+
+    def __reduce__(self):
+        return _Kept, ()
+
+
+_powers: dict[str, np.ndarray] = _Kept()
 
 
 def text_block(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
