@@ -14,13 +14,15 @@ import argparse
 import inspect
 import sys
 
-from ledgerflow.plans import audits, landing_jobs, mart, operator_jobs, refine_jobs, reports, sink_jobs
+from ledgerflow.plans import (
+    audits, history, landing_jobs, mart, operator_jobs, refine_jobs, reports, resends, sink_jobs, statements, withdrawals,
+)
 from ledgerflow.session import build_session
 
 
 def jobs() -> dict:
     found = {}
-    for module in (landing_jobs, refine_jobs, mart, operator_jobs, sink_jobs, audits, reports):
+    for module in (landing_jobs, refine_jobs, mart, withdrawals, history, operator_jobs, sink_jobs, audits, resends, reports, statements):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("run_") and fn.__module__ == module.__name__:
                 found[name[4:]] = fn

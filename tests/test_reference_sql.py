@@ -12,7 +12,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from ledgerflow.plans import audits, landing_jobs, mart, operator_jobs as ops, refine_jobs, reports, sink_jobs
+from ledgerflow.plans import (
+    audits, landing_jobs, mart, operator_jobs as ops, refine_jobs, reports, resends, sink_jobs, statements, withdrawals,
+)
 from ledgerflow.plans.clock import REPORT_AS_OF
 
 TABLES = ("stt_file", "stt_staged", "stt_refined", "billing_published")
@@ -70,6 +72,9 @@ CASES = {
     "mart_publication_diff": (audits.run_mart_publication_diff, audits.MART_PUBLICATION_DIFF_SQL),
     "client_code_variants": (reports.run_client_code_variants, reports.CLIENT_CODE_VARIANTS_SQL),
     "corrections_per_day": (audits.run_corrections_per_day, audits.CORRECTIONS_PER_DAY_SQL),
+    "withdraw_files": (withdrawals.run_withdraw_files, withdrawals.WITHDRAW_FILES_SQL),
+    "resent_files": (resends.run_resent_files, resends.RESENT_FILES_SQL),
+    "client_statements": (statements.run_client_statements, statements.CLIENT_STATEMENTS_SQL),
     "unbilled_types_by_file": (reports.run_unbilled_types_by_file, reports.UNBILLED_TYPES_BY_FILE_SQL),
 }
 
