@@ -69,14 +69,36 @@ def expected_components(texts: list) -> dict:
     return {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("paired", [16, 2])
-def test_shingle_join_equals_brute_force(docs, texts, nothing, monkeypatch, paired):
+@pytest.mark.parametrize("paired, tile", [(16, 1024), (2, 1024), (2, 3)])
+def test_shingle_join_equals_brute_force(docs, texts, nothing, monkeypatch, paired, tile):
     monkeypatch.setattr(shingle_join, "PAIRED", paired)
+    monkeypatch.setattr(shingle_join, "TILE", tile)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.linked_documents(docs).collect()}
     assert found == expected_components(texts)
     assert shingle_join.linked_documents(nothing).count() == 0
 
 
+def test_texts_that_nearly_link_make_no_rows_in_pairs(spark, monkeypatch):
+    """Made-up texts that share just too little to link: each has own words at other places of one long text."""
+    chance, written = random.Random(9), []
+    base = [f"w{i}" for i in range(200)]
+    stored = shingle_join.stored
+    monkeypatch.setattr(shingle_join, "stored", lambda frame: written.append(stored(frame)) or written[-1])
+    most = []
+    for n in (60, 120):
+        texts = []
+        for i in range(n):
+            words = list(base)
+            for at in chance.sample(range(40), 5):
+                words[at * 5] = f"own{i}x{at}"
+            texts.append(" ".join(words))
+        written.clear()
+        found = shingle_join.linked_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_components(texts)
+        most.append(max(frame.count() for frame in written))
+    assert most[1] < 3 * most[0]
+
+
 @pytest.mark.parametrize("together", [1000, 2])
 def test_repeats_equal_brute_force(docs, texts, nothing, monkeypatch, together):
     monkeypatch.setattr(repeats, "TOGETHER", together)
