@@ -200,6 +200,18 @@ def test_texts_in_several_languages_stay(spark):
     assert corpus_pipeline.keep_identified(spark, docs, "").count() == len(rows)
 
 
+def test_pipeline_stages_pass_other_columns_through(spark, texts):
+    own = ["score", "certainty", "lang_pred", "kept", "n_bytes", "n_removed", "n_spans", "mix", "id", "component_id"]
+    rows = [(i, t, "xy"[i % 2], "s", *[f"{c}{i}" for c in own]) for i, t in enumerate(texts[:20])]
+    docs = spark.createDataFrame(rows + rows[:2], ["doc_id", "text", "lang", "source", *own])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        kept = found.collect()
+        assert kept and all(r[c] == f"{c}{r.doc_id}" for r in kept for c in own)
+        assert stage(spark, docs.limit(0), "").count() == 0
+
+
 def test_linked_chains_give_the_same_as_one_long_chain(monkeypatch):
     chance = np.random.default_rng(3)
     scores, moves, first = chance.normal(size=(150, 3)), chance.normal(size=(3, 3)), np.array([0, 1, 1, 90, 150])
