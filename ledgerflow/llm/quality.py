@@ -14,7 +14,7 @@ from ledgerflow.session import read_table
 
 #: Buckets for hashed words and for hashed character n-grams; lengths of the n-grams in bytes.
 BUCKETS, GRAMS = 1 << 17, (3, 5)
-#: Texts above this many bytes are scored like all others but not sampled for training.
+#: Most bytes of a text that are learned from; scores always go by whole texts.
 SAMPLE_BYTES = 50_000
 
 
@@ -89,10 +89,17 @@ def fit(texts: pa.Array, labels: np.ndarray, size: int = 8, epochs: int = 4, rat
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
-    """`text` and `label` of at most `most` labelled documents of moderate length, picked by a hash of their id."""
+    """`text` and `label` of at most `most` labelled documents, picked by a hash of their id.
+
+    Of a text above `SAMPLE_BYTES` a stretch comes, from a place that its checksum picks.
+    """
     some = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
     some = some.orderBy(F.xxhash64("id"), "id", "label").limit(most)
-    held = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
+    # A character takes up to four bytes.
+    stretch = SAMPLE_BYTES // 4
+    place = F.pmod(F.crc32(F.encode("text", "UTF-8")), F.greatest(F.char_length("text") - stretch, F.lit(1))).cast("int") + 1
+    text = F.when(F.octet_length("text") <= SAMPLE_BYTES, F.col("text")).otherwise(F.substring("text", place, F.lit(stretch)))
+    held = docs.where(F.col("text").isNotNull()).select("doc_id", text.alias("text"))
     return held.join(F.broadcast(some), held["doc_id"] == some["id"]).select("id", "text", "label").orderBy(F.xxhash64("id"), "text", "label")
 
 

@@ -231,6 +231,14 @@ def test_quality_is_learned_from_labels(spark, nothing):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_quality_is_learned_from_long_texts(spark):
+    text = lambda good, i: f"{i} " + ("river stone light tree " if good else "river### stone### light### tree### ") * 2500
+    docs = spark.createDataFrame([(i, text(i % 2, i)) for i in range(40)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id bigint, quality int")
+    rows = quality.score_documents(docs, quality.train_quality(docs, labels)).collect()
+    assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in rows)
+
+
 def test_page_text_keeps_the_article_alone(spark):
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home</a></nav>
     <div class="ad">Buy now</div><article><h1>A &amp; B</h1><p>First <b>bo</b>ld.<br>Next&nbsp;line<p>Last.</article>
