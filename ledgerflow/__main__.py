@@ -15,14 +15,17 @@ import inspect
 import sys
 
 from ledgerflow.plans import (
-    audits, history, landing_jobs, mart, operator_jobs, refine_jobs, reports, resends, sink_jobs, statements, withdrawals,
+    activity, audits, history, landing_jobs, mart, operator_jobs, receipts, receivables, refine_jobs, reports, resends, sampling,
+    sink_jobs, statements, suspicions, withdrawals,
 )
 from ledgerflow.session import build_session
+from ledgerflow.streaming import deliveries
 
 
 def jobs() -> dict:
     found = {}
-    for module in (landing_jobs, refine_jobs, mart, withdrawals, history, operator_jobs, sink_jobs, audits, resends, reports, statements):
+    for module in (landing_jobs, refine_jobs, mart, withdrawals, history, operator_jobs, sink_jobs, audits, resends, reports, statements,
+                   activity, receipts, receivables, sampling, suspicions, deliveries):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("run_") and fn.__module__ == module.__name__:
                 found[name[4:]] = fn

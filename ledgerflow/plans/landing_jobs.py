@@ -296,8 +296,10 @@ def run_arrival_order_conflicts(spark: SparkSession, data_dir: str, as_of=None)
     staged_rows = staging.stage_rows(files, LANDING)
     if staged_rows is None:
         raise RuntimeError("no usable landing file")
-    rows, _ = staged_rows
-    return arrival_order_conflicts(refine_transactions(rows, as_of), files)
+    rows, transient = staged_rows
+    found = arrival_order_conflicts(refine_transactions(rows, as_of), files).checkpoint()
+    staging.remove_own_folder(spark, transient)
+    return found
 
 
 def late_landing_files(files: DataFrame, max_days: int = 7, folder: str = LANDING) -> DataFrame:

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from ledgerflow.plans import (
-    audits, landing_jobs, mart, operator_jobs as ops, refine_jobs, reports, resends, sink_jobs, statements, withdrawals,
+    audits, landing_jobs, mart, operator_jobs as ops, receivables, refine_jobs, reports, resends, sink_jobs, statements, suspicions, withdrawals,
 )
 from ledgerflow.plans.clock import REPORT_AS_OF
 
@@ -75,6 +75,10 @@ CASES = {
     "withdraw_files": (withdrawals.run_withdraw_files, withdrawals.WITHDRAW_FILES_SQL),
     "resent_files": (resends.run_resent_files, resends.RESENT_FILES_SQL),
     "client_statements": (statements.run_client_statements, statements.CLIENT_STATEMENTS_SQL),
+    "unusual_amounts": (suspicions.run_unusual_amounts, suspicions.UNUSUAL_AMOUNTS_SQL),
+    "double_billing": (suspicions.run_double_billing, suspicions.DOUBLE_BILLING_SQL),
+    "client_code_typos": (suspicions.run_client_code_typos, suspicions.CLIENT_CODE_TYPOS_SQL),
+    "open_items": (receivables.run_open_items, receivables.OPEN_ITEMS_SQL),
     "unbilled_types_by_file": (reports.run_unbilled_types_by_file, reports.UNBILLED_TYPES_BY_FILE_SQL),
 }
 
