@@ -23,25 +23,31 @@ MAIN = frozenset("article main".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without content, which never close.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Classes, ids and roles, as whole names, that mark menus, notices, adverts, sidebars and reader comments.
+#: Classes, ids and roles that mark menus, notices, adverts, sidebars and reader comments.
 SIDE_NAMES = re.compile(
     r"(?:(?:site|page|main|top|bottom|primary|secondary|left|right)[_-])?"
     r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:[_-](?:area|bar|box|links|list|menu))?"
+    r"|(?:comments?|sidebar)[_-][\w-]+"
 )
+#: How names begin that mark such blocks too, if they hold little text of their own: 'related-work' may be a chapter.
+SIDE_STARTS = re.compile(r"(?:ads?|advert\w*|consent|cookies?|disqus|newsletter|popup|promo|related|share|sharing|social|sponsor\w*|subscribe)[_-]")
+#: The most characters outside links that such a block holds.
+SHORT_BLOCK = 500
 
-_SKIP = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<({UNSEEN.replace(' ', '|')})\b[^>]*+>.*?(?:</\1\s*+>|\Z)", re.S | re.I)
+_SKIP = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<({UNSEEN.replace(' ', '|')})(?![\w:-])(?:[^>]*+(?<=/)>|[^>]*+>.*?(?:</\1\s*+>|\Z))", re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>|<(/?)([a-zA-Z][\w:-]*+)([^>]*+)>""")
 _WORD = re.compile(r"\w")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)""", re.I)
 
 
 class Element(NamedTuple):
-    """An element that ends lines: the one around it, its tag, and whether its names put it beside the article."""
+    """An element that ends lines: the one around it, its tag, and whether its names put it beside the article, always or if it is short."""
 
     parent: int
     name: str
     side: bool
+    side_if_short: bool
 
 
 def side_elements(elements: list[Element], sizes: list[int]) -> list[bool]:
@@ -54,14 +60,15 @@ def side_elements(elements: list[Element], sizes: list[int]) -> list[bool]:
     held = list(sizes)
     for i in range(len(elements) - 1, 0, -1):
         held[elements[i].parent] += held[i]
+    side = [x.side or x.side_if_short and size <= SHORT_BLOCK for x, size in zip(elements, held)]
 
     def spread(spared: set[int]) -> list[bool]:
         out = [False] * len(elements)
         for i in range(1, len(elements)):
-            out[i] = out[elements[i].parent] or elements[i].side and i not in spared
+            out[i] = out[elements[i].parent] or side[i] and i not in spared
         return out
 
-    spared = {i for i in range(1, len(elements)) if elements[i].side and held[i] * 2 > held[0]}
+    spared = {i for i in range(1, len(elements)) if side[i] and held[i] * 2 > held[0]}
     aside = spread(spared)
     marked = [i for i, x in enumerate(elements) if x.name in MAIN and held[i]]
     if marked and all(aside[i] for i in marked):
@@ -80,7 +87,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
     Markup goes; every tag that isn't inline ends a line. Lines without text and
     those of menus, forms, notices and the like are left out.
     """
-    elements, sizes = [Element(0, "", False)], [0]
+    elements, sizes = [Element(0, "", False, False)], [0]
     lines: list[tuple[str, int, int]] = []
     open_tags, text = [0], []
     articles, links, plain = 0, 0, 0
@@ -126,7 +133,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
             continue
         names = " ".join(x.strip("\"'") for x in _NAMED.findall(rest)).lower().split()
         side = name in AROUND or name == "header" and not articles or name not in ("html", "body") and any(map(SIDE_NAMES.fullmatch, names))
-        elements.append(Element(open_tags[-1], name, side))
+        elements.append(Element(open_tags[-1], name, side, name not in ("html", "body") and any(map(SIDE_STARTS.match, names))))
         sizes.append(0)
         open_tags.append(len(elements) - 1)
         articles += name in MAIN
@@ -147,8 +154,10 @@ def main_text(page: str | None, window: int = 3, surge: int = 40) -> str:
     weighs its text outside links. Text surges at a line whose window of `window`
     lines weighs `surge` or more, and dives where a whole window weighs nothing.
     All lines with text outside links stay from the first surge, or the title
-    before it, to the last dive. A null or empty page has no text; on one with
-    too little text everywhere the heaviest window counts as a surge.
+    before it, to the last dive, and so do the lines between them without such
+    text, unless a whole window of them follows one another, as in a menu. A null
+    or empty page has no text; on one with too little text everywhere the heaviest
+    window counts as a surge.
     """
     lines = page_lines(page or "")
     if any(inside for _, _, inside, _ in lines):
@@ -161,13 +170,15 @@ def main_text(page: str | None, window: int = 3, surge: int = 40) -> str:
     start = max((i for i in range(surges[0]) if lines[i][3] and weight[i]), default=surges[0])
     dives = np.flatnonzero(sums[surges[-1] :] == 0)
     end = surges[-1] + dives[0] if len(dives) else len(lines)
-    return " ".join(lines[i][0] for i in range(start, end) if weight[i])
+    heavy = np.flatnonzero(weight[start:end]) + start
+    kept = [heavy[:1]] + [np.arange(a + 1, b + 1) if b - a <= window else [b] for a, b in zip(heavy, heavy[1:])]
+    return " ".join(lines[i][0] for run in kept for i in run)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """`page_id`, `url` and the main `text` of every page, from its whole `html`; extra columns are left out.
 
-    Null pages and pages without an article have the text "". Repeated rows give repeated rows.
+    Null pages and pages without an article have the text "". Repeated rows give repeated rows, an empty table an empty one.
     """
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -265,3 +265,33 @@ def test_page_text_without_marks_keeps_all_between_surge_and_dive():
     page = f"""<div><a href=x>One</a> | <a href=y>Two</a></div><div><h1>Title</h1></div><div></div><div><div></div></div>
     <div><p>{long}</p></div>{advert}<div><p>Short one.</p></div><div></div>{advert}<div><p>{last}</p></div><div><a href=z>Next</a></div>"""
     assert page_text.main_text(page) == f"Title {long} Short one. {last}"
+
+
+ARTICLE = ("Some long text. " * 20).strip()
+
+
+@pytest.mark.parametrize("icon", ['<svg class="i"/>', '<iframe src="x" />', "<svg><text>No</text></svg>", "<title-bar></title-bar>", "<style-guide>", "<canvas/>"])
+def test_page_text_goes_on_after_icons_and_custom_elements(icon):
+    for tag in ("article", "div"):
+        assert page_text.main_text(f"<body><header>{icon}</header><{tag}><p>{ARTICLE}</p>{icon}<p>{ARTICLE}</p></{tag}></body>") == f"{ARTICLE} {ARTICLE}"
+
+
+@pytest.mark.parametrize("name", ["cookie-banner", "cookie-notice", "ad-container", "ad-slot", "comments-section", "comment-respond",
+                                  "related-posts", "newsletter-signup", "social-share", "sidebar-right"])
+def test_page_text_leaves_out_blocks_beside_the_article(name):
+    block = f'<div class="{name}"><p>Words that are not of the article, at some length.</p><a href=x>More</a></div>'
+    for tag in ("article", "div"):
+        assert page_text.main_text(f"<body>{block}<{tag}><p>{ARTICLE}</p>{block}<p>{ARTICLE}</p></{tag}>{block}</body>") == f"{ARTICLE} {ARTICLE}"
+
+
+def test_page_text_keeps_whole_articles():
+    chapter = f'<section id="related-work"><p>{ARTICLE * 2}</p></section>'
+    for tag in ("article", "div"):
+        page = f"<body><{tag}><p>{ARTICLE}</p><p><a href=x>All of it a link</a></p><p>***</p>{chapter}<p>{ARTICLE}</p></{tag}></body>"
+        assert page_text.main_text(page) == f"{ARTICLE} All of it a link *** {ARTICLE * 2} {ARTICLE}"
+
+
+def test_pages_may_repeat_or_be_missing(spark):
+    pages = spark.createDataFrame([(1, "u", f"<p>{ARTICLE}</p>")] * 2, "page_id bigint, url string, html string")
+    assert [tuple(r) for r in page_text.extract_pages(pages).collect()] == [(1, "u", ARTICLE)] * 2
+    assert page_text.extract_pages(pages.limit(0)).collect() == []
