@@ -18,24 +18,22 @@ Staging query (``start_staging_stream``)
     output and nothing is lost or repeated.
 
 Versions query (``start_versions_stream``)
-    Rows are staged and refined as in batch, then grouped by transaction
-    number in ``applyInPandasWithState``: the state of a number is its
-    current latest version (greatest file name, ties by date, client, type,
-    amount). When a row beats the state, the operator emits the old and the
-    new version. Each batch appends the new versions to a change log and the
-    per-group count and amount deltas (-1 for the old group, +1 for the new)
-    to a delta log. Reading the logs gives the current latest versions and
-    the current billing per group: a correction moves a transaction out of
-    its old group, and a group whose count returns to zero disappears. The
-    state only ever moves to a greater version, so replays and repeated files
-    change nothing. ``start_versions_from_staged`` runs the same operator on
-    the staging query's staged-row log instead of the files, so each file is
+    Rows are staged and refined as in batch. Of each transaction number in a
+    micro-batch the latest version (greatest file name, ties by date, client,
+    type, amount) is compared with the latest one in the change log of earlier
+    batches. Where it wins, the batch appends the new version to the change
+    log and the per-group count and amount deltas (-1 for the old group, +1
+    for the new) to a delta log. Reading the logs gives the current latest
+    versions and the current billing per group: a correction moves a
+    transaction out of its old group, and a group whose count returns to zero
+    disappears. Versions only ever move to a greater one, so replays and
+    repeated files change nothing. ``start_versions_from_staged`` does the same
+    on the staging query's staged-row log instead of the files, so each file is
     parsed once.
 """
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +47,6 @@ from ledgerflow.operators.versions import latest_per_key
 from ledgerflow.plans.refine import refine_transactions
 from ledgerflow.plans.staging import bind_columns, landing_records
 from ledgerflow.schema import CREDIT_TYPE, DEBIT_TYPE, SOURCE_FILE, STAGED_SCHEMA
-from ledgerflow.session import ship_with_tasks
 from ledgerflow.sources.landing import readable
 from ledgerflow.sources.sinks import hadoop_fs, path_exists
 
@@ -136,6 +133,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A log that `_write_batch` wrote, with its ``batch_id``; one that holds no rows yet is an empty table."""
+    fields = [*schema.fields, T.StructField("batch_id", T.LongType())]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 # Largest number of distinct paths in one micro-batch that is broadcast for the
 # lookup of already staged paths; larger batches use a shuffled join of paths.
 BROADCAST_PATHS = 200_000
@@ -194,14 +197,12 @@ def start_staging_stream(files_stream: DataFrame, layout: StreamLayout, folder:
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         files = _new_files(batch, layout, batch_id, folder)
-        files = files.persist()
-        try:
-            rows = stage_fixed(files, folder)
-            _write_batch(rows, layout.staged, batch_id)
-            _write_batch(quarantine_incomplete(rows), layout.quarantine, batch_id)
-            _write_batch(files.select("file_path", "file_name"), layout.staged_paths, batch_id)
-        finally:
-            files.unpersist()
+        rows = stage_fixed(files, folder)
+        _write_batch(rows, layout.staged, batch_id)
+        # Files are parsed once: incomplete rows are found among the rows just written.
+        written = _read_log(batch.sparkSession, layout.staged, rows.schema).where(F.col("batch_id") == batch_id)
+        _write_batch(quarantine_incomplete(written.drop("batch_id")), layout.quarantine, batch_id)
+        _write_batch(files.select("file_path", "file_name"), layout.staged_paths, batch_id)
 
     writer = (files_stream.writeStream.foreachBatch(per_batch)
               .option("checkpointLocation", layout.checkpoint("staging")))
@@ -211,44 +212,28 @@ def start_staging_stream(files_stream: DataFrame, layout: StreamLayout, folder:
 
 VERSION_FIELDS = (("source_file", T.StringType()), ("date", T.DateType()), ("client_code", T.StringType()),
                   ("client_type", T.StringType()), ("amount", T.IntegerType()))
-STATE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in VERSION_FIELDS])
-CHANGE_SCHEMA = T.StructType(
-    [T.StructField("number", T.StringType())]
-    + [T.StructField(f"old_{n}", t) for n, t in VERSION_FIELDS]
-    + [T.StructField(f"new_{n}", t) for n, t in VERSION_FIELDS])
+CHANGE_SCHEMA = T.StructType([T.StructField("number", T.StringType())] + [T.StructField(n, t) for n, t in VERSION_FIELDS])
+# What decides between versions from files of one name, after the file name.
+VERSION_TIES = tuple(n for n, _ in VERSION_FIELDS[1:])
+# Largest number of transactions in one micro-batch that are broadcast to look up
+# their earlier versions; larger batches use a shuffled join.
+BROADCAST_NUMBERS = 200_000
 
 
-def _track_latest(key, frames, state):
-    """Per number: emit (old, new) whenever an arriving version beats the stored one."""
-    import pandas as pd
+def version_changes(arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Numbers whose latest version changes: ``number``, ``old_...`` (NULL for a new number) and ``new_...``.
 
+    ``arrived`` has one version per number, ``earlier`` any versions known before.
+    """
     names = [n for n, _ in VERSION_FIELDS]
-    best = tuple(state.get) if state.exists else None
-    start = best
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        # The greatest version of this chunk: one sort over the chunk's columns.
-        top = pdf[names].sort_values(names, ascending=False, kind="mergesort").iloc[0]
-        candidate = tuple(top[n].item() if hasattr(top[n], "item") else top[n] for n in names)
-        if best is None or candidate > best:
-            best = candidate
-    if best is not None and best != start:
-        state.update(best)
-        old = start if start is not None else (None,) * len(names)
-        record = {"number": [key[0]]}
-        for n, v in zip(names, old):
-            record[f"old_{n}"] = [v]
-        for n, v in zip(names, best):
-            record[f"new_{n}"] = [v]
-        yield pd.DataFrame(record)
-
-
-def version_changes(refined_stream: DataFrame) -> DataFrame:
-    """Stream of (number, old version, new version) whenever a number's latest version changes."""
-    rows = refined_stream.select("number", *[n for n, _ in VERSION_FIELDS])
-    return rows.groupBy("number").applyInPandasWithState(
-        _track_latest, CHANGE_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+    version = F.struct(*names)
+    new = arrived.select("number", version.alias("new"))
+    if earlier is None:
+        both = new.withColumn("old", F.lit(None).cast(T.StructType([T.StructField(n, t) for n, t in VERSION_FIELDS])))
+    else:
+        both = new.join(latest_per_key(earlier, tiebreak=VERSION_TIES).select("number", version.alias("old")), "number", "left")
+        both = both.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+    return both.select("number", *[F.col(f"{side}.{n}").alias(f"{side}_{n}") for side in ("old", "new") for n in names])
 
 
 def _group_deltas(changes: DataFrame) -> DataFrame:
@@ -288,27 +273,44 @@ def start_versions_from_staged(spark: SparkSession, layout: StreamLayout, as_of=
     """Maintain latest versions and billing deltas from the staging query's output.
 
     Files are parsed once, by the staging query; this query refines its rows.
-    Rows delivered twice cannot change the per-number state, which only moves
-    to a greater version.
+    Rows delivered twice change nothing, since a number only moves to a greater version.
     """
     staged = staged_row_stream(spark, layout)
     return _start_versions(refine_transactions(staged, as_of), layout, trigger, name="versions_from_staged")
 
 
+def _versions_before(arrived: DataFrame, layout: StreamLayout, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` logged about the numbers in ``arrived``: the newest
+    compacted base that ends before it, plus the later batches. None without a log."""
+    spark = arrived.sparkSession
+    if not path_exists(spark, layout.latest_changes):
+        return None
+    log = _read_log(spark, layout.latest_changes, CHANGE_SCHEMA).where(F.col("batch_id") < batch_id)
+    base = _latest_complete(spark, layout, "base-", ("latest", "deltas"), below=batch_id)
+    if base is not None:
+        log = log.where(F.col("batch_id") > base[0])
+    log = log.drop("batch_id")
+    if base is not None:
+        log = spark.read.schema(CHANGE_SCHEMA).parquet(f"{base[1]}/latest").unionByName(log)
+    if arrived.count() > BROADCAST_NUMBERS:
+        return log
+    return log.join(F.broadcast(arrived.select("number")), "number", "left_semi")
+
+
 def _start_versions(refined_stream: DataFrame, layout: StreamLayout, trigger: dict | None,
                     name: str = "versions") -> StreamingQuery:
-    changes = version_changes(refined_stream)
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        arrived = latest_per_key(batch.select(CHANGE_SCHEMA.names), tiebreak=VERSION_TIES).persist()
+        changes = version_changes(arrived, _versions_before(arrived, layout, batch_id)).persist()
         try:
-            latest = batch.select("number", *[F.col(f"new_{n}").alias(n) for n, _ in VERSION_FIELDS])
+            latest = changes.select("number", *[F.col(f"new_{n}").alias(n) for n, _ in VERSION_FIELDS])
             _write_batch(latest, layout.latest_changes, batch_id)
-            _write_batch(_group_deltas(batch), layout.mart_deltas, batch_id)
+            _write_batch(_group_deltas(changes), layout.mart_deltas, batch_id)
         finally:
-            batch.unpersist()
+            changes.unpersist()
+            arrived.unpersist()
 
-    writer = (changes.writeStream.foreachBatch(per_batch)
+    writer = (refined_stream.writeStream.foreachBatch(per_batch)
               .option("checkpointLocation", layout.checkpoint(name)))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -370,7 +372,7 @@ def _current_deltas(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 def latest_versions(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """The current latest complete version of every number."""
-    best = latest_per_key(_current_changes(spark, layout), tiebreak=("date", "client_code", "client_type", "amount"))
+    best = latest_per_key(_current_changes(spark, layout), tiebreak=VERSION_TIES)
     return best.select("number", "date", "client_code", "amount", "client_type", "source_file")
 
 
@@ -417,11 +419,6 @@ def compact_version_logs(spark: SparkSession, layout: StreamLayout) -> int | Non
         deltas = spark.read.parquet(f"{base[1]}/deltas").unionByName(deltas)
     folder = f"{layout.root}/base-{last:012d}"
     _fold_deltas(deltas).where(F.col("d_count") != 0).write.mode("errorifexists").parquet(f"{folder}/deltas")
-    latest_per_key(changes, tiebreak=("date", "client_code", "client_type", "amount")) \
+    latest_per_key(changes, tiebreak=VERSION_TIES) \
         .write.mode("errorifexists").parquet(f"{folder}/latest")
     return last
-
-
-# The functions above run in Python workers. Shipping this module by value
-# with them means executors need no installed copy of the package.
-ship_with_tasks(sys.modules[__name__])
