@@ -164,3 +164,13 @@ def test_compacted_path_log_still_stops_repeated_files(spark, scratch):
     assert ls.compact_staged_paths(spark, layout) == 0
     deliver()
     assert ls.staged_rows(spark, layout).where(F.col("source_file") == "a.csv").count() == 1
+
+
+def test_version_changes_compare_whole_tables_of_numbers(spark):
+    day = dt.date(2025, 12, 1)
+    table = lambda *rows: spark.createDataFrame([(n, f, day, "K1", "C", a) for n, f, a in rows], ls.CHANGE_SCHEMA)
+    earlier = table(("A1", "stt_1.csv", 10), ("A1", "stt_2.csv", 20), ("A2", "stt_5.csv", 5), ("A3", "stt_2.csv", 7), ("A9", "stt_1.csv", 1))
+    arrived = table(("A1", "stt_3.csv", 30), ("A2", "stt_4.csv", 6), ("A3", "stt_2.csv", 7), ("A4", "stt_1.csv", 8))
+    found = {(r.number, r.old_source_file, r.old_amount, r.new_source_file, r.new_amount) for r in ls.version_changes(arrived, earlier).collect()}
+    assert found == {("A1", "stt_2.csv", 20, "stt_3.csv", 30), ("A4", None, None, "stt_1.csv", 8)}
+    assert ls.version_changes(arrived, None).where("old_source_file is null").count() == 4
