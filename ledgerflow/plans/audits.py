@@ -109,9 +109,16 @@ FROM stt_staged GROUP BY ALL HAVING count(*) >= 2
 
 
 def exact_duplicate_rows(staged_rows: DataFrame) -> DataFrame:
-    """Distinct rows occurring more than once (NULL equals NULL, NaN equals NaN) with copies."""
+    """Distinct rows occurring more than once (NULL equals NULL, NaN equals NaN) with copies.
+
+    Rows are first counted by a hash, so that tasks hold whole rows only where
+    the hash occurs again; these are then compared column by column.
+    """
     cols = staged_rows.columns
-    return staged_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    hashed = staged_rows.withColumn("__row", F.xxhash64(*cols))
+    again = hashed.groupBy("__row").count().where("count > 1").select("__row")
+    found = hashed.join(again, "__row", "left_semi")
+    return found.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def run_exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

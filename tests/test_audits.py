@@ -21,3 +21,13 @@ def test_publication_diff_counts_copies(spark):
 def test_only_cut_values_collide(spark):
     staged = spark.createDataFrame([("abc",), ("abcd",), ("abcd",), ("ab",), ("ab",), ("xyz1",), ("éöü1",), ("éöü2",), (None,)], "client_code string")
     assert rows(truncation_collisions(staged, {"client_code": 3})) == [("client_code", "abc", 2, 3), ("client_code", "éöü", 2, 2)]
+
+
+def test_exact_duplicates_hold_whole_rows_only_where_they_repeat(spark):
+    from ledgerflow.plans.audits import exact_duplicate_rows
+    nan = float("nan")
+    rows = spark.createDataFrame([("A1", None, nan), ("A1", None, nan), ("A2", "x", 0.0), ("A2", "x", -0.0), ("A3", "x", None), ("A3", None, None), ("A4", "x", 1.0)],
+                                 "number string, note string, amount double")
+    found = exact_duplicate_rows(rows)
+    assert {(r.number, r.note, r.copies) for r in found.collect()} == {("A1", None, 2), ("A2", "x", 2)}
+    assert "LeftSemi" in found._jdf.queryExecution().toString()
