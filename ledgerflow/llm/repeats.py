@@ -22,6 +22,8 @@ SHALLOW = 64
 TOGETHER = 1000
 #: Bits of anchor and run hashes that travel. Anchors only bring runs together; runs must also agree in their anchor.
 ANCHOR_BITS, RUN_BITS = 48, 56
+#: Bytes of text whose windows are looked at together: each byte takes about a hundred in work arrays.
+BLOCK_BYTES = 1 << 18
 
 
 def anchored_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -229,7 +231,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
             return batch_of(anchor=key[keep], doc=doc[keep], run=np.where(known, 0, run)[keep], at=run_at[keep])
 
         for batch in batches:
-            for part in runs(batch):
+            for part in runs(batch, run_bytes=BLOCK_BYTES):
                 data, bounds = text_block(part.column("text"))
                 text, start, end, at, anchor, sums = anchored_runs(data, bounds)
                 place = packed_run(text_marks(data, bounds)[text], start - bounds[text], at - start, end - start + 1)
@@ -313,7 +315,7 @@ def compare_runs(docs: DataFrame, marks: DataFrame) -> DataFrame:
             yield windows(table.filter(pa.array(many)).combine_chunks())
 
         for batch in batches:
-            for part in runs(batch):
+            for part in runs(batch, run_bytes=BLOCK_BYTES):
                 data, bounds = text_block(part.column("text"))
                 text, start, end, at, anchor, sums = anchored_runs(data, bounds)
                 doc = part.column("doc_id").to_numpy()[text]
@@ -405,7 +407,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in runs(batch):
+            for part in runs(batch, run_bytes=BLOCK_BYTES):
                 data, bounds = text_block(part.column("text"))
                 marks, lists = text_marks(data, bounds), part.column("spans")
                 sizes = lists.value_lengths().fill_null(0).to_numpy()
