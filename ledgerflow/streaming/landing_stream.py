@@ -34,6 +34,7 @@ Versions query (``start_versions_stream``)
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ from ledgerflow.operators.clean import normalize_missing, quarantine_incomplete
 from ledgerflow.operators.types import NUMBER_PATTERN
 from ledgerflow.operators.versions import latest_per_key
 from ledgerflow.plans.refine import refine_transactions
-from ledgerflow.plans.staging import bind_columns, landing_records
+from ledgerflow.plans.staging import bind_columns, landing_records, remove_own_folder
 from ledgerflow.schema import CREDIT_TYPE, DEBIT_TYPE, SOURCE_FILE, STAGED_SCHEMA
 from ledgerflow.sources.landing import readable
 from ledgerflow.sources.sinks import hadoop_fs, path_exists
@@ -279,10 +280,10 @@ def start_versions_from_staged(spark: SparkSession, layout: StreamLayout, as_of=
     return _start_versions(refine_transactions(staged, as_of), layout, trigger, name="versions_from_staged")
 
 
-def _versions_before(arrived: DataFrame, layout: StreamLayout, batch_id: int) -> DataFrame | None:
-    """What batches before ``batch_id`` logged about the numbers in ``arrived``: the newest
+def _versions_before(numbers: DataFrame, layout: StreamLayout, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` logged about ``numbers`` (each once): the newest
     compacted base that ends before it, plus the later batches. None without a log."""
-    spark = arrived.sparkSession
+    spark = numbers.sparkSession
     if not path_exists(spark, layout.latest_changes):
         return None
     log = _read_log(spark, layout.latest_changes, CHANGE_SCHEMA).where(F.col("batch_id") < batch_id)
@@ -292,23 +293,30 @@ def _versions_before(arrived: DataFrame, layout: StreamLayout, batch_id: int) ->
     log = log.drop("batch_id")
     if base is not None:
         log = spark.read.schema(CHANGE_SCHEMA).parquet(f"{base[1]}/latest").unionByName(log)
-    if arrived.count() > BROADCAST_NUMBERS:
+    if numbers.count() > BROADCAST_NUMBERS:
         return log
-    return log.join(F.broadcast(arrived.select("number")), "number", "left_semi")
+    return log.join(F.broadcast(numbers), "number", "left_semi")
 
 
 def _start_versions(refined_stream: DataFrame, layout: StreamLayout, trigger: dict | None,
                     name: str = "versions") -> StreamingQuery:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = latest_per_key(batch.select(CHANGE_SCHEMA.names), tiebreak=VERSION_TIES).persist()
-        changes = version_changes(arrived, _versions_before(arrived, layout, batch_id)).persist()
+        # Spark fits the number of tasks to the data only for tables, not for a stream's batch or for persisted rows.
+        # So these steps write their rows and read them back; otherwise most tasks would handle next to no rows.
+        spark, own = batch.sparkSession, f"{layout.root}/_batch-{uuid.uuid4().hex[:12]}"
+        spark.conf.set("spark.sql.adaptive.enabled", True)
         try:
+            batch.select(CHANGE_SCHEMA.names).write.parquet(f"{own}/rows")
+            rows = spark.read.schema(CHANGE_SCHEMA).parquet(f"{own}/rows")
+            earlier = _versions_before(rows.select("number").distinct(), layout, batch_id)
+            found = version_changes(latest_per_key(rows, tiebreak=VERSION_TIES), earlier)
+            found.write.parquet(f"{own}/changes")
+            changes = spark.read.schema(found.schema).parquet(f"{own}/changes")
             latest = changes.select("number", *[F.col(f"new_{n}").alias(n) for n, _ in VERSION_FIELDS])
             _write_batch(latest, layout.latest_changes, batch_id)
             _write_batch(_group_deltas(changes), layout.mart_deltas, batch_id)
         finally:
-            changes.unpersist()
-            arrived.unpersist()
+            remove_own_folder(spark, own)
 
     writer = (refined_stream.writeStream.foreachBatch(per_batch)
               .option("checkpointLocation", layout.checkpoint(name)))

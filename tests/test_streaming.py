@@ -174,3 +174,22 @@ def test_version_changes_compare_whole_tables_of_numbers(spark):
     found = {(r.number, r.old_source_file, r.old_amount, r.new_source_file, r.new_amount) for r in ls.version_changes(arrived, earlier).collect()}
     assert found == {("A1", "stt_2.csv", 20, "stt_3.csv", 30), ("A4", None, None, "stt_1.csv", 8)}
     assert ls.version_changes(arrived, None).where("old_source_file is null").count() == 4
+
+
+def test_small_batches_of_versions_are_written_in_few_files(spark, scratch):
+    root = os.path.join(scratch, "stream_drop_small")
+    os.makedirs(os.path.join(root, "landing"))
+    layout = ls.StreamLayout(os.path.join(scratch, "stream_out_small"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        for day in (1, 2):
+            _drop(root, f"stt_{day}.csv", "".join(f"N{i},2025-12-0{day},K{i},{day},C\n" for i in range(300)))
+            ls.start_versions_stream(ls.landing_file_stream(spark, root), layout, "2025-12-01T18:00:00Z").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for log in (layout.latest_changes, layout.mart_deltas):
+        for batch in ("batch_id=0", "batch_id=1"):
+            assert 1 <= sum(name.endswith(".parquet") for name in os.listdir(os.path.join(log, batch))) <= 4
+    assert not [name for name in os.listdir(layout.root) if name.startswith("_batch-")]
+    assert {(r.amount, r.source_file) for r in ls.latest_versions(spark, layout).collect()} == {(2, "stt_2.csv")}
