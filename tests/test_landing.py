@@ -17,7 +17,7 @@ from ledgerflow.plans.refine import refine_transactions
 from ledgerflow.schema import LANDING_FILE_SCHEMA
 from ledgerflow.session import read_table
 from ledgerflow.sources import landing
-from ledgerflow.sources.csv_text import csv_headers, csv_records
+from ledgerflow.sources.csv_text import RECORD_PATTERN, csv_headers, csv_records
 from ledgerflow.sources.excel import excel_records
 
 from tests.xlsx_writer import DateCell, build_workbook
@@ -402,3 +402,11 @@ def test_workbook_values_beyond_the_header_fail(spark):
     book = build_workbook([[["number"], ["A1", "stray"]]])
     with pytest.raises(Exception, match="more fields than header"):
         landing_jobs.scan_excel(file_table(spark, {"landing/w.xlsx": book})).collect()
+
+
+def test_text_of_a_file_is_cut_into_records_once(spark):
+    files = spark.createDataFrame([("landing/a.csv", "a.csv", bytearray(b"x,y\n1,2\n3,4\n")), ("landing/b.csv", "b.csv", bytearray(b"x,y\n"))],
+                                  "file_path string, file_name string, content binary")
+    records = csv_records(files.repartition(2))
+    assert sorted(tuple(r) for r in records.select("file_name", "row_no", "fields").collect()) == [("a.csv", 1, ["1", "2"]), ("a.csv", 2, ["3", "4"])]
+    assert records._jdf.queryExecution().optimizedPlan().toString().count(RECORD_PATTERN) == 1
