@@ -169,6 +169,14 @@ def test_word_model_counts_and_probabilities(docs, texts, nothing, monkeypatch):
     assert word_model.score_texts(nothing, nothing).count() == 0
 
 
+def test_word_model_learns_the_order_of_words_of_one_class(spark):
+    usual, turned = "running walking " * 20, "running running walking walking " * 10
+    training = spark.createDataFrame([(i, usual) for i in range(200)], "doc_id bigint, text string")
+    asked = spark.createDataFrame([(1, usual), (2, turned)], training.schema)
+    rows = word_model.score_texts(asked, training).orderBy("doc_id").collect()
+    assert math.isclose(rows[0].base_score, rows[1].base_score) and rows[0].score > rows[1].score + 5
+
+
 def test_languages_of_code_switched_and_letterless_texts(spark):
     chance = random.Random(2)
     kinds = {"aa": ["thing", "that", "with", "other", "worth"], "bb": ["keit", "schön", "zug", "pfad", "auf"]}
