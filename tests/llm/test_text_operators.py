@@ -99,6 +99,33 @@ def test_texts_that_nearly_link_make_no_rows_in_pairs(spark, monkeypatch):
     assert most[1] < 3 * most[0]
 
 
+@pytest.mark.parametrize("texts_each", [6, 30])
+def test_shingles_of_texts_that_share_a_passage_stay_where_they_are(spark, monkeypatch, texts_each):
+    """Made-up long texts that have half of their words in common: too little to link, so their shingles need not be written."""
+    written, stored = [], shingle_join.stored
+    monkeypatch.setattr(shingle_join, "stored", lambda frame: written.append(stored(frame)) or written[-1])
+    passage = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(passage + [f"own{i}x{at}" for at in range(3000)]) for i in range(texts_each)]
+    found = shingle_join.linked_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(texts_each)}
+    assert sum(frame.count() for frame in written if frame.columns == ["set", "tokens"]) == 0
+
+
+def test_outlines_rule_out_no_link():
+    chance = np.random.default_rng(3)
+    ruled_out = 0
+    for n in (1, 3, 40, 300, 5000):
+        for share in (0.5, 0.7, 0.8, 0.85, 0.9, 0.95, 1):
+            whole = np.unique(chance.integers(1, 1 << 40, 2 * n, dtype=np.uint64)) << np.uint64(24)
+            a = np.sort(chance.permutation(whole)[:n])
+            b = np.sort(np.concatenate([chance.permutation(a)[: round(n * share)], np.setdiff1d(whole, a)[: n - round(n * share)]]))
+            _, _, (x, y) = shingle_join.opened([shingle_join.outline(a), shingle_join.outline(b)], True)
+            allowed = shingle_join.parities_allow(x, y, len(a) + len(b))
+            assert allowed or not shingle_join.linked(a, b)
+            ruled_out += not allowed
+    assert ruled_out >= 4
+
+
 @pytest.mark.parametrize("together", [1000, 2])
 def test_repeats_equal_brute_force(docs, texts, nothing, monkeypatch, together):
     monkeypatch.setattr(repeats, "TOGETHER", together)
