unusual_amounts: work out the latest rows and the medians once

Symptom: unusual_amounts wrote 255 MB of shuffle data and read 320 MB for 1.2 million refined rows (20 MB of Parquet).
Evidence: the latest version of every transaction was worked out three times, for the medians, the deviations and the result; the medians twice; and each median sorted all its values again to join them with the number of rows of their client.
Fix: store the four columns in use of the latest rows, and the medians, once; take a client's number of rows from the totals that the running sum has anyway; do not group distances again, since a median does not need it.
Effect: at 1 GB of input CPU 876 -> 555 s, shuffle 2.55 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.16 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 439 -> 201 MB; at 6 GB of input CPU 3618 -> 1944 s, shuffle 15.49 -> 8.22 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 0.94 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 1245 -> 772 MB; with hot keys, at 1 GB of input CPU 855 -> 546 s, shuffle 2.42 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.16 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 422 -> 201 MB.

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from ledgerflow.session import shared_root
 
 
-def running_sum(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str, ranges: int | None = None) -> DataFrame:
+def running_sum(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str, ranges: int | None = None,
+                total: str | None = None) -> DataFrame:
     """``rows`` with ``name``: the sum of ``value`` over the key's rows up to and including this one.
 
     ``order`` must set apart the rows of a key. Rows are dealt out in ranges of
     key and order, of which a large key fills many; what came before a range
     follows from one total per range and key. ``ranges`` sets their number.
+    ``total`` names a further column for the sum over all rows of the key.
     """
     shared_root(rows.sparkSession)
     by = [key, *order]
@@ -24,7 +26,8 @@ def running_sum(rows: DataFrame, key: str, order: Sequence[str], value: str, nam
     placed = dealt.withColumn("__range", F.spark_partition_id()).checkpoint()
     earlier = Window.partitionBy(key).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     totals = placed.groupBy(key, "__range").agg(F.sum(value).alias("__total"))
-    before = totals.select(key, "__range", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before"))
+    whole = [F.sum("__total").over(Window.partitionBy(key)).alias(total)] if total else []
+    before = totals.select(key, "__range", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before"), *whole)
     within = Window.partitionBy(key, "__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = placed.withColumn(name, F.sum(value).over(within)).join(before, [key, "__range"])
     return summed.withColumn(name, F.col(name) + F.col("__before")).drop("__range", "__before")
@@ -33,11 +36,12 @@ def running_sum(rows: DataFrame, key: str, order: Sequence[str], value: str, nam
 def middle_values(counts: DataFrame, key: str, value: str, ranges: int | None = None) -> DataFrame:
     """Per key its ``size`` and the two middle values, ``lower`` and ``upper``; their mean is the exact median.
 
-    ``counts`` holds each distinct value of a key once, with its number of rows
-    ``n``. With an odd number of rows both middle values are the same one.
+    ``counts`` holds the values of a key with their numbers of rows ``n``. A value
+    may come in several rows, which count in any order: what is summed up to the
+    last of them is the same. With an odd number of rows both middle values are
+    the same one.
     """
-    upto = running_sum(counts, key, [value], "n", "__upto", ranges)
-    sizes = upto.groupBy(key).agg(F.max("__upto").alias("size"))
-    return upto.join(sizes, key).groupBy(key, "size").agg(
+    upto = running_sum(counts, key, [value], "n", "__upto", ranges, total="size")
+    return upto.groupBy(key, "size").agg(
         F.min(F.when(F.col("__upto") * 2 >= F.col("size"), F.col(value))).alias("lower"),
         F.min(F.when(F.col("__upto") * 2 > F.col("size"), F.col(value))).alias("upper"))

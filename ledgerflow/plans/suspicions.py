@@ -9,6 +9,7 @@ from ledgerflow.operators.running import middle_values
 from ledgerflow.operators.versions import latest_per_key
 from ledgerflow.plans.operator_jobs import refined
 from ledgerflow.schema import CREDIT_TYPE, DEBIT_TYPE
+from ledgerflow.session import shared_root
 
 LATEST_SQL = """l AS (SELECT * FROM stt_refined QUALIFY row_number() OVER (PARTITION BY number ORDER BY source_file DESC, date DESC,
              client_code DESC, client_type DESC, amount DESC, insertdate DESC) = 1)"""
@@ -23,10 +24,13 @@ def unusual_amounts(latest: DataFrame, factor: float = 20, ranges: int | None =
     over distinct amounts with their counts, in whole numbers: twice the median
     and four times the deviation.
     """
+    shared_root(latest.sparkSession)
+    # Stored once: the medians, the deviations and the result each read the rows again.
+    latest = latest.select("number", "client_code", "date", "amount").checkpoint()
     counts = latest.groupBy("client_code", F.col("amount").cast("bigint").alias("amount")).agg(F.count(F.lit(1)).alias("n"))
-    medians = middle_values(counts, "client_code", "amount", ranges).select("client_code", "size", (F.col("lower") + F.col("upper")).alias("median2"))
+    medians = middle_values(counts, "client_code", "amount", ranges).select("client_code", "size", (F.col("lower") + F.col("upper")).alias("median2")).checkpoint()
     distance2 = F.abs(F.col("amount").cast("bigint") * 2 - F.col("median2"))
-    distances = counts.join(medians, "client_code").groupBy("client_code", distance2.alias("distance2")).agg(F.sum("n").alias("n"))
+    distances = counts.join(medians, "client_code").select("client_code", distance2.alias("distance2"), "n")
     deviations = middle_values(distances, "client_code", "distance2", ranges).select("client_code", (F.col("lower") + F.col("upper")).alias("deviation4"))
     usual = medians.where("size > 2").join(deviations, "client_code")
     return latest.join(usual, "client_code").where(distance2 * 2 > F.col("deviation4") * F.lit(factor)).select(

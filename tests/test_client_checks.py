@@ -43,6 +43,27 @@ def test_unusual_amounts_equal_numpy_on_every_client(spark):
     assert suspicions.unusual_amounts(table.limit(0)).count() == 0
 
 
+def test_unusual_amounts_work_out_the_latest_rows_once(spark):
+    made, table = made_up_latest(spark, 3, 300)
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(code):
+        seen.add(1)
+        return code
+
+    assert suspicions.unusual_amounts(table.withColumn("client_code", counted("client_code")), 1.5).count() > 10
+    assert seen.value == len(made)
+
+
+def test_unusual_amounts_keep_odd_rows_apart(spark):
+    # Made up: clients without a code, amounts that are missing, and the same number twice.
+    codes_and_amounts = [("A", None), ("A", 1), ("A", 2), ("A", 3), ("A", 100), (None, 1), (None, 1), (None, 1), (None, 99), ("B", 1), ("B", 50), ("C", 4), ("C", 4), ("C", 5)]
+    table = spark.createDataFrame([("N", dt.date(2025, 10, 1), code, amount, "C", "f", LOADED) for code, amount in codes_and_amounts], REFINED_SCHEMA)
+    found = suspicions.unusual_amounts(table).select("client_code", "amount", "median", "deviation")
+    assert rows(found) == [("A", 100, 2.0, 1.0), ("C", 5, 4.0, 0.0)]
+
+
 def one_edit_apart(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
